@@ -81,27 +81,34 @@ def vocabulary(vectors: DataFrame) -> Vocabulary:
 
 # -------------------------------------------------------------- tokenization
 
-def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary) -> DataFrame:
+def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
+           prepartitioned: bool = False) -> DataFrame:
     """Known tokens per row: (keys..., token, count).
 
     Runs of letters or digits are tokens when they are vocabulary words;
     otherwise a run gives its longest vocabulary prefix of at least two
     characters, or nothing.  One-character tokens are dropped.
+
+    Matches are hash-partitioned on ``keys`` once; pass ``prepartitioned``
+    when ``df`` is already partitioned on them (for instance because the
+    caller joins the results back to ``df``), and no shuffle is added here.
     """
     token_schema = [*keys, "token", "count"]
     if vocab.max_len < 2:
         return df.select(*keys, F.lit(None).cast("string").alias("token"),
                          F.lit(0).cast("bigint").alias("count")).limit(0).select(*token_schema)
-    runs = (df.select(*keys, F.posexplode(letter_runs(text)).alias("pos", "run"))
+    runs = (df.select(*keys, F.posexplode(letter_runs(text)).alias("_run_no", "run"))
             .filter(F.length("run") >= 2))
     top = F.least(F.length("run"), F.lit(vocab.max_len))
-    cands = runs.select(*keys, "pos", F.explode(F.transform(
+    cands = runs.select(*keys, "_run_no", F.explode(F.transform(
         F.sequence(top, F.lit(2), F.lit(-1)),
         lambda n: F.struct(n.alias("n"), F.substring(F.col("run"), F.lit(1), n).alias("cand")),
-    )).alias("c")).select(*keys, "pos", F.col("c.n").alias("n"), F.col("c.cand").alias("word"))
+    )).alias("c")).select(*keys, "_run_no", F.col("c.n").alias("n"), F.col("c.cand").alias("word"))
     words = broadcast_if_small(vocab.words())
-    hits = cands.join(words, "word").repartition(*keys)
-    longest = hits.groupBy(*keys, "pos").agg(F.max_by("word", "n").alias("token"))
+    hits = cands.join(words, "word")
+    if not prepartitioned:
+        hits = hits.repartition(*keys)
+    longest = hits.groupBy(*keys, "_run_no").agg(F.max_by("word", "n").alias("token"))
     return longest.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("count")).select(*token_schema)
 
 

@@ -70,7 +70,7 @@ def method_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, over views named like the tables.
-_TERMS_CTE = r"""
+TERMS_CTE = r"""
 valid AS (
   SELECT row_no, regexp_replace(keyword, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g') AS kw,
          tendency, weight, synonyms
@@ -98,11 +98,11 @@ terms AS (
   FROM entries GROUP BY term
 )"""
 
-LEXICON_EXPANSION_SQL = "WITH " + _TERMS_CTE + """
+LEXICON_EXPANSION_SQL = "WITH " + TERMS_CTE + """
 SELECT term, CAST(position AS INTEGER) AS position, tendency, CAST(weight AS BIGINT) AS weight FROM terms
 """
 
-LEXICON_SCORES_SQL = "WITH " + _TERMS_CTE + """,
+LEXICON_SCORES_SQL = "WITH " + TERMS_CTE + """,
 texts AS (SELECT id, coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_articles),
 hits AS (SELECT t.id, m.term, m.position, m.tendency, m.weight FROM texts t JOIN terms m ON contains(t.text, m.term)),
 sums AS (
@@ -119,7 +119,7 @@ SELECT id, prog_score, cons_score,
 FROM sums
 """
 
-LEXICON_MATCHES_SQL = "WITH " + _TERMS_CTE + """,
+LEXICON_MATCHES_SQL = "WITH " + TERMS_CTE + """,
 texts AS (SELECT id, coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_articles)
 SELECT t.id,
        coalesce(string_agg(m.term, ', ' ORDER BY m.position), '') AS matched_terms,
@@ -128,14 +128,14 @@ FROM texts t LEFT JOIN terms m ON contains(t.text, m.term)
 GROUP BY t.id
 """
 
-TERM_HIT_COUNTS_SQL = "WITH " + _TERMS_CTE + """,
+TERM_HIT_COUNTS_SQL = "WITH " + TERMS_CTE + """,
 texts AS (SELECT id, category, coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_articles)
 SELECT m.term, t.category, CAST(count(*) AS BIGINT) AS articles
 FROM texts t JOIN terms m ON contains(t.text, m.term)
 GROUP BY m.term, t.category
 """
 
-FIRST_KEYWORD_SQL = "WITH " + _TERMS_CTE + """
+FIRST_KEYWORD_SQL = "WITH " + TERMS_CTE + """
 SELECT a.id,
        (SELECT v.kw FROM valid v
         WHERE contains(coalesce(a.title, ''), v.kw) OR contains(coalesce(a.description, ''), v.kw)

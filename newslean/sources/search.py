@@ -112,17 +112,19 @@ def paged_items(responses: DataFrame, total: int = 1000,
                     F.col("item.originallink").alias("originallink")))
 
 
-def combined_batches(items: DataFrame) -> DataFrame:
-    """Number each run's queries as batches, in order of their first response.
+def combined_batches(responses: DataFrame) -> DataFrame:
+    """Concatenate a run's per-query item batches in query order.
 
-    ``items`` carries run_id, query, response_id, pos and the two links.
-    The batch numbering is computed on one row per (run, query), then joined
-    back on the item rows, so no window spans the items.
+    Within each run the distinct queries are numbered ``batch`` from 1 in
+    order of their first response id.  The numbering is computed on one row
+    per (run, query) and joined back to the items, so no window spans items.
+    Repeated items stay.
     """
-    firsts = items.groupBy("run_id", "query").agg(F.min("response_id").alias("first_response"))
+    firsts = responses.groupBy("run_id", "query").agg(F.min("response_id").alias("first_response"))
     numbered = firsts.withColumn(
         "batch", F.row_number().over(Window.partitionBy("run_id").orderBy("first_response", "query"))
     ).drop("first_response")
+    items = search_items(responses, keep=["run_id", "query"])
     return (items.join(numbered, ["run_id", "query"])
             .select("run_id", F.col("batch").cast("int").alias("batch"), "response_id", "pos",
                     choose_link(F.col("originallink"), F.col("link")).alias("link")))
