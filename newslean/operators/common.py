@@ -41,3 +41,32 @@ def scalar(df: DataFrame, default=None):
     """First column of the first row of a one-row aggregate."""
     row = df.first()
     return default if row is None or row[0] is None else row[0]
+
+
+def with_ordinals(df: DataFrame, order: list, out: str = "ordinal", start: int = 1) -> DataFrame:
+    """Add ``out``: dense ordinals ``start, start + 1, ...`` in ``order``.
+
+    The rows are range-partitioned and sorted by ``order`` and checkpointed to
+    the shared folder, so every partition holds a contiguous, fixed slice of
+    the order.  Only one count per partition reaches the driver; each row's
+    ordinal is its partition's offset plus its place in the partition, so no
+    single task sees all rows and a retried task gets the same numbers.
+    ``order`` must be a total order (end it with a unique key); an empty
+    ``order`` numbers the rows in their current partition order.
+    """
+    from newslean.session import work_root
+
+    work_root(df.sparkSession)
+    fixed = (df.orderBy(*order) if order else df).checkpoint(eager=True)
+    counts = fixed.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    sizes = {r["p"]: r["count"] for r in counts}
+    offsets, acc = [], 0
+    for p in range(fixed.rdd.getNumPartitions()):
+        offsets.append(acc)
+        acc += sizes.get(p, 0)
+    if not offsets:
+        return fixed.withColumn(out, F.lit(None).cast("bigint"))
+    pid = F.spark_partition_id()
+    within = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
+    return fixed.withColumn(out, F.lit(start).cast("bigint") + offset + within)

@@ -63,6 +63,26 @@ def previews(spark: SparkSession, tables_dir: str) -> DataFrame:
         preview(t, 300, "when_cut").alias("p300"))
 
 
+def article_append(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Append the corpus rows, with import defaults, to the article table.
+
+    New ids continue above the stored maximum in ``line_no`` order and every
+    new row gets the insertion time ``now`` (the current time by default).
+    The stored table is not rewritten: new rows go to their own folder and
+    the result reads both.
+    """
+    from newslean.sources.sinks import ArticleStore
+    from newslean.sources.tables import table_path
+
+    out = new_run_dir(spark, "append")
+    store = ArticleStore(spark, [table_path(tables_dir, "news_articles")], f"{out}/articles")
+    batch = ax.fill_defaults(read_table(spark, tables_dir, "corpus_rows").select(
+        "line_no", "category", "title", "link", "description"))
+    if not batch.isEmpty():
+        store.append(batch, now, order=["line_no"])
+    return store.read().select("id", "category", "title", "link", "description", "created_at")
+
+
 def width_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows over the stored column widths, with the broken columns.
 
@@ -239,3 +259,23 @@ CLASSIFIED_CONFIDENCE_BANDS_SQL = """
 SELECT keyword, bias, CAST(floor(bias_score / 10) * 10 AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS n
 FROM news_articles WHERE bias IS NOT NULL AND bias_score IS NOT NULL GROUP BY ALL
 """
+
+OPPOSING_PAIRS_SQL = r"""
+WITH s AS (
+  SELECT keyword, bias, id, title, link, content, bias_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY keyword, bias ORDER BY bias_score DESC, id) AS rn
+    FROM news_articles WHERE keyword IS NOT NULL AND bias IS NOT NULL AND bias_score IS NOT NULL)
+  WHERE rn = 1),
+k AS (
+  SELECT DISTINCT regexp_replace(keyword, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS keyword
+  FROM lexicon_terms WHERE keyword IS NOT NULL)
+SELECT k.keyword,
+       CASE WHEN c.id IS NULL AND l.id IS NULL THEN 'empty' ELSE 'success' END AS status,
+       CASE WHEN c.id IS NOT NULL THEN struct_pack(id := c.id, title := c.title, link := c.link,
+            content := c.content, bias_score := c.bias_score) END AS conservative,
+       CASE WHEN l.id IS NOT NULL THEN struct_pack(id := l.id, title := l.title, link := l.link,
+            content := l.content, bias_score := l.bias_score) END AS liberal
+FROM k LEFT JOIN s c ON c.keyword = k.keyword AND c.bias = '보수'
+       LEFT JOIN s l ON l.keyword = k.keyword AND l.bias = '진보'
+WHERE k.keyword <> ''
+"""

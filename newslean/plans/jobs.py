@@ -9,6 +9,7 @@ never rewritten.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,33 +73,68 @@ def lexicon_scoring_job(spark: SparkSession, tables_dir: str, now: dt.datetime |
                                               read_table(spark, tables_dir, "lexicon_terms"))
     fixed = accepted.checkpoint(eager=True)
     if not fixed.isEmpty():
-        _store(spark, tables_dir, out).append(fixed, now)
+        _store(spark, tables_dir, out).append(fixed, now, order=["response_id", "pos"])
     write_rejects(rejected, f"{out}/rejects")
     return fixed
 
 
 # -------------------------------------------------------------- vector feed
 
-def score_feed_items(responses: DataFrame, lexicon: DataFrame, vectors: DataFrame,
-                     threshold: float = FEED_THRESHOLD) -> DataFrame:
+@dataclass
+class FeedAnchors:
+    """What feed scoring needs besides the items: vocabulary and both anchor tables.
+
+    Built once per run and written to the shared folder, so a stream's
+    micro-batches and a restarted job reuse them instead of recomputing.
+    """
+
+    vocab: vx.Vocabulary
+    keyword_anchors: DataFrame   # keyword, own, anchor
+    antonym_anchors: DataFrame   # keyword, row_no, anchor
+    lexicon_rows: DataFrame      # row_no, keyword, category of usable rows
+
+    @classmethod
+    def build(cls, lexicon: DataFrame, vectors: DataFrame, path: str, fallback: bool = True) -> "FeedAnchors":
+        spark = lexicon.sparkSession
+        vocab = vx.vocabulary(vectors)
+        vocab.vectors.write.parquet(f"{path}/vocabulary")
+        vx.keyword_anchors(lexicon, vocab, fallback=fallback).write.parquet(f"{path}/keyword_anchors")
+        vx.antonym_anchors(lexicon, vocab).write.parquet(f"{path}/antonym_anchors")
+        lx.valid_rows(lexicon).select("row_no", F.col("keyword_clean").alias("keyword"), "category").write.parquet(
+            f"{path}/lexicon_rows")
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeedAnchors":
+        """Read anchors that ``build`` wrote earlier (for instance before a restart)."""
+        words = spark.read.parquet(f"{path}/vocabulary")
+        dim, max_len = words.agg(F.max(F.size("vector")), F.max(F.length("word"))).first()
+        return cls(vx.Vocabulary(words, int(dim or 0), int(max_len or 0)),
+                   spark.read.parquet(f"{path}/keyword_anchors"), spark.read.parquet(f"{path}/antonym_anchors"),
+                   spark.read.parquet(f"{path}/lexicon_rows"))
+
+
+def score_feed_items(responses: DataFrame, anchors: FeedAnchors, threshold: float = FEED_THRESHOLD) -> DataFrame:
     """Score each keyword feed item against its keyword's anchors.
 
-    Items come from status-200 feed responses (page size 20) of a lexicon row;
-    the keyword and category are that row's.  The keyword anchor falls back to
-    the mean of its known runs when the keyword is not a vocabulary word.
+    Items come from status-200 feed responses (page size 20) of a usable
+    lexicon row; the keyword and category are that row's.  The keyword
+    anchor falls back to the mean of its known runs when the keyword is not a
+    vocabulary word.  Items are hash-partitioned on their key once; tokens,
+    mean vectors and the join back reuse that partitioning.
     """
-    vocab = vx.vocabulary(vectors)
+    vocab = anchors.vocab
     feed = responses.filter((F.col("display") == FEED_PAGE_SIZE) & F.col("query_no").isNotNull())
     items = _cleaned(sx.search_items(feed, keep=["query_no"]))
-    rows = lx.lexicon_categories(lexicon).withColumnRenamed("row_no", "query_no")
+    rows = broadcast_if_small(anchors.lexicon_rows.withColumnRenamed("row_no", "query_no"))
     items = items.join(rows, "query_no").withColumn("text", joined_text(F.col("title"), F.col("description")))
-    items = items.repartition("response_id", "pos")
     keys = ["response_id", "pos"]
+    items = items.repartition(*keys)
     tok = vx.tokens(items, keys, F.col("text"), vocab, prepartitioned=True)
     vecs = vx.article_vectors(tok, keys, vocab)
     joined = items.join(vecs, keys, "left")
-    scored = vx.dual_similarity(joined, "keyword", "vector", vx.keyword_anchors(lexicon, vocab, fallback=True),
-                                vx.antonym_anchors(lexicon, vocab), threshold)
+    scored = vx.dual_similarity(joined, "keyword", "vector", anchors.keyword_anchors, anchors.antonym_anchors,
+                                threshold)
     return scored.select("response_id", "pos", "keyword", "category", "title", "link", "description",
                          "sim_cons", "sim_prog", "bias_level", "vector_verdict")
 
@@ -114,12 +150,13 @@ def feed_report(rows: DataFrame) -> DataFrame:
 
 
 def vector_feed_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Score the keyword feed responses, append every row and report per keyword."""
     out = new_run_dir(spark, "vector-feed")
-    scored = score_feed_items(read_table(spark, tables_dir, "search_responses"),
-                              read_table(spark, tables_dir, "lexicon_terms"),
-                              read_table(spark, tables_dir, "word_vectors")).checkpoint(eager=True)
+    anchors = FeedAnchors.build(read_table(spark, tables_dir, "lexicon_terms"),
+                                read_table(spark, tables_dir, "word_vectors"), f"{out}/anchors")
+    scored = score_feed_items(read_table(spark, tables_dir, "search_responses"), anchors).checkpoint(eager=True)
     if not scored.isEmpty():
-        _store(spark, tables_dir, out).append(scored, now)
+        _store(spark, tables_dir, out).append(scored, now, order=["response_id", "pos"])
     feed_report(scored).write.parquet(f"{out}/report")
     return scored.select(*FEED_COLUMNS)
 
@@ -151,6 +188,19 @@ def rescore_articles(articles: DataFrame, lexicon: DataFrame, vectors: DataFrame
     return merged.join(text.select("id", "found"), "id", "left")
 
 
+def merge_snapshot(spark: SparkSession, articles: DataFrame, updates: DataFrame,
+                   threshold: float = RESCORE_THRESHOLD) -> DataFrame:
+    """Merge (id, new_cons, new_prog, new_keyword) updates into a new table snapshot.
+
+    The merged table is written to a fresh folder and read back; the input
+    table is never overwritten.  Merging the same updates again gives the
+    same table.
+    """
+    out = new_run_dir(spark, "score-merge")
+    ax.merge_scores(articles, updates, threshold).write.parquet(f"{out}/articles")
+    return spark.read.parquet(f"{out}/articles")
+
+
 def rescore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a rescored snapshot of the article table and a small report."""
     out = new_run_dir(spark, "rescore")
@@ -184,7 +234,7 @@ def collect_job(spark: SparkSession, tables_dir: str, total: int = 500, now: dt.
     rows = collect_items(read_table(spark, tables_dir, "search_responses"),
                          read_table(spark, tables_dir, "lexicon_terms"), total).checkpoint(eager=True)
     if not rows.isEmpty():
-        _store(spark, tables_dir, out).append(rows, now)
+        _store(spark, tables_dir, out).append(rows, now, order=["run_id", "query", "n"])
     return rows
 
 
@@ -225,7 +275,7 @@ def import_corpus(spark: SparkSession, csv_path: str, store: ArticleStore, rejec
     accepted, rejected = ax.split_rejects(rows)
     fixed = accepted.checkpoint(eager=True)
     if not fixed.isEmpty():
-        store.append(fixed.drop("line_no"), now)
+        store.append(fixed, now, order=["line_no"])
     write_rejects(rejected, reject_path)
     return fixed
 

@@ -70,13 +70,27 @@ def method_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, over views named like the tables.
+# Leading or trailing white space as Python's str.strip() sees it.
+_WS_EDGES = r"'^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$'"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, {_WS_EDGES}, '', 'g')"
+
+
+def _list_sql(expr: str) -> str:
+    """A comma list split, stripped, blanks dropped (empty list for null)."""
+    return (f"list_filter(list_transform(string_split(coalesce({expr}, ''), ','), lambda x: {_strip_sql('x')}),"
+            f" lambda x: x <> '')")
+
+
 TERMS_CTE = r"""
 valid AS (
-  SELECT row_no, regexp_replace(keyword, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g') AS kw,
+  SELECT row_no, regexp_replace(keyword, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS kw,
          tendency, weight, synonyms
   FROM lexicon_terms
   WHERE keyword IS NOT NULL
-    AND regexp_replace(keyword, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g') <> ''
+    AND regexp_replace(keyword, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') <> ''
     AND tendency IN ('진보', '보수')
 ),
 entries AS (
@@ -85,9 +99,9 @@ entries AS (
   SELECT row_no, s.idx, s.term, tendency, weight FROM (
     SELECT row_no, tendency, weight,
            unnest(list_filter(list_transform(string_split(synonyms, ','),
-                  lambda x: regexp_replace(x, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g')), lambda x: x <> '')) AS term,
+                  lambda x: regexp_replace(x, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g')), lambda x: x <> '')) AS term,
            generate_subscripts(list_filter(list_transform(string_split(synonyms, ','),
-                  lambda x: regexp_replace(x, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g')), lambda x: x <> ''), 1) AS idx
+                  lambda x: regexp_replace(x, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g')), lambda x: x <> ''), 1) AS idx
     FROM valid WHERE synonyms IS NOT NULL) s
 ),
 terms AS (
@@ -142,3 +156,28 @@ SELECT a.id,
         ORDER BY v.row_no LIMIT 1) AS keyword
 FROM news_articles a
 """
+
+LEXICON_LOAD_SQL = f"""
+SELECT row_no, category, {_strip_sql('keyword')} AS keyword_clean, tendency, CAST(weight AS BIGINT) AS weight,
+       {_list_sql('synonyms')} AS synonyms_list, {_list_sql('antonym')} AS antonyms_list,
+       CASE WHEN keyword IS NULL THEN 'null keyword'
+            WHEN {_strip_sql('keyword')} = '' THEN 'blank keyword'
+            WHEN tendency IS NULL OR tendency NOT IN ('진보', '보수') THEN 'bad tendency' END AS reason
+FROM lexicon_terms
+"""
+
+METHOD_AGREEMENT_SQL = "WITH " + TERMS_CTE + """,
+texts AS (SELECT id, category, vector_verdict, coalesce(title, '') || ' ' || coalesce(description, '') AS text
+          FROM news_articles WHERE vector_verdict IS NOT NULL),
+sums AS (
+  SELECT t.id, t.category, t.vector_verdict,
+         coalesce(sum(CASE WHEN m.tendency = '진보' THEN m.weight END), 0) AS p,
+         coalesce(sum(CASE WHEN m.tendency = '보수' THEN m.weight END), 0) AS c
+  FROM texts t LEFT JOIN terms m ON contains(t.text, m.term) GROUP BY t.id, t.category, t.vector_verdict
+)
+SELECT category,
+       CASE WHEN p > c THEN '진보 우세' WHEN c > p THEN '보수 우세' WHEN p = 0 AND c = 0 THEN '판단 불가'
+            ELSE '중립' END AS lexicon_verdict,
+       vector_verdict, CAST(count(*) AS BIGINT) AS n
+FROM sums GROUP BY ALL
+"""

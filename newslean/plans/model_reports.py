@@ -18,10 +18,6 @@ from newslean.sources.search import EDITORIAL_SUFFIX
 from newslean.sources.sinks import ArticleStore
 from newslean.sources.tables import read_table, table_path
 
-# Share of labelled texts held out for evaluation: text ids divisible by 5.
-HOLDOUT_MODULUS = 5
-
-
 def _training(spark, tables_dir) -> DataFrame:
     return cx.training_rows(read_table(spark, tables_dir, "labelled_texts"))
 
@@ -81,23 +77,31 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, "text_id", "full").select("text_id", F.coalesce(same, F.lit(False)).alias("same"))
 
 
-def held_out_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on texts whose id is not divisible by 5 and measure accuracy on the others."""
-    rows = _training(spark, tables_dir)
-    held = (F.col("text_id") % HOLDOUT_MODULUS) == 0
-    train, test = rows.filter(~held), rows.filter(held)
+def evaluate_holdout(train: DataFrame, test: DataFrame, test_name: str = "n_test") -> DataFrame:
+    """Fit on ``train``, score ``test``: sizes, percent accuracy and the majority-class rate.
+
+    ``majority`` is the percent of test rows carrying the most common training
+    label (the smaller label on a tie), the score a constant guess would get.
+    Both inputs are (text, label) tables; only the fitted coefficients and
+    one summary row reach the driver.
+    """
     model = cx.train_classifier(train)
     major = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()
     major_label = int(major[0]) if major else 0
     scored = cx.class_probabilities(model, test)
     return scored.agg(
         F.lit(train.count()).cast("bigint").alias("n_train"),
-        F.count(F.lit(1)).cast("bigint").alias("n_test"),
+        F.count(F.lit(1)).cast("bigint").alias(test_name),
         (F.lit(100.0) * F.avg((F.col("prediction") == F.col("label")).cast("double"))).alias("accuracy"),
         (F.lit(100.0) * F.avg((F.col("label") == F.lit(major_label)).cast("double"))).alias("majority"),
     )
 
 
+def training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled texts usable for training (non-blank text)."""
+    return _training(spark, tables_dir)
+
+
 def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every classifier article's excerpt with a model trained on the labelled texts."""
     model = cx.with_max_tokens(cx.train_classifier(_training(spark, tables_dir)), cx.SCORE_TOKENS)
@@ -128,17 +132,7 @@ def weak_label_training(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("content", F.lit(""))).alias("text"),
         F.col("labels").alias("label"))
     train = cx.training_rows(weak)
-    model = cx.train_classifier(train)
-    test = _training(spark, tables_dir)
-    major = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()
-    major_label = int(major[0]) if major else 0
-    scored = cx.class_probabilities(model, test)
-    return scored.agg(
-        F.lit(train.count()).cast("bigint").alias("n_train"),
-        F.count(F.lit(1)).cast("bigint").alias("n_eval"),
-        (F.lit(100.0) * F.avg((F.col("prediction") == F.col("label")).cast("double"))).alias("accuracy"),
-        (F.lit(100.0) * F.avg((F.col("label") == F.lit(major_label)).cast("double"))).alias("majority"),
-    )
+    return evaluate_holdout(train, _training(spark, tables_dir), test_name="n_eval")
 
 
 # ---------------------------------------------------------------- classify job
@@ -153,6 +147,12 @@ def unseen_links(result_pages: DataFrame, articles: DataFrame, limit: int = 20)
     return first
 
 
+def unseen_links_report(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    """Links on the stored result pages that the article table does not hold yet."""
+    return unseen_links(read_table(spark, tables_dir, "result_pages"),
+                        read_table(spark, tables_dir, "news_articles"), limit)
+
+
 def classify_pages(result_pages: DataFrame, article_pages: DataFrame, articles: DataFrame, model: PipelineModel,
                    min_chars: int = 50, limit: int = 20) -> DataFrame:
     """Find unseen article links, extract title and body, drop short bodies and classify.
@@ -188,6 +188,6 @@ def classify_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
                           read_table(spark, tables_dir, "news_articles"), model).checkpoint(eager=True)
     store = ArticleStore(spark, [table_path(tables_dir, "news_articles")], f"{out}/articles")
     if not rows.isEmpty():
-        store.append(rows.select("keyword", "title", "link", "content", "bias", "bias_score"), now)
+        store.append(rows.select("keyword", "title", "link", "content", "bias", "bias_score"), now, order=["link"])
     rows.groupBy("keyword").agg(F.count(F.lit(1)).alias("new_rows")).write.parquet(f"{out}/report")
     return rows

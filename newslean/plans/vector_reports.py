@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newslean.functions import vectors as VF
 from newslean.functions.text import joined_text, strip_ws
 from newslean.operators import lexicon as lx
+from newslean.plans import lexicon_reports as lr
 from newslean.operators import vectors as vx
 from newslean.operators.common import gather_bounded, scalar
 from newslean.session import new_run_dir
@@ -143,3 +144,29 @@ def word_vector_training(spark: SparkSession, tables_dir: str, dim: int = 32, mi
     out = f"{new_run_dir(spark, 'word-vectors')}/word_vectors.parquet"
     learned.write.parquet(out)
     return spark.read.parquet(out)
+
+
+# DuckDB statements of the same results, over views named like the tables.
+VECTOR_TABLE_LOAD_SQL = """
+WITH dims AS (
+  SELECT len(vector) AS n, count(*) AS c FROM word_vectors WHERE vector IS NOT NULL
+  GROUP BY 1 ORDER BY c DESC, n DESC LIMIT 1),
+copies AS (SELECT word, count(*) AS k FROM word_vectors GROUP BY word)
+SELECT w.word, CAST(d.n AS INTEGER) AS dim,
+       CASE WHEN w.vector IS NULL THEN 'null vector'
+            WHEN len(w.vector) <> d.n THEN 'bad length'
+            WHEN list_bool_or(list_transform(w.vector, lambda x: isnan(x) OR isinf(x))) THEN 'nan'
+            WHEN c.k > 1 THEN 'repeated word' END AS reason
+FROM word_vectors w CROSS JOIN dims d JOIN copies c ON c.word IS NOT DISTINCT FROM w.word
+"""
+
+PROTECTED_TERMS_SQL = f"""
+WITH kw AS (
+  SELECT DISTINCT keyword AS term FROM lexicon_terms
+  WHERE keyword IS NOT NULL AND {lr._strip_sql('keyword')} <> ''),
+ant AS (SELECT DISTINCT unnest({lr._list_sql('antonym')}) AS term FROM lexicon_terms)
+SELECT coalesce(k.term, a.term) AS term,
+       CASE WHEN k.term IS NOT NULL AND a.term IS NOT NULL THEN 'both'
+            WHEN k.term IS NOT NULL THEN 'keyword' ELSE 'antonym' END AS kind
+FROM kw k FULL OUTER JOIN ant a ON k.term = a.term
+"""

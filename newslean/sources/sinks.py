@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslean.operators.common import with_ordinals
 from newslean.sources.tables import ARTICLE_SCHEMA, conform
 
 # Scores written by the lexicon job; the stored table may lack them.
@@ -23,7 +24,12 @@ LEXICON_COLUMNS = [
     T.StructField("lexicon_verdict", T.StringType()),
     T.StructField("matched_terms", T.StringType()),
 ]
-STORE_SCHEMA = T.StructType(ARTICLE_SCHEMA.fields + LEXICON_COLUMNS)
+# Where a row came from, for rows built from search responses.
+SOURCE_COLUMNS = [
+    T.StructField("response_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+]
+STORE_SCHEMA = T.StructType(ARTICLE_SCHEMA.fields + LEXICON_COLUMNS + SOURCE_COLUMNS)
 
 
 class ArticleStore:
@@ -45,7 +51,7 @@ class ArticleStore:
         if self._appended_exists():
             appended = self.spark.read.parquet(self.append_dir)
             if exclude_batch is not None and "batch" in appended.columns:
-                appended = appended.filter(F.col("batch") != F.lit(exclude_batch))
+                appended = appended.filter(F.col("batch").cast("string") != F.lit(f"b{exclude_batch}"))
             parts.append(conform(appended, STORE_SCHEMA))
         return parts
 
@@ -69,41 +75,32 @@ class ArticleStore:
         row = self.read(exclude_batch).agg(F.max("id")).first()
         return int(row[0]) if row and row[0] is not None else 0
 
-    def append(self, rows: DataFrame, now: dt.datetime | None = None, batch: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, now: dt.datetime | None = None, batch: str | None = None,
+               order: list | None = None) -> DataFrame:
         """Append rows with new ids and an insertion time; return what was written.
 
-        The batch is first checkpointed to the shared folder so its partitions
-        are fixed; ids are then the stored maximum plus per-partition offsets
-        plus the row's position in its partition: dense, distinct, computed in
-        parallel and stable if a task is retried.  With ``batch`` the rows go
-        to their own ``batch=`` folder, which is overwritten on a replay, so a
+        Ids continue above the stored maximum and are dense and distinct.  With
+        ``order`` (a total order over the batch) they follow that order, so a
+        rerun gives the same ids; without it they follow the batch's partition
+        order.  Numbering runs in parallel on a checkpointed copy of the batch
+        (see ``with_ordinals``).  With ``batch`` the rows go to their own
+        ``batch=`` folder, which a replay of that batch overwrites, so a
         repeated batch leaves the table unchanged.  Empty input writes nothing.
         """
         base = self.max_id(exclude_batch=batch)
-        body = conform(rows, T.StructType([f for f in STORE_SCHEMA.fields if f.name not in ("id", "created_at")]))
-        fixed = body.checkpoint(eager=True)
-        counts = fixed.groupBy(F.spark_partition_id().alias("p")).count().collect()
-        if not counts:
-            return fixed.select(F.lit(None).cast("bigint").alias("id"), "*").limit(0)
-        sizes = {r["p"]: r["count"] for r in counts}
-        offsets, acc = [], 0
-        for p in range(fixed.rdd.getNumPartitions()):
-            offsets.append(acc)
-            acc += sizes.get(p, 0)
-        pid = F.spark_partition_id()
-        within = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
+        keep = [f for f in STORE_SCHEMA.fields if f.name not in ("id", "created_at")]
+        extra = [c for c in (order or []) if isinstance(c, str) and c not in {f.name for f in keep}]
+        body = conform(rows, T.StructType(keep)) if not extra else rows.select(
+            *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in keep], *extra)
+        numbered = with_ordinals(body, list(order or []), "_ordinal", start=base + 1)
         stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-        with_ids = fixed.select((F.lit(base + 1) + offset + within).alias("id"), "*",
-                                stamp.alias("created_at"))
-        ordered = with_ids.select(*[f.name for f in STORE_SCHEMA.fields])
-        if batch is None:
-            ordered.write.mode("append").parquet(self.append_dir)
-            written = self.spark.read.parquet(self.append_dir).filter(F.col("id") > base)
-        else:
-            target = f"{self.append_dir}/batch={batch}"
-            ordered.write.mode("overwrite").parquet(target)
-            written = self.spark.read.parquet(target)
+        ordered = numbered.select(F.col("_ordinal").alias("id"), *[f.name for f in keep],
+                                  stamp.alias("created_at")).select(*[f.name for f in STORE_SCHEMA.fields])
+        name = batch if batch is not None else f"run-{uuid.uuid4().hex[:12]}"
+        target = f"{self.append_dir}/batch=b{name}"
+        ordered.write.mode("overwrite").parquet(target)
+        written = self.spark.read.parquet(target)
         self._has_appends = True
         return written
 
