@@ -96,7 +96,8 @@ def expand_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def _term_literal(rows: list) -> Column:
     structs = [F.struct(F.lit(r["term"]).alias("term"), F.lit(int(r["position"])).alias("position"),
-                        F.lit(r["tendency"]).alias("tendency"), F.lit(int(r["weight"])).cast("bigint").alias("weight"))
+                        F.lit(r["tendency"]).alias("tendency"),
+                        F.lit(None if r["weight"] is None else int(r["weight"])).cast("bigint").alias("weight"))
                for r in sorted(rows, key=lambda r: r["position"])]
     return F.array(*structs)
 
@@ -149,8 +150,9 @@ def _substrings_of_length(text: Column, n: int) -> Column:
 
 
 def side_sum(matched: Column, side: str) -> Column:
+    """Sum of the weights of one side's matched terms; a null weight adds nothing."""
     return F.aggregate(F.filter(matched, lambda t: t["tendency"] == side), F.lit(0).cast("bigint"),
-                       lambda acc, t: acc + t["weight"])
+                       lambda acc, t: acc + F.coalesce(t["weight"], F.lit(0).cast("bigint")))
 
 
 def verdict(prog: Column, cons: Column) -> Column:
