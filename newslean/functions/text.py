@@ -24,6 +24,11 @@ MARKUP_ENTITIES = ("&quot;", "&gt;", "&lt;")
 TAG_PATTERN = r"<[^>\n]*>"
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (backslash escapes, as parsed by default)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs included)."""
     return F.regexp_replace(col, _STRIP_PATTERN, "")

@@ -5,10 +5,10 @@ The lexicon is a small ordered table of keywords, each with a side
 scores, per side, the sum of the weights of the distinct terms its text
 contains as case-sensitive substrings.
 
-Matching runs as one projection over the article table: the expanded term
-list (bounded in size and checked) is inlined as an array literal and
-filtered with ``contains`` per row, so the scoring plan has no shuffle and no
-Python worker.  For a term list past the inline bound, ``match_terms`` switches
+Matching runs as one projection over the article table: each term of the
+expanded list (bounded in size and checked) becomes one ``instr`` test on a
+text column computed once per row, so the scoring plan is a single
+code-generated stage with no shuffle and no Python worker.  For a term list past the inline bound, ``match_terms`` switches
 to a distributed equi-join of text substrings against the terms.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslean.functions.text import split_list, strip_ws
+from newslean.functions.text import split_list, sql_string, strip_ws
 from newslean.operators.common import INLINE_LIST_LIMIT, TooLargeToInline, broadcast_if_small, gather_bounded
 
 # Sides of the lexicon: progressive and conservative.
@@ -94,29 +94,51 @@ def expand_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _term_literal(rows: list) -> Column:
-    structs = [F.struct(F.lit(r["term"]).alias("term"), F.lit(int(r["position"])).alias("position"),
-                        F.lit(r["tendency"]).alias("tendency"),
-                        F.lit(None if r["weight"] is None else int(r["weight"])).cast("bigint").alias("weight"))
-               for r in sorted(rows, key=lambda r: r["position"])]
-    return F.array(*structs)
+# Term lists up to this size are matched by one generated expression per
+# term; longer lists use the join form, whose cost does not grow with the
+# number of terms.
+EXPRESSION_TERM_LIMIT = 5_000
 
+_MATCH_TYPE = "array<struct<term:string,position:int,tendency:string,weight:bigint>>"
 
-def match_terms(df: DataFrame, terms: DataFrame, text: Column, out: str = "matched") -> DataFrame:
+
+def gather_terms(terms: DataFrame) -> list | None:
+    """The expanded terms in lexicon order, or None when too many to inline."""
+    try:
+        rows = gather_bounded(terms.select("term", "position", "tendency", "weight"), EXPRESSION_TERM_LIMIT)
+    except TooLargeToInline:
+        return None
+    return sorted(rows, key=lambda r: r["position"])
+
+
+def _term_hit_sql(r, text: str) -> str:
+    weight = "CAST(NULL AS BIGINT)" if r["weight"] is None else f"CAST({int(r['weight'])} AS BIGINT)"
+    term = sql_string(r["term"])
+    return (f"CASE WHEN instr({text}, {term}) > 0 THEN named_struct('term', {term}, "
+            f"'position', {int(r['position'])}, 'tendency', {sql_string(r['tendency'])}, 'weight', {weight}) END")
+
+
+def match_terms(df: DataFrame, terms: DataFrame, text: Column, out: str = "matched",
+                rows: list | None = None) -> DataFrame:
     """Add ``out``: the array of term structs whose term occurs in ``text``.
 
     Terms keep their lexicon position order; each matches once however often
-    it occurs, overlapping terms all match.
+    it occurs, overlapping terms all match.  The text is projected once into
+    its own column and each term becomes one ``instr`` test, so the whole
+    match is a single code-generated projection with no shuffle.  ``rows``
+    may pass terms already gathered with :func:`gather_terms`.
     """
-    try:
-        rows = gather_bounded(terms.select("term", "position", "tendency", "weight"), INLINE_LIST_LIMIT)
-    except TooLargeToInline:
+    if rows is None:
+        rows = gather_terms(terms)
+    if rows is None:
         return _match_terms_by_join(df, terms, text, out)
     if not rows:
-        empty = F.array().cast("array<struct<term:string,position:int,tendency:string,weight:bigint>>")
-        return df.withColumn(out, empty)
-    lit = _term_literal(rows)
-    return df.withColumn(out, F.filter(lit, lambda t: F.instr(text, t["term"]) > 0))
+        return df.withColumn(out, F.array().cast(_MATCH_TYPE))
+    with_text = df.withColumn("_text", F.coalesce(text, F.lit("")))
+    # One SQL expression string keeps building the plan to a single call,
+    # however many terms there are.
+    hits = ", ".join(_term_hit_sql(r, "_text") for r in rows)
+    return with_text.withColumn(out, F.expr(f"array_compact(array({hits}))")).drop("_text")
 
 
 def _match_terms_by_join(df: DataFrame, terms: DataFrame, text: Column, out: str) -> DataFrame:
@@ -139,8 +161,7 @@ def _match_terms_by_join(df: DataFrame, terms: DataFrame, text: Column, out: str
         m["term"].alias("term"), m["position"].alias("position"),
         m["tendency"].alias("tendency"), m["weight"].alias("weight"))).alias(out))
     joined = keyed.join(hits, "_row", "left").drop("_row", "_text")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast(
-        "array<struct<term:string,position:int,tendency:string,weight:bigint>>")))
+    return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast(_MATCH_TYPE)))
 
 
 def _substrings_of_length(text: Column, n: int) -> Column:
@@ -166,8 +187,9 @@ def verdict(prog: Column, cons: Column) -> Column:
 def score_articles(df: DataFrame, lexicon: DataFrame, text: Column) -> DataFrame:
     """Add matched_terms, n_matched, prog_score, cons_score and lexicon_verdict."""
     terms = expand_lexicon(lexicon)
-    matched = match_terms(df, terms, text, "_matched")
-    has_terms = terms.limit(1).count() > 0
+    rows = gather_terms(terms)
+    matched = match_terms(df, terms, text, "_matched", rows=rows)
+    has_terms = bool(rows) if rows is not None else True
     prog = side_sum(F.col("_matched"), PROG)
     cons = side_sum(F.col("_matched"), CONS)
     out = (matched
@@ -205,11 +227,13 @@ def first_keyword(df: DataFrame, lexicon: DataFrame, title: Column, description:
     ordered = [r["keyword_clean"] for r in sorted(rows, key=lambda r: r["row_no"])]
     if not ordered:
         return df.withColumn(out, F.lit(None).cast("string"))
-    t = F.coalesce(title, F.lit(""))
-    d = F.coalesce(description, F.lit(""))
-    kws = F.array(*[F.lit(k) for k in ordered])
-    found = F.filter(kws, lambda k: (F.instr(t, k) > 0) | (F.instr(d, k) > 0))
-    return df.withColumn(out, F.try_element_at(found, F.lit(1)))
+    # The first keyword found is the first non-null of one test per keyword,
+    # in lexicon order; each field is computed once per row.
+    fields = df.withColumn("_t", F.coalesce(title, F.lit(""))).withColumn("_d", F.coalesce(description, F.lit("")))
+    tests = ", ".join(f"CASE WHEN instr(_t, {sql_string(k)}) > 0 OR instr(_d, {sql_string(k)}) > 0 "
+                      f"THEN {sql_string(k)} END" for k in ordered)
+    found = F.expr(f"coalesce({tests})") if len(ordered) > 1 else F.expr(tests)
+    return fields.withColumn(out, found).drop("_t", "_d")
 
 
 def lexicon_categories(lexicon: DataFrame) -> DataFrame:

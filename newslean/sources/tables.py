@@ -48,9 +48,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data.  Their rows carry per-row text work
+# (matching, parsing, tokenizing), so a scan of them must give every core a
+# task; the small dimension tables are read as they are.
+GROWING_TABLES = frozenset({"news_articles", "search_responses", "result_pages", "article_pages",
+                            "labelled_texts", "corpus_rows"})
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table of a tables folder (``<dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One stored table of a tables folder (``<dir>/<name>.parquet``).
+
+    A growing table is spread over the cluster's cores when its scan yields
+    fewer tasks than that (a file written as one row group is read by one
+    task).  A large table's scan already yields many tasks, so there the
+    read adds no exchange.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_rows(df) if name in GROWING_TABLES else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions.
+
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
