@@ -1,46 +1,37 @@
 """Two-class stance classifier on MLlib.
 
-Texts are tokenized into letter-or-digit runs, cut to a maximum number of
-tokens (128 when training, 512 when scoring), hashed into term frequencies,
-weighted by IDF and fed to a logistic regression.  Featurizer and model are
-one ``PipelineModel``, so they are saved and loaded together.  Class 0 is
-progressive, class 1 conservative.
-
-Training and scoring are distributed MLlib jobs; only model coefficients and
-per-step summary rows ever reach the driver.
+A text's features are the sum of the word vectors of its known tokens (the
+same vocabulary-driven tokenization as vector scoring, cut to the first 128
+letter runs when training and 512 when scoring).  Words that lean one way
+share a direction in the vector space, so a logistic regression on the
+summed vector adds up the lean of every word; an unseen text still scores
+through the words it shares with the vocabulary.  Class 0 is progressive,
+class 1 conservative.
+
+The featurizer (the vocabulary) and the fitted regression are one
+:class:`StanceModel`, saved to and loaded from one directory.  Tokenization
+and the vector sums are joins and grouped sums on executors; training is a
+distributed MLlib fit; only model coefficients and summary rows reach the
+driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslean.functions.text import LETTER_RUN, strip_ws
+from newslean.functions.text import strip_ws
+from newslean.operators import vectors as vx
 
 # Token cuts of the model input: training and scoring.
 TRAIN_TOKENS = 128
 SCORE_TOKENS = 512
 # Labels and their names: 0 progressive, 1 conservative.
 LABEL_NAMES = {0: "진보", 1: "보수"}
-NUM_FEATURES = 1 << 18
-
-
-def _cut_statement(n: int) -> str:
-    return f"SELECT *, slice(tokens, 1, {int(n)}) AS tokens_cut FROM __THIS__"
-
-
-def featurizer_stages(text_col: str = "text", max_tokens: int = TRAIN_TOKENS, num_features: int = NUM_FEATURES):
-    return [
-        RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=LETTER_RUN, gaps=False, toLowercase=False,
-                       minTokenLength=1),
-        SQLTransformer(statement=_cut_statement(max_tokens)),
-        HashingTF(inputCol="tokens_cut", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-    ]
 
 
 def training_rows(labelled: DataFrame, text: str = "text") -> DataFrame:
@@ -48,31 +39,68 @@ def training_rows(labelled: DataFrame, text: str = "text") -> DataFrame:
     return labelled.filter(F.col(text).isNotNull() & (strip_ws(F.col(text)) != ""))
 
 
-def train_classifier(rows: DataFrame, text_col: str = "text", label_col: str = "label",
-                     max_tokens: int = TRAIN_TOKENS, max_iter: int = 100, reg: float = 0.01) -> PipelineModel:
-    lr = LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=max_iter, regParam=reg,
-                            family="binomial")
-    data = rows.withColumn(label_col, F.col(label_col).cast("double"))
-    return Pipeline(stages=[*featurizer_stages(text_col, max_tokens), lr]).fit(data)
-
-
-def with_max_tokens(model: PipelineModel, n: int) -> PipelineModel:
-    """The same fitted model with its token cut set to ``n`` (e.g. 512 for scoring)."""
-    stages = []
-    for st in model.stages:
-        if isinstance(st, SQLTransformer):
-            st = SQLTransformer(statement=_cut_statement(n))
-        stages.append(st)
-    return PipelineModel(stages)
+def featurize(df: DataFrame, keys: list[str], text: Column, vocab: vx.Vocabulary,
+              max_tokens: int = TRAIN_TOKENS) -> DataFrame:
+    """Add ``n_tokens`` and ``features`` (the summed token vectors) to every row of ``df``.
 
-
-def class_probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add p_prog and p_cons (the softmax of the two outputs) and the predicted label."""
-    scored = model.transform(df)
-    prob = vector_to_array(F.col("probability"))
-    drop = [c for c in ("tokens", "tokens_cut", "tf", "features", "rawPrediction", "probability") if c in scored.columns]
-    return (scored.withColumn("p_prog", prob[0]).withColumn("p_cons", prob[1])
-            .withColumn("prediction", F.col("prediction").cast("int")).drop(*drop))
+    ``keys`` must identify a row.  A text with no known token gets a zero
+    vector.  The token sums are one grouped aggregate on ``keys`` joined back
+    to ``df``.
+    """
+    tok = vx.tokens(df.select(*keys, text.alias("_text")), keys, F.col("_text"), vocab, max_runs=max_tokens)
+    means = vx.article_vectors(tok, keys, vocab)
+    sums = means.select(*keys, "n_tokens",
+                        F.transform("vector", lambda x: x * F.col("n_tokens").cast("double")).alias("_sum"))
+    zero = F.array_repeat(F.lit(0.0), vocab.dim)
+    return (df.join(sums, keys, "left")
+            .withColumn("n_tokens", F.coalesce(F.col("n_tokens"), F.lit(0).cast("bigint")))
+            .withColumn("features", array_to_vector(F.coalesce(F.col("_sum"), zero)))
+            .drop("_sum"))
+
+
+@dataclass
+class StanceModel:
+    """A vocabulary and the logistic regression fitted on its summed vectors."""
+
+    vocab: vx.Vocabulary
+    regression: LogisticRegressionModel
+
+    def transform(self, df: DataFrame, keys: list[str], text: str = "text",
+                  max_tokens: int = SCORE_TOKENS) -> DataFrame:
+        """Add p_prog, p_cons (softmax of the two outputs) and the predicted label."""
+        feats = featurize(df, keys, F.col(text), self.vocab, max_tokens)
+        scored = self.regression.transform(feats)
+        prob = vector_to_array(F.col("probability"))
+        drop = [c for c in ("features", "rawPrediction", "probability", "n_tokens") if c in scored.columns]
+        return (scored.withColumn("p_prog", prob[0]).withColumn("p_cons", prob[1])
+                .withColumn("prediction", F.col("prediction").cast("int")).drop(*drop))
+
+    def save(self, path: str) -> None:
+        """Write the vocabulary and the regression under one directory."""
+        self.vocab.vectors.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.regression.write().overwrite().save(f"{path}/regression")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "StanceModel":
+        vectors = spark.read.parquet(f"{path}/vocabulary")
+        regression = LogisticRegressionModel.load(f"{path}/regression")
+        dim = regression.numFeatures
+        max_len = int(vectors.agg(F.max(F.length("word"))).first()[0] or 0)
+        return cls(vx.Vocabulary(vectors, dim, max_len), regression)
+
+
+def _regression(label_col: str, max_iter: int, reg: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=max_iter, regParam=reg,
+                              family="binomial")
+
+
+def train_classifier(rows: DataFrame, keys: list[str], vocab: vx.Vocabulary, text_col: str = "text",
+                     label_col: str = "label", max_tokens: int = TRAIN_TOKENS, max_iter: int = 200,
+                     reg: float = 0.0) -> StanceModel:
+    """Fit the stance model on (keys..., text, label) rows."""
+    data = featurize(rows.withColumn(label_col, F.col(label_col).cast("double")), keys, F.col(text_col),
+                     vocab, max_tokens)
+    return StanceModel(vocab, _regression(label_col, max_iter, reg).fit(data))
 
 
 def label_confidence(p_prog: Column, p_cons: Column, digits: int = 2) -> tuple[Column, Column]:
@@ -88,22 +116,20 @@ def softmax2(l0: Column, l1: Column) -> tuple[Column, Column]:
     return F.lit(1.0) - p1, p1
 
 
-def step_metrics(rows: DataFrame, out_path: str, steps: int = 10, text_col: str = "text",
-                 label_col: str = "label", reg: float = 0.01) -> DataFrame:
+def step_metrics(rows: DataFrame, keys: list[str], vocab: vx.Vocabulary, out_path: str, steps: int = 10,
+                 text_col: str = "text", label_col: str = "label", reg: float = 0.0) -> DataFrame:
     """Per candidate step s (a model fitted with s iterations): mean log loss and percent accuracy.
 
-    Both are measured on the training rows themselves.  The featurizer is
-    fitted once and its output cached while the candidates are fitted; the
-    small metrics table is written to ``out_path`` before the cache is freed.
+    Both are measured on the training rows themselves.  The features are
+    computed once and cached while the candidates are fitted; the small
+    metrics table is written to ``out_path`` before the cache is freed.
     """
     data = rows.withColumn(label_col, F.col(label_col).cast("double"))
-    feat = Pipeline(stages=featurizer_stages(text_col)).fit(data)
-    features = feat.transform(data).select(label_col, "features").cache()
+    features = featurize(data, keys, F.col(text_col), vocab, TRAIN_TOKENS).select(label_col, "features").cache()
     try:
         parts = []
         for s in range(1, steps + 1):
-            lr = LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=s, regParam=reg,
-                                    family="binomial").fit(features)
+            lr = _regression(label_col, s, reg).fit(features)
             p1 = vector_to_array(F.col("probability"))[1]
             p_true = F.when(F.col(label_col) == 1.0, p1).otherwise(F.lit(1.0) - p1)
             correct = ((p1 > 0.5).cast("double") == F.col(label_col)).cast("double")

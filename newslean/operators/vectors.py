@@ -82,12 +82,13 @@ def vocabulary(vectors: DataFrame) -> Vocabulary:
 # -------------------------------------------------------------- tokenization
 
 def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
-           prepartitioned: bool = False) -> DataFrame:
+           prepartitioned: bool = False, max_runs: int | None = None) -> DataFrame:
     """Known tokens per row: (keys..., token, count).
 
     Runs of letters or digits are tokens when they are vocabulary words;
     otherwise a run gives its longest vocabulary prefix of at least two
-    characters, or nothing.  One-character tokens are dropped.
+    characters, or nothing.  One-character tokens are dropped.  With
+    ``max_runs`` only the first that many runs of each text are read.
 
     Matches are hash-partitioned on ``keys`` once; pass ``prepartitioned``
     when ``df`` is already partitioned on them (for instance because the
@@ -99,6 +100,8 @@ def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
                          F.lit(0).cast("bigint").alias("count")).limit(0).select(*token_schema)
     runs = (df.select(*keys, F.posexplode(letter_runs(text)).alias("_run_no", "run"))
             .filter(F.length("run") >= 2))
+    if max_runs is not None:
+        runs = runs.filter(F.col("_run_no") < F.lit(int(max_runs)))
     top = F.least(F.length("run"), F.lit(vocab.max_len))
     cands = runs.select(*keys, "_run_no", F.explode(F.transform(
         F.sequence(top, F.lit(2), F.lit(-1)),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from newslean.functions.text import excerpt, remove_literal
 from newslean.operators import articles as ax
 from newslean.operators import classifier as cx
 from newslean.operators import pages as px
+from newslean.operators import vectors as vx
 from newslean.plans.page_reports import weak_labels
 from newslean.session import new_run_dir
 from newslean.sources.search import EDITORIAL_SUFFIX
@@ -22,27 +22,37 @@ def _training(spark, tables_dir) -> DataFrame:
     return cx.training_rows(read_table(spark, tables_dir, "labelled_texts"))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def vocabulary_of(spark: SparkSession, tables_dir: str) -> vx.Vocabulary:
+    """The usable word vectors of a tables folder, the classifier's featurizer."""
+    return vx.vocabulary(read_table(spark, tables_dir, "word_vectors"))
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def train_stance_model(spark: SparkSession, tables_dir: str) -> cx.StanceModel:
+    """The stance model fitted on the usable labelled texts and the stored word vectors."""
+    return cx.train_classifier(_training(spark, tables_dir), ["text_id"], vocabulary_of(spark, tables_dir))
+
+
+def save_model(model: cx.StanceModel, path: str) -> None:
+    model.save(path)
+
+
+def load_model(spark: SparkSession, path: str) -> cx.StanceModel:
+    return cx.StanceModel.load(spark, path)
 
 
 def stance_classifier_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the stance model on the labelled texts, save it, and score the training rows."""
     rows = _training(spark, tables_dir)
-    model = cx.train_classifier(rows)
+    model = cx.train_classifier(rows, ["text_id"], vocabulary_of(spark, tables_dir))
     path = f"{new_run_dir(spark, 'stance-model')}/model"
     save_model(model, path)
-    scored = cx.class_probabilities(model, rows)
+    scored = model.transform(rows, ["text_id"], max_tokens=cx.TRAIN_TOKENS)
     return scored.select("text_id", "label", "prediction", "p_cons")
 
 
 def training_metrics(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
     out = f"{new_run_dir(spark, 'training-metrics')}/metrics"
-    return cx.step_metrics(_training(spark, tables_dir), out, steps)
+    return cx.step_metrics(_training(spark, tables_dir), ["text_id"], vocabulary_of(spark, tables_dir), out, steps)
 
 
 def best_checkpoint_of_training(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
@@ -56,8 +66,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     The reloaded model scores the texts in its own session and writes them
     out; the comparison joins the two score tables on text_id.
     """
-    rows = _training(spark, tables_dir)
-    model = cx.train_classifier(rows)
+    model = train_stance_model(spark, tables_dir)
     run = new_run_dir(spark, "roundtrip")
     save_model(model, f"{run}/model")
 
@@ -66,10 +75,10 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
             "text_id", F.coalesce("text", F.lit("")).alias("text"))
 
     fresh = spark.newSession()
-    loaded = load_model(f"{run}/model")
-    cx.class_probabilities(loaded, texts(fresh)).select("text_id", "prediction", "p_cons").write.parquet(
+    loaded = load_model(fresh, f"{run}/model")
+    loaded.transform(texts(fresh), ["text_id"]).select("text_id", "prediction", "p_cons").write.parquet(
         f"{run}/reloaded_scores")
-    before = cx.class_probabilities(model, texts(spark)).select(
+    before = model.transform(texts(spark), ["text_id"]).select(
         "text_id", F.col("prediction").alias("a_pred"), F.col("p_cons").alias("a_p"))
     after = spark.read.parquet(f"{run}/reloaded_scores").select(
         "text_id", F.col("prediction").alias("b_pred"), F.col("p_cons").alias("b_p"))
@@ -77,18 +86,19 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, "text_id", "full").select("text_id", F.coalesce(same, F.lit(False)).alias("same"))
 
 
-def evaluate_holdout(train: DataFrame, test: DataFrame, test_name: str = "n_test") -> DataFrame:
+def evaluate_holdout(train: DataFrame, train_keys: list[str], test: DataFrame, test_keys: list[str],
+                     vocab: vx.Vocabulary, test_name: str = "n_test") -> DataFrame:
     """Fit on ``train``, score ``test``: sizes, percent accuracy and the majority-class rate.
 
     ``majority`` is the percent of test rows carrying the most common training
     label (the smaller label on a tie), the score a constant guess would get.
-    Both inputs are (text, label) tables; only the fitted coefficients and
-    one summary row reach the driver.
+    Both inputs are (keys..., text, label) tables; only the fitted
+    coefficients and one summary row reach the driver.
     """
-    model = cx.train_classifier(train)
+    model = cx.train_classifier(train, train_keys, vocab)
     major = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()
     major_label = int(major[0]) if major else 0
-    scored = cx.class_probabilities(model, test)
+    scored = model.transform(test, test_keys, max_tokens=cx.TRAIN_TOKENS)
     return scored.agg(
         F.lit(train.count()).cast("bigint").alias("n_train"),
         F.count(F.lit(1)).cast("bigint").alias(test_name),
@@ -104,35 +114,34 @@ def training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every classifier article's excerpt with a model trained on the labelled texts."""
-    model = cx.with_max_tokens(cx.train_classifier(_training(spark, tables_dir)), cx.SCORE_TOKENS)
+    model = train_stance_model(spark, tables_dir)
     arts = read_table(spark, tables_dir, "news_articles").filter(F.col("content").isNotNull())
     texts = arts.select("id", excerpt(F.col("title"), F.col("content")).alias("text"))
-    return cx.class_probabilities(model, texts).select("id", "p_prog", "p_cons")
+    return model.transform(texts, ["id"], max_tokens=cx.SCORE_TOKENS).select("id", "p_prog", "p_cons")
 
 
 def text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model features of labelled texts (cut at 128 tokens) and article excerpts (cut at 512)."""
+    vocab = vocabulary_of(spark, tables_dir)
     rows = _training(spark, tables_dir)
-    from pyspark.ml import Pipeline
-
-    fitted = Pipeline(stages=cx.featurizer_stages()).fit(rows)
-    train_f = fitted.transform(rows).select(F.lit("labelled").alias("source"), F.col("text_id").alias("row_id"),
-                                            F.size("tokens_cut").alias("n_tokens"), "features")
-    score_model = cx.with_max_tokens(fitted, cx.SCORE_TOKENS)
+    train_f = cx.featurize(rows, ["text_id"], F.col("text"), vocab, cx.TRAIN_TOKENS).select(
+        F.lit("labelled").alias("source"), F.col("text_id").alias("row_id"), "n_tokens", "features")
     arts = read_table(spark, tables_dir, "news_articles").filter(F.col("content").isNotNull())
     texts = arts.select("id", excerpt(F.col("title"), F.col("content")).alias("text"))
-    art_f = score_model.transform(texts).select(F.lit("article").alias("source"), F.col("id").alias("row_id"),
-                                                F.size("tokens_cut").alias("n_tokens"), "features")
+    art_f = cx.featurize(texts, ["id"], F.col("text"), vocab, cx.SCORE_TOKENS).select(
+        F.lit("article").alias("source"), F.col("id").alias("row_id"), "n_tokens", "features")
     return train_f.unionByName(art_f)
 
 
 def weak_label_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on press-labelled editorial cards; evaluate on the curated labelled texts."""
     weak = weak_labels(spark, tables_dir).select(
+        "page_id", "card_no",
         F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("content", F.lit(""))).alias("text"),
         F.col("labels").alias("label"))
     train = cx.training_rows(weak)
-    return evaluate_holdout(train, _training(spark, tables_dir), test_name="n_eval")
+    return evaluate_holdout(train, ["page_id", "card_no"], _training(spark, tables_dir), ["text_id"],
+                            vocabulary_of(spark, tables_dir), test_name="n_eval")
 
 
 # ---------------------------------------------------------------- classify job
@@ -153,7 +162,7 @@ def unseen_links_report(spark: SparkSession, tables_dir: str, limit: int = 20) -
                         read_table(spark, tables_dir, "news_articles"), limit)
 
 
-def classify_pages(result_pages: DataFrame, article_pages: DataFrame, articles: DataFrame, model: PipelineModel,
+def classify_pages(result_pages: DataFrame, article_pages: DataFrame, articles: DataFrame, model: cx.StanceModel,
                    min_chars: int = 50, limit: int = 20) -> DataFrame:
     """Find unseen article links, extract title and body, drop short bodies and classify.
 
@@ -173,8 +182,8 @@ def classify_pages(result_pages: DataFrame, article_pages: DataFrame, articles:
     rows = (pages.select(F.col("page_id").alias("article_page_id"), F.col("url").alias("link"))
             .join(fields.withColumnRenamed("page_id", "article_page_id"), "article_page_id")
             .join(links.select("link", "keyword"), "link"))
-    scored = cx.class_probabilities(cx.with_max_tokens(model, cx.SCORE_TOKENS),
-                                    rows.withColumn("text", excerpt(F.col("title"), F.col("content"))))
+    scored = model.transform(rows.withColumn("text", excerpt(F.col("title"), F.col("content"))), ["link"],
+                             max_tokens=cx.SCORE_TOKENS)
     bias, score = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))
     return scored.select("link", "article_page_id", "keyword", "title", "content", bias.alias("bias"),
                          score.alias("bias_score"))
@@ -183,7 +192,7 @@ def classify_pages(result_pages: DataFrame, article_pages: DataFrame, articles:
 def classify_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Classify unseen linked articles and append them to the article table."""
     out = new_run_dir(spark, "classify")
-    model = cx.train_classifier(_training(spark, tables_dir))
+    model = train_stance_model(spark, tables_dir)
     rows = classify_pages(read_table(spark, tables_dir, "result_pages"), read_table(spark, tables_dir, "article_pages"),
                           read_table(spark, tables_dir, "news_articles"), model).checkpoint(eager=True)
     store = ArticleStore(spark, [table_path(tables_dir, "news_articles")], f"{out}/articles")

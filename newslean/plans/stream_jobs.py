@@ -14,9 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslean.operators import classifier as cx
 from newslean.plans.jobs import FEED_COLUMNS, FeedAnchors
-from newslean.plans.model_reports import load_model, save_model
+from newslean.plans.model_reports import load_model, save_model, train_stance_model
 from newslean.session import new_run_dir
 from newslean.sources.sinks import ArticleStore
 from newslean.sources.tables import read_table, table_path
@@ -75,12 +74,10 @@ def classify_stream(spark: SparkSession, tables_dir: str, pages_path: str | None
     """Classify unseen linked articles of result pages as they arrive, storing each link once."""
     out = run_dir or new_run_dir(spark, "classify-stream")
     model_path = f"{out}/model"
-    if _exists(spark, model_path):
-        model = load_model(model_path)
-    else:
-        model = cx.train_classifier(cx.training_rows(read_table(spark, tables_dir, "labelled_texts")))
-        save_model(model, model_path)
-        model = load_model(model_path)
+    if not _exists(spark, f"{model_path}/_built"):
+        save_model(train_stance_model(spark, tables_dir), model_path)
+        _touch(spark, f"{model_path}/_built")
+    model = load_model(spark, model_path)
     store = ArticleStore(spark, [table_path(tables_dir, "news_articles")], f"{out}/articles")
     source = pages_path or table_path(tables_dir, "result_pages")
     feeds.classify_stream(table_stream(spark, source, files_per_batch),

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslean.operators import pages as px
+from newslean.operators.classifier import StanceModel
 from newslean.sources.sinks import ArticleStore
 
 # Body element of an article page and the shortest body worth keeping.
@@ -107,7 +107,7 @@ def _other_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame |
 
 
 def classify_stream(result_pages: DataFrame, article_pages: DataFrame, store: ArticleStore,
-                    model: PipelineModel, checkpoint: str, now: dt.datetime | None = None) -> None:
+                    model: StanceModel, checkpoint: str, now: dt.datetime | None = None) -> None:
     """Classify the unseen links of each micro-batch of result pages and append them.
 
     "Unseen" is checked against the stored table plus every other batch's
