@@ -279,3 +279,9 @@ FROM k LEFT JOIN s c ON c.keyword = k.keyword AND c.bias = '보수'
        LEFT JOIN s l ON l.keyword = k.keyword AND l.bias = '진보'
 WHERE k.keyword <> ''
 """
+
+# With no id given, the most recently assigned id.
+ARTICLE_LOOKUP_SQL = """
+SELECT id, category, title, link, description, created_at, vector_verdict, detected_keyword
+FROM news_articles WHERE id = (SELECT max(id) FROM news_articles)
+"""

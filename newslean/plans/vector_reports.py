@@ -170,3 +170,164 @@ SELECT coalesce(k.term, a.term) AS term,
             WHEN k.term IS NOT NULL THEN 'keyword' ELSE 'antonym' END AS kind
 FROM kw k FULL OUTER JOIN ant a ON k.term = a.term
 """
+
+
+# The usable vocabulary: rows with no NaN or infinite element, the most common
+# vector length, and a word that is on one row only.
+VOCAB_CTE = r"""
+dims AS (
+  SELECT len(vector) AS n FROM word_vectors WHERE vector IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, n DESC LIMIT 1),
+vocab AS (
+  SELECT w.word, list_transform(w.vector, lambda x: CAST(x AS DOUBLE)) AS vector
+  FROM word_vectors w, dims d
+  WHERE w.vector IS NOT NULL AND len(w.vector) = d.n
+    AND NOT list_bool_or(list_transform(w.vector, lambda x: isnan(x) OR isinf(x)))
+    AND w.word IN (SELECT word FROM word_vectors GROUP BY word HAVING count(*) = 1))"""
+
+# Known tokens of every article: each letter-or-digit run of at least two
+# characters gives itself or its longest vocabulary prefix of two or more.
+ARTICLE_TOKENS_CTE = r"""
+texts AS (
+  SELECT id, regexp_extract_all(coalesce(title, '') || ' ' || coalesce(description, ''), '[\p{L}\p{N}]+') AS runs
+  FROM news_articles),
+runs AS (
+  SELECT id, unnest(runs) AS run, unnest(generate_series(1, len(runs))) AS pos FROM texts),
+prefixes AS (
+  SELECT id, pos, n, left(run, n) AS cand FROM (
+    SELECT id, pos, run, unnest(generate_series(2, length(run))) AS n FROM runs WHERE length(run) >= 2)),
+picked AS (
+  SELECT p.id, p.pos, arg_max(p.cand, p.n) AS token
+  FROM prefixes p JOIN vocab v ON v.word = p.cand GROUP BY p.id, p.pos),
+tokens AS (SELECT id, token, count(*) AS count FROM picked GROUP BY id, token)"""
+
+# Element-wise mean of (key, weight, vector) rows per key, as a list.
+def _mean_sql(source: str, key: str) -> str:
+    return f"""(
+  SELECT {key}, sum_w, list(s / sum_w ORDER BY i) AS vector FROM (
+    SELECT {key}, i, sum(w * x) AS s, max(sum_w) AS sum_w FROM (
+      SELECT {key}, w, sum(w) OVER (PARTITION BY {key}, i) AS sum_w, x, i FROM (
+        SELECT {key}, CAST(w AS DOUBLE) AS w, unnest(vector) AS x, unnest(generate_series(1, len(vector))) AS i
+        FROM {source})) GROUP BY {key}, i) GROUP BY {key}, sum_w)"""
+
+
+ARTICLE_TOKENS_SQL = "WITH " + VOCAB_CTE + "," + ARTICLE_TOKENS_CTE + """
+SELECT id, token, CAST(count AS BIGINT) AS count FROM tokens
+"""
+
+ARTICLE_VECTORS_CTE = ARTICLE_TOKENS_CTE + """,
+weighted AS (SELECT t.id, t.count AS w, v.vector FROM tokens t JOIN vocab v ON v.word = t.token),
+article_vectors AS """ + _mean_sql("weighted", "id")
+
+ARTICLE_VECTORS_SQL = "WITH " + VOCAB_CTE + "," + ARTICLE_VECTORS_CTE + """
+SELECT id, CAST(sum_w AS BIGINT) AS n_tokens, vector FROM article_vectors
+"""
+
+_KW = lr._strip_sql("keyword")
+
+KEYWORD_ANCHORS_CTE = f"""
+kws AS (SELECT DISTINCT {_KW} AS keyword FROM lexicon_terms WHERE keyword IS NOT NULL AND {_KW} <> ''),
+kw_runs AS (
+  SELECT k.keyword, 1 AS w, v.vector
+  FROM (SELECT keyword, unnest(regexp_extract_all(keyword, '[\\p{{L}}\\p{{N}}]+')) AS run FROM kws) k
+  JOIN vocab v ON v.word = k.run),
+kw_run_means AS {_mean_sql("kw_runs", "keyword")},
+keyword_anchors AS (
+  SELECT k.keyword, v.word IS NOT NULL AS own, coalesce(v.vector, m.vector) AS anchor
+  FROM kws k LEFT JOIN vocab v ON v.word = k.keyword LEFT JOIN kw_run_means m ON m.keyword = k.keyword)"""
+
+KEYWORD_ANCHORS_SQL = "WITH " + VOCAB_CTE + "," + KEYWORD_ANCHORS_CTE + """
+SELECT keyword, own, anchor FROM keyword_anchors
+"""
+
+ANTONYM_ANCHORS_CTE = f"""
+ant_rows AS (
+  SELECT row_no, {_KW} AS keyword, {lr._list_sql('antonym')} AS entries
+  FROM lexicon_terms WHERE keyword IS NOT NULL AND {_KW} <> '' AND antonym IS NOT NULL),
+ant_entries AS (
+  SELECT row_no, keyword, unnest(entries) AS entry, unnest(generate_series(1, len(entries))) AS e FROM ant_rows),
+entry_runs AS (
+  SELECT a.row_no * 100000 + a.e AS ek, 1 AS w, v.vector
+  FROM (SELECT row_no, e, unnest(regexp_extract_all(entry, '[\\p{{L}}\\p{{N}}]+')) AS run FROM ant_entries) a
+  JOIN vocab v ON v.word = a.run),
+entry_run_means AS {_mean_sql("entry_runs", "ek")},
+entry_vectors AS (
+  SELECT a.row_no, a.keyword, 1 AS w, coalesce(v.vector, m.vector) AS vector
+  FROM ant_entries a LEFT JOIN vocab v ON v.word = a.entry
+  LEFT JOIN entry_run_means m ON m.ek = a.row_no * 100000 + a.e
+  WHERE coalesce(v.vector, m.vector) IS NOT NULL),
+row_means AS {_mean_sql("entry_vectors", "row_no")},
+antonym_anchors AS (
+  SELECT r.keyword, arg_max(m.row_no, m.row_no) AS row_no, arg_max(m.vector, m.row_no) AS anchor
+  FROM row_means m JOIN ant_rows r ON r.row_no = m.row_no GROUP BY r.keyword)"""
+
+ANTONYM_ANCHORS_SQL = "WITH " + VOCAB_CTE + "," + ANTONYM_ANCHORS_CTE + """
+SELECT keyword, CAST(row_no AS INTEGER) AS row_no, anchor FROM antonym_anchors
+"""
+
+
+def _cos_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL AND list_dot_product({a}, {a}) > 0 "
+            f"AND list_dot_product({b}, {b}) > 0 THEN list_dot_product({a}, {b}) / "
+            f"(sqrt(list_dot_product({a}, {a})) * sqrt(list_dot_product({b}, {b}))) END")
+
+
+ARTICLE_VECTOR_SCORES_SQL = ("WITH " + VOCAB_CTE + "," + ARTICLE_VECTORS_CTE + "," + KEYWORD_ANCHORS_CTE + ","
+                             + ANTONYM_ANCHORS_CTE + f""",
+cos AS (
+  SELECT n.id, {_cos_sql('av.vector', 'ka.anchor')} AS ck, {_cos_sql('av.vector', 'aa.anchor')} AS ca
+  FROM news_articles n LEFT JOIN article_vectors av ON av.id = n.id
+  LEFT JOIN keyword_anchors ka ON ka.keyword = {lr._strip_sql('n.keyword')}
+  LEFT JOIN antonym_anchors aa ON aa.keyword = {lr._strip_sql('n.keyword')}
+  WHERE n.keyword IS NOT NULL),
+s AS (
+  SELECT id, ck IS NOT NULL AND ca IS NOT NULL AS scored,
+         CASE WHEN ck IS NOT NULL AND ca IS NOT NULL THEN ck ELSE 0.0 END AS sim_cons,
+         CASE WHEN ck IS NOT NULL AND ca IS NOT NULL THEN ca ELSE 0.0 END AS sim_prog
+  FROM cos)
+SELECT id, sim_cons, sim_prog, sim_cons - sim_prog AS bias_level,
+       CASE WHEN sim_cons - sim_prog > 0.02 THEN 'CONS' WHEN sim_cons - sim_prog < -0.02 THEN 'PROG'
+            ELSE 'NEUTRAL' END AS vector_verdict, scored
+FROM s
+""")
+
+# With no keyword given, the first usable lexicon keyword (by row) that has
+# both its own vector and an antonym anchor.
+KEYWORD_BIAS_LEVELS_SQL = ("WITH " + VOCAB_CTE + "," + ARTICLE_VECTORS_CTE + "," + ANTONYM_ANCHORS_CTE + f""",
+probe AS (
+  SELECT {_KW} AS keyword FROM lexicon_terms l
+  WHERE keyword IS NOT NULL AND {_KW} <> '' AND tendency IN ('진보', '보수')
+    AND {_KW} IN (SELECT word FROM vocab) AND {_KW} IN (SELECT keyword FROM antonym_anchors)
+  ORDER BY row_no LIMIT 1),
+anchors AS (
+  SELECT v.vector AS ka, a.anchor AS aa FROM probe p JOIN vocab v ON v.word = p.keyword
+  JOIN antonym_anchors a ON a.keyword = p.keyword),
+lv AS (
+  SELECT n.id, CASE WHEN {_cos_sql('av.vector', 'x.ka')} IS NOT NULL AND {_cos_sql('av.vector', 'x.aa')} IS NOT NULL
+                    THEN {_cos_sql('av.vector', 'x.ka')} - {_cos_sql('av.vector', 'x.aa')} ELSE 0.0 END AS bias_level
+  FROM news_articles n CROSS JOIN anchors x LEFT JOIN article_vectors av ON av.id = n.id)
+SELECT id, bias_level, CASE WHEN bias_level > 0 THEN 'CONS' ELSE 'PROG' END AS verdict FROM lv
+""")
+
+SIMILAR_WORDS_SQL = "WITH " + VOCAB_CTE + f""",
+probes AS (
+  SELECT DISTINCT {_KW} AS probe FROM lexicon_terms
+  WHERE keyword IS NOT NULL AND {_KW} <> '' AND {_KW} IN (SELECT word FROM vocab)),
+sims AS (
+  SELECT p.probe, w.word, {_cos_sql('pv.vector', 'w.vector')} AS cosine
+  FROM probes p JOIN vocab pv ON pv.word = p.probe JOIN vocab w ON w.word <> p.probe),
+ranked AS (
+  SELECT probe, word, cosine, row_number() OVER (PARTITION BY probe ORDER BY cosine DESC, word) AS rank
+  FROM sims WHERE cosine IS NOT NULL)
+SELECT probe, CAST(rank AS INTEGER) AS rank, word, cosine FROM ranked WHERE rank <= 5
+"""
+
+UNKNOWN_PROBE_WORDS_SQL = "WITH " + VOCAB_CTE + f""",
+kw AS (SELECT DISTINCT {_KW} AS probe FROM lexicon_terms WHERE keyword IS NOT NULL AND {_KW} <> ''),
+ant AS (SELECT DISTINCT unnest({lr._list_sql('antonym')}) AS probe FROM lexicon_terms),
+probes AS (
+  SELECT probe, max(k) AS k FROM (SELECT probe, 1 AS k FROM kw UNION ALL SELECT probe, 0 AS k FROM ant)
+  GROUP BY probe)
+SELECT probe, CASE WHEN k = 1 THEN 'keyword' ELSE 'antonym' END AS kind
+FROM probes WHERE probe NOT IN (SELECT word FROM vocab)
+"""
