@@ -45,14 +45,16 @@ def mean_of_arrays(arrays: Column) -> Column:
     return F.when(n > 0, F.transform(sums, lambda x: x / n))
 
 
-def weighted_vector_sum(vector: Column, weight: Column, dim: int) -> list[Column]:
-    """Per-dimension ``sum(weight * vector[i])`` aggregates.
+def weighted_vector_sum(vector: str, weight: str, dim: int) -> list[Column]:
+    """Per-dimension ``sum(weight * vector[i])`` aggregates over named columns.
 
     One scalar aggregate per dimension keeps the group-by a plain hash
     aggregate with map-side partial sums; nothing is exploded per dimension.
+    Each is parsed from SQL text, one call per dimension.
     """
-    return [F.sum(weight * vector[i]).alias(f"_d{i}") for i in range(dim)]
+    return [F.expr(f"sum(`{weight}` * `{vector}`[{i}]) AS _d{i}") for i in range(dim)]
 
 
-def assemble(dim: int, divisor: Column) -> Column:
-    return F.array(*[F.col(f"_d{i}") / divisor for i in range(dim)])
+def assemble(dim: int, divisor: str) -> Column:
+    """The array of per-dimension sums ``_d0 ...`` divided by the named column."""
+    return F.expr("array(" + ", ".join(f"_d{i} / `{divisor}`" for i in range(dim)) + ")")

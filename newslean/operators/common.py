@@ -14,17 +14,32 @@ BROADCAST_ROW_LIMIT = 200_000
 INLINE_LIST_LIMIT = 50_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; else leave the join to AQE.
 
-    The count is one cheap action on a dimension table.  Past the bound the
-    planner keeps a shuffle join (and AQE may still convert it at run time
-    from measured sizes).
+    The count is one cheap action on a dimension table; pass ``rows`` when
+    the size is already known (a materialized table) to skip it.  Past the
+    bound the planner keeps a shuffle join (and AQE may still convert it at
+    run time from measured sizes).
     """
-    n = df.limit(limit + 1).count()
+    n = rows if rows is not None else df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
 
+def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write a small derived table to the shared checkpoint folder and count it.
+
+    Used for dimension tables (anchors, vocabularies) that several joins of
+    one plan read: their lineage runs once, the size check reads the written
+    rows, and a lost executor does not recompute them.
+    """
+    from newslean.session import work_root
+
+    work_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return fixed, fixed.count()
+
+
 class TooLargeToInline(ValueError):
     """A list meant to be inlined into an expression is over the bound."""
 

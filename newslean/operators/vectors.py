@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from newslean.functions import vectors as V
 from newslean.functions.text import letter_runs, split_list, strip_ws
-from newslean.operators.common import broadcast_if_small, gather_bounded, scalar
+from newslean.operators.common import broadcast_if_small, gather_bounded, materialize_small, scalar
 
 CONS_LABEL = "CONS"
 PROG_LABEL = "PROG"
@@ -61,22 +61,33 @@ def vector_table_check(vectors: DataFrame) -> tuple[DataFrame, int]:
 
 @dataclass
 class Vocabulary:
-    """Usable word vectors (as doubles), their dimension and longest word."""
+    """Usable word vectors (as doubles), their dimension, longest word and size."""
 
     vectors: DataFrame   # word string, vector array<double>
     dim: int
     max_len: int
+    n_words: int | None = None
 
     def words(self) -> DataFrame:
         return self.vectors.select("word")
 
+    def shipped(self, df: DataFrame) -> DataFrame:
+        """``df`` (the vocabulary or a projection of it) broadcast if the vocabulary is small."""
+        return broadcast_if_small(df, rows=self.n_words)
+
 
 def vocabulary(vectors: DataFrame) -> Vocabulary:
+    """The usable rows of a word-vector table, written once to the shared folder.
+
+    Every join of a plan then reads the written vocabulary instead of
+    re-running the checks, and its size is known without another job.
+    """
     checked, dim = vector_table_check(vectors)
     usable = checked.filter(F.col("reason").isNull()).select(
         "word", V.to_double(F.col("vector")).alias("vector"))
+    usable, n_words = materialize_small(usable)
     max_len = int(scalar(usable.agg(F.max(F.length("word"))), 0))
-    return Vocabulary(usable, dim, max_len)
+    return Vocabulary(usable, dim, max_len, n_words)
 
 
 # -------------------------------------------------------------- tokenization
@@ -107,7 +118,7 @@ def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
         F.sequence(top, F.lit(2), F.lit(-1)),
         lambda n: F.struct(n.alias("n"), F.substring(F.col("run"), F.lit(1), n).alias("cand")),
     )).alias("c")).select(*keys, "_run_no", F.col("c.n").alias("n"), F.col("c.cand").alias("word"))
-    words = broadcast_if_small(vocab.words())
+    words = vocab.shipped(vocab.words())
     hits = cands.join(words, "word")
     if not prepartitioned:
         hits = hits.repartition(*keys)
@@ -119,9 +130,10 @@ def mean_vectors(rows: DataFrame, keys: list[str], vector: str, dim: int,
                  weight: Column | None = None, n_out: str | None = None) -> DataFrame:
     """Weighted element-wise mean of ``vector`` per group of ``keys``."""
     w = weight if weight is not None else F.lit(1)
-    aggs = [F.sum(w).alias("_n"), *V.weighted_vector_sum(F.col(vector), w, dim)]
+    rows = rows.withColumn("_w", w)
+    aggs = [F.sum("_w").alias("_n"), *V.weighted_vector_sum(vector, "_w", dim)]
     grouped = rows.groupBy(*keys).agg(*aggs)
-    cols = [*keys, V.assemble(dim, F.col("_n")).alias("vector")]
+    cols = [*keys, V.assemble(dim, "_n").alias("vector")]
     if n_out:
         cols.insert(len(keys), F.col("_n").cast("bigint").alias(n_out))
     return grouped.select(*cols)
@@ -129,7 +141,7 @@ def mean_vectors(rows: DataFrame, keys: list[str], vector: str, dim: int,
 
 def article_vectors(tok: DataFrame, keys: list[str], vocab: Vocabulary) -> DataFrame:
     """(keys..., n_tokens, vector): mean over token occurrences, in doubles."""
-    vecs = broadcast_if_small(vocab.vectors.withColumnRenamed("word", "token"))
+    vecs = vocab.shipped(vocab.vectors.withColumnRenamed("word", "token"))
     joined = tok.join(vecs, "token")
     return mean_vectors(joined, keys, "vector", vocab.dim, weight=F.col("count"), n_out="n_tokens")
 
@@ -139,7 +151,7 @@ def _run_means(items: DataFrame, keys: list[str], text: str, vocab: Vocabulary,
     """Mean vector of the vocabulary runs of a short text (repeats counted)."""
     runs = items.select(*keys, F.explode(letter_runs(F.col(text))).alias("word"))
     runs = runs.filter(F.length("word") >= min_len)
-    joined = runs.join(broadcast_if_small(vocab.vectors), "word")
+    joined = runs.join(vocab.shipped(vocab.vectors), "word")
     return mean_vectors(joined, keys, "vector", vocab.dim)
 
 
@@ -159,7 +171,7 @@ def keyword_anchors(lexicon: DataFrame, vocab: Vocabulary, fallback: bool = True
     counted), else null.
     """
     kws = _keywords(lexicon).select("keyword").distinct()
-    own = kws.join(broadcast_if_small(vocab.vectors.withColumnRenamed("word", "keyword")), "keyword", "left")
+    own = kws.join(vocab.shipped(vocab.vectors.withColumnRenamed("word", "keyword")), "keyword", "left")
     if fallback:
         runs = _run_means(kws, ["keyword"], "keyword", vocab).withColumnRenamed("vector", "run_mean")
         own = own.join(runs, "keyword", "left")
@@ -180,7 +192,7 @@ def antonym_anchors(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
     rows = _keywords(lexicon).filter(F.col("antonym").isNotNull())
     entries = rows.select("row_no", "keyword",
                           F.posexplode(split_list(F.col("antonym"))).alias("e", "entry"))
-    own = entries.join(broadcast_if_small(vocab.vectors.withColumnRenamed("word", "entry")), "entry", "left")
+    own = entries.join(vocab.shipped(vocab.vectors.withColumnRenamed("word", "entry")), "entry", "left")
     runs = _run_means(entries, ["row_no", "e"], "entry", vocab).withColumnRenamed("vector", "run_mean")
     per_entry = (own.join(runs, ["row_no", "e"], "left")
                  .select("row_no", "keyword", F.coalesce("vector", "run_mean").alias("v"))
@@ -206,8 +218,9 @@ def dual_similarity(df: DataFrame, keyword: str, vector: str, kw_anchor: DataFra
     keyword after a size check.  When the article vector or an anchor is
     missing or has zero norm, both cosines are 0 and ``scored`` is false.
     """
-    ka = broadcast_if_small(kw_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_ka")))
-    aa = broadcast_if_small(ant_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_aa")))
+    ka, n_ka = materialize_small(kw_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_ka")))
+    aa, n_aa = materialize_small(ant_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_aa")))
+    ka, aa = broadcast_if_small(ka, rows=n_ka), broadcast_if_small(aa, rows=n_aa)
     joined = df.join(ka, keyword, "left").join(aa, keyword, "left")
     cos_k = V.cosine(F.col(vector), F.col("_ka"))
     cos_a = V.cosine(F.col(vector), F.col("_aa"))
@@ -240,7 +253,7 @@ def unknown_probes(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
     kw = _keywords(lexicon).select(F.col("keyword").alias("probe"), F.lit(1).alias("k"))
     ant = lexicon.select(F.explode(split_list(F.col("antonym"))).alias("probe"), F.lit(0).alias("k"))
     probes = kw.unionByName(ant).groupBy("probe").agg(F.max("k").alias("k"))
-    missing = probes.join(broadcast_if_small(vocab.words().withColumnRenamed("word", "probe")), "probe", "left_anti")
+    missing = probes.join(vocab.shipped(vocab.words().withColumnRenamed("word", "probe")), "probe", "left_anti")
     return missing.select("probe", F.when(F.col("k") == 1, F.lit("keyword")).otherwise(F.lit("antonym")).alias("kind"))
 
 

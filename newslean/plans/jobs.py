@@ -108,8 +108,9 @@ class FeedAnchors:
     def load(cls, spark: SparkSession, path: str) -> "FeedAnchors":
         """Read anchors that ``build`` wrote earlier (for instance before a restart)."""
         words = spark.read.parquet(f"{path}/vocabulary")
-        dim, max_len = words.agg(F.max(F.size("vector")), F.max(F.length("word"))).first()
-        return cls(vx.Vocabulary(words, int(dim or 0), int(max_len or 0)),
+        dim, max_len, n_words = words.agg(F.max(F.size("vector")), F.max(F.length("word")),
+                                          F.count(F.lit(1))).first()
+        return cls(vx.Vocabulary(words, int(dim or 0), int(max_len or 0), int(n_words)),
                    spark.read.parquet(f"{path}/keyword_anchors"), spark.read.parquet(f"{path}/antonym_anchors"),
                    spark.read.parquet(f"{path}/lexicon_rows"))
 
@@ -184,8 +185,7 @@ def rescore_articles(articles: DataFrame, lexicon: DataFrame, vectors: DataFrame
                                 vx.antonym_anchors(lexicon, vocab), threshold)
     updates = scored.select("id", F.col("sim_cons").alias("new_cons"), F.col("sim_prog").alias("new_prog"),
                             F.col("found").alias("new_keyword"))
-    merged = ax.merge_scores(base, updates, threshold)
-    return merged.join(text.select("id", "found"), "id", "left")
+    return ax.merge_scores(base, updates, threshold)
 
 
 def merge_snapshot(spark: SparkSession, articles: DataFrame, updates: DataFrame,
@@ -207,11 +207,18 @@ def rescore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = rescore_articles(read_table(spark, tables_dir, "news_articles"),
                               read_table(spark, tables_dir, "lexicon_terms"),
                               read_table(spark, tables_dir, "word_vectors"))
-    merged.drop("found").write.parquet(f"{out}/articles")
+    merged.write.parquet(f"{out}/articles")
     snapshot = spark.read.parquet(f"{out}/articles")
-    report = merged.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("updated").alias("rows_updated"),
-                        F.count_if(F.col("found").isNull()).alias("rows_without_keyword"))
-    report.write.parquet(f"{out}/report")
+    # The report reads the written snapshot; the keyword test is a cheap
+    # projection of the input, so the rescoring plan itself runs once.
+    read, updated = snapshot.agg(F.count(F.lit(1)), F.count_if("updated")).first()
+    articles = read_table(spark, tables_dir, "news_articles").select("title", "description")
+    found = lx.first_keyword(articles, read_table(spark, tables_dir, "lexicon_terms"),
+                             F.col("title"), F.col("description"), out="found")
+    no_keyword = found.agg(F.count_if(F.col("found").isNull())).first()[0]
+    spark.createDataFrame([(int(read), int(updated), int(no_keyword))],
+                          "rows_read bigint, rows_updated bigint, rows_without_keyword bigint").write.parquet(
+        f"{out}/report")
     return snapshot.select("id", "sim_cons", "sim_prog", "bias_level", "vector_verdict", "detected_keyword",
                            "updated")
 
