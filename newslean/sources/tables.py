@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslean.functions.text import strip_ws
+
 LEXICON_SCHEMA = T.StructType([
     T.StructField("row_no", T.IntegerType()),
     T.StructField("category", T.StringType()),
@@ -122,3 +124,18 @@ def read_corpus_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
           .csv(path))
     renamed = df.toDF(*[c.lstrip("﻿") for c in df.columns])
     return renamed
+
+
+def read_vectors_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read word vectors stored in the word2vec text format as ``(word, vector array<float>)``.
+
+    Each line is a word followed by its values, separated by spaces; a
+    header line of two integers (word count and dimension) is skipped.  Lines
+    are parsed where they are read, so a large file is split across tasks.
+    """
+    fields = F.split(strip_ws(F.col("value")), r"\s+")
+    parsed = spark.read.text(path).select(fields.alias("f")).filter(F.size("f") >= 2)
+    header = (F.size("f") == 2) & F.col("f")[0].rlike(r"^\d+$") & F.col("f")[1].rlike(r"^\d+$")
+    return parsed.filter(~header).select(
+        F.col("f")[0].alias("word"),
+        F.transform(F.slice("f", 2, F.size("f") - 1), lambda x: x.cast("float")).alias("vector"))
