@@ -99,6 +99,22 @@ def distinct_links_estimate(df: DataFrame, by: str = "keyword", rsd: float = 0.0
                               F.approx_count_distinct("link", rsd).cast("bigint").alias("est_links"))
 
 
+def keyword_link_overlap(df: DataFrame, by: str = "keyword") -> DataFrame:
+    """Per group: distinct stored links, and how many of them another group also stores.
+
+    Links are gathered per link into the set of groups storing them (a set
+    bounded by the number of groups, built with map-side partial sets), then
+    counted per group; two shuffles and no pair table.  Null and empty links
+    and null groups are left out.
+    """
+    rows = df.filter(F.col(by).isNotNull() & F.col("link").isNotNull() & (F.col("link") != ""))
+    per_link = rows.groupBy("link").agg(F.collect_set(by).alias("_groups"))
+    spread = per_link.select(F.explode("_groups").alias(by), (F.size("_groups") > 1).alias("_shared"))
+    counted = spread.groupBy(by).agg(F.count(F.lit(1)).alias("links"), F.count_if("_shared").alias("shared_links"))
+    return counted.select(by, "links", "shared_links",
+                          F.round(F.lit(100.0) * F.col("shared_links") / F.col("links"), 2).alias("shared_pct"))
+
+
 def stance_daily(df: DataFrame) -> DataFrame:
     """Vector verdict counts and mean bias level per detected keyword and UTC day."""
     rows = df.filter(F.col("vector_verdict").isNotNull())

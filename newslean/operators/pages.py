@@ -245,20 +245,29 @@ def _extract_one(html: str, body_ids, coverage_id, want_cards: bool, portal_host
 
 
 def extract_pages(pages: DataFrame, body_ids=BODY_IDS, coverage_id: str = "dic_area",
-                  cards: bool = False, portal_host: str = PORTAL_HOST) -> DataFrame:
-    """One row of candidate fields per page (see ``EXTRACT_SCHEMA``)."""
+                  cards: bool = False, portal_host: str = PORTAL_HOST, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row of candidate fields per page (see ``EXTRACT_SCHEMA``).
+
+    Columns named in ``keep`` pass through unchanged, so a caller needs no
+    join back to the pages for them.
+    """
     body_ids = tuple(body_ids)
+    keep = tuple(keep)
+    schema = T.StructType(EXTRACT_SCHEMA.fields + [pages.schema[c] for c in keep])
+    names = [f.name for f in schema.fields]
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for pid, html in zip(pdf["page_id"], pdf["html"]):
+            for i, (pid, html) in enumerate(zip(pdf["page_id"], pdf["html"])):
                 d = _extract_one(html, body_ids, coverage_id, cards, portal_host)
                 d["page_id"] = int(pid)
+                for c in keep:
+                    d[c] = pdf[c].iloc[i]
                 rows.append(d)
-            yield pd.DataFrame(rows, columns=[f.name for f in EXTRACT_SCHEMA.fields])
+            yield pd.DataFrame(rows, columns=names)
 
-    return pages.select("page_id", "html").mapInPandas(run, EXTRACT_SCHEMA)
+    return pages.select("page_id", "html", *keep).mapInPandas(run, schema)
 
 
 # ---------------------------------------------------------------- operators
@@ -296,36 +305,43 @@ def article_links(pages: DataFrame, pattern: str = ARTICLE_PATH, limit: int = 20
         "page_id", (F.col("pos") + 1).cast("int").alias("rank"), "link")
 
 
-def result_cards(pages: DataFrame, badge: str = PRESS_BADGE) -> DataFrame:
+def result_cards(pages: DataFrame, badge: str = PRESS_BADGE, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per news card with a press and a title element.
 
     The press name loses its badge; a missing snippet element gives null.
+    Page columns named in ``keep`` are carried onto every card.
     """
-    ex = extract_pages(pages, body_ids=(), cards=True)
-    cards = ex.select("page_id", F.explode("cards").alias("c")).filter(F.col("c.has_press") & F.col("c.has_title"))
+    ex = extract_pages(pages, body_ids=(), cards=True, keep=keep)
+    cards = ex.select("page_id", *keep, F.explode("cards").alias("c")).filter(F.col("c.has_press") & F.col("c.has_title"))
     return cards.select("page_id", F.col("c.card_no").alias("card_no"),
                         F.replace(F.col("c.press"), F.lit(badge), F.lit("")).alias("press"),
                         F.col("c.title").alias("title"), F.col("c.portal_link").alias("link"),
-                        F.col("c.snippet").alias("snippet"))
+                        F.col("c.snippet").alias("snippet"), *keep)
 
 
-def label_by_press(cards: DataFrame, rules: DataFrame) -> DataFrame:
-    """Label each card by the first rule whose fragment occurs in its press name.
+def with_press_rule(cards: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``rule_no`` and ``label`` of the first rule whose fragment occurs in the press name.
 
-    Rules are a small ordered table, inlined after a size check; cards that
-    no rule matches are dropped.
+    Both are null when no rule matches.  Rules are a small ordered table,
+    gathered after a size check and turned into one expression: the first
+    non-null of one containment test per rule, in rule order.
     """
+    from newslean.functions.text import sql_string
     from newslean.operators.common import gather_bounded
 
     rows = sorted(gather_bounded(rules.select("rule_no", "fragment", "label")), key=lambda r: r["rule_no"])
     if not rows:
-        return cards.withColumn("label", F.lit(None).cast("int")).withColumn("rule_no", F.lit(None).cast("int")).limit(0)
-    arr = F.array(*[F.struct(F.lit(int(r["rule_no"])).alias("rule_no"), F.lit(r["fragment"]).alias("fragment"),
-                             F.lit(int(r["label"])).alias("label")) for r in rows])
-    hit = F.try_element_at(F.filter(arr, lambda r: F.instr(F.coalesce(F.col("press"), F.lit("")), r["fragment"]) > 0),
-                           F.lit(1))
-    return (cards.withColumn("_rule", hit).filter(F.col("_rule").isNotNull())
-            .withColumn("label", F.col("_rule.label")).withColumn("rule_no", F.col("_rule.rule_no")).drop("_rule"))
+        return cards.withColumn("rule_no", F.lit(None).cast("int")).withColumn("label", F.lit(None).cast("int"))
+    tests = [f"CASE WHEN instr(coalesce(press, ''), {sql_string(r['fragment'])}) > 0 "
+             f"THEN named_struct('rule_no', {int(r['rule_no'])}, 'label', {int(r['label'])}) END" for r in rows]
+    first = F.expr(f"coalesce({', '.join(tests)})" if len(tests) > 1 else tests[0])
+    return (cards.withColumn("_rule", first)
+            .withColumn("rule_no", F.col("_rule.rule_no")).withColumn("label", F.col("_rule.label")).drop("_rule"))
+
+
+def label_by_press(cards: DataFrame, rules: DataFrame) -> DataFrame:
+    """Label each card by the first rule whose fragment occurs in its press name; drop unmatched cards."""
+    return with_press_rule(cards, rules).filter(F.col("label").isNotNull())
 
 
 def resolve_content(cards: DataFrame, bodies: DataFrame, min_body: int = 10) -> DataFrame:

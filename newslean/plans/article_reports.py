@@ -285,3 +285,18 @@ ARTICLE_LOOKUP_SQL = """
 SELECT id, category, title, link, description, created_at, vector_verdict, detected_keyword
 FROM news_articles WHERE id = (SELECT max(id) FROM news_articles)
 """
+
+
+def keyword_link_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the keyword feeds overlap: per keyword, its distinct links and those also stored under another."""
+    return ax.keyword_link_overlap(_articles(spark, tables_dir).select("keyword", "link"))
+
+
+KEYWORD_LINK_OVERLAP_SQL = """
+WITH a AS (SELECT DISTINCT keyword, link FROM news_articles
+           WHERE keyword IS NOT NULL AND link IS NOT NULL AND link <> ''),
+l AS (SELECT link, count(*) AS n FROM a GROUP BY link)
+SELECT a.keyword, CAST(count(*) AS BIGINT) AS links, CAST(count(*) FILTER (WHERE l.n > 1) AS BIGINT) AS shared_links,
+       round(100.0 * count(*) FILTER (WHERE l.n > 1) / count(*), 2) AS shared_pct
+FROM a JOIN l ON l.link = a.link GROUP BY a.keyword
+"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newslean.functions.text import remove_literal
 from newslean.operators import articles as ax
 from newslean.operators import pages as px
 from newslean.session import new_run_dir
+from newslean.sources.search import EDITORIAL_SUFFIX
 from newslean.sources.sinks import write_corpus_csv
 from newslean.sources.tables import read_table
 
@@ -72,3 +74,28 @@ def weak_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_corpus_csv(stored.select("title", "content", "labels"), f"{out}/weak_labels_csv")
     ax.label_counts(stored, "labels").write.parquet(f"{out}/label_counts")
     return stored
+
+
+# Side names of the press labels: 1 conservative, 0 progressive.
+PRESS_SIDES = {1: "보수", 0: "진보"}
+
+
+def press_side_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editorial cards per searched keyword and press side, to see which side's press dominates a topic.
+
+    A card's side is that of the first press rule its press name matches;
+    cards no rule matches are counted as ``unmatched``.  ``share_pct`` is the
+    side's percent of the keyword's cards.
+    """
+    pages = read_table(spark, tables_dir, "result_pages")
+    cards = px.result_cards(pages, keep=("query",))
+    ruled = px.with_press_rule(cards, read_table(spark, tables_dir, "press_rules"))
+    side = (F.when(F.col("label") == 1, F.lit(PRESS_SIDES[1])).when(F.col("label") == 0, F.lit(PRESS_SIDES[0]))
+            .otherwise(F.lit("unmatched")))
+    counted = (ruled.select(remove_literal(F.col("query"), EDITORIAL_SUFFIX).alias("keyword"), side.alias("side"),
+                            "press")
+               .groupBy("keyword", "side")
+               .agg(F.count(F.lit(1)).alias("cards"), F.countDistinct("press").alias("presses")))
+    total = F.sum("cards").over(Window.partitionBy("keyword"))
+    return counted.select("keyword", "side", "cards", "presses",
+                          F.round(F.lit(100.0) * F.col("cards") / total, 2).alias("share_pct"))
