@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslean.functions.text import joined_text
+from newslean.functions.text import joined_text, utc_date
 from newslean.operators import lexicon as lx
 from newslean.session import new_run_dir
 from newslean.sources.tables import read_table
@@ -52,6 +52,23 @@ def term_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                         ).select("term", "category", "articles")
 
 
+def term_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lexicon term and month of insertion, the share of stored articles that mention it.
+
+    Shows terms whose use rises or fades over time.  Term hits and the
+    monthly article counts are both partial (map-side) aggregates; the two
+    small results are joined on the month.
+    """
+    articles = read_table(spark, tables_dir, "news_articles").select(
+        F.date_format(utc_date(F.col("created_at")), "yyyy-MM").alias("month"), "title", "description")
+    hits = lx.term_hits(articles, read_table(spark, tables_dir, "lexicon_terms"),
+                        joined_text(F.col("title"), F.col("description")), ["month"])
+    per_month = articles.groupBy("month").agg(F.count(F.lit(1)).alias("month_articles"))
+    return hits.join(per_month, "month").select(
+        "term", "month", "articles", "month_articles",
+        F.round(F.lit(100.0) * F.col("articles") / F.col("month_articles"), 4).alias("share_pct"))
+
+
 def first_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     articles = read_table(spark, tables_dir, "news_articles").select("id", "title", "description")
     return lx.first_keyword(articles, read_table(spark, tables_dir, "lexicon_terms"),
@@ -181,3 +198,13 @@ SELECT category,
        vector_verdict, CAST(count(*) AS BIGINT) AS n
 FROM sums GROUP BY ALL
 """
+
+TERM_MONTHLY_SHARE_SQL = "WITH " + TERMS_CTE + """,
+texts AS (SELECT id, strftime(created_at, '%Y-%m') AS month,
+                 coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_articles),
+months AS (SELECT month, count(*) AS month_articles FROM texts GROUP BY month)
+SELECT m.term, t.month, CAST(count(*) AS BIGINT) AS articles, CAST(mo.month_articles AS BIGINT) AS month_articles,
+       round(100.0 * count(*) / mo.month_articles, 4) AS share_pct
+FROM texts t JOIN terms m ON contains(t.text, m.term) JOIN months mo ON mo.month = t.month
+GROUP BY m.term, t.month, mo.month_articles
+"""
