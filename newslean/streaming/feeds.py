@@ -61,10 +61,9 @@ def feed_scores_stream(responses: DataFrame, anchors, store: ArticleStore, check
 
 def passing_bodies(pages: DataFrame, body_id: str = BODY_ID, min_chars: int = MIN_BODY_CHARS) -> DataFrame:
     """(url, page_id) of pages whose body element text has at least ``min_chars`` characters."""
-    ex = px.extract_pages(pages.select("page_id", "html"), body_ids=(body_id,))
+    ex = px.extract_pages(pages, body_ids=(body_id,), keep=("url",))
     body = px.first_existing(F.col("bodies"))["concat"]
-    ok = ex.select("page_id", body.alias("body")).filter(F.length("body") >= min_chars)
-    return pages.select("page_id", "url").join(ok.select("page_id"), "page_id")
+    return ex.filter(F.length(body) >= min_chars).select("url", "page_id")
 
 
 def new_links_stream(pages: DataFrame, stored_links: DataFrame, sink: str, checkpoint: str) -> None:
