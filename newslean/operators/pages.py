@@ -352,3 +352,20 @@ def resolve_content(cards: DataFrame, bodies: DataFrame, min_body: int = 10) ->
     joined = cards.join(bodies.select(F.col("url").alias("link"), "body"), "link", "left")
     content = F.when(F.length("body") >= min_body, F.col("body")).otherwise(F.coalesce("snippet", "title"))
     return joined.withColumn("content", content)
+
+
+def pages_for_links(pages: DataFrame, links: DataFrame, link_col: str = "link") -> DataFrame:
+    """The stored pages whose url is one of ``links``: the first (smallest page_id) per url.
+
+    The links (a run's candidates, far fewer than the stored pages) are
+    broadcast after a size check, so the page table is filtered where it is
+    read instead of being shuffled; only the surviving pages are
+    deduplicated.  ``links`` should be materialized, since it is counted and
+    then joined.
+    """
+    from newslean.operators.articles import keep_first
+    from newslean.operators.common import broadcast_if_small
+
+    wanted = links.select(F.col(link_col).alias("url")).filter(F.col("url").isNotNull()).distinct()
+    hit = pages.select("page_id", "url", "html").join(broadcast_if_small(wanted), "url", "left_semi")
+    return keep_first(hit, "url", "page_id", ["page_id", "url", "html"])

@@ -12,6 +12,7 @@ from newslean.operators import articles as ax
 from newslean.operators import classifier as cx
 from newslean.operators import pages as px
 from newslean.operators import vectors as vx
+from newslean.operators.common import broadcast_if_small, materialize_small
 from newslean.plans.page_reports import weak_labels
 from newslean.session import new_run_dir
 from newslean.sources.search import EDITORIAL_SUFFIX
@@ -147,13 +148,18 @@ def weak_label_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- classify job
 
 def unseen_links(result_pages: DataFrame, articles: DataFrame, limit: int = 20) -> DataFrame:
-    """Candidate links not yet stored: the per-page limit first, then one row per new link."""
-    cands = px.article_links(result_pages, limit=limit)
-    stored = articles.select("link").filter(F.col("link").isNotNull()).distinct()
+    """Candidate links not yet stored: the per-page limit first, then one row per new link.
+
+    The candidates are materialized and broadcast after a size check; the
+    article table is semi-joined to them where it is read, so only the
+    stored links that are candidates move, never the whole table's links.
+    """
+    cands, n = materialize_small(px.article_links(result_pages, limit=limit))
+    wanted = broadcast_if_small(cands.select("link").distinct(), rows=n)
+    stored = articles.select("link").join(wanted, "link", "left_semi").distinct()
     new = cands.join(stored, "link", "left_anti")
-    first = ax.keep_first(new.withColumn("_o", F.struct("page_id", "rank")), "link", "_o",
-                          ["link", "page_id", "rank"])
-    return first
+    return ax.keep_first(new.withColumn("_o", F.struct("page_id", "rank")), "link", "_o",
+                         ["link", "page_id", "rank"])
 
 
 def unseen_links_report(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
@@ -171,17 +177,14 @@ def classify_pages(result_pages: DataFrame, article_pages: DataFrame, articles:
     """
     links = unseen_links(result_pages, articles, limit)
     keyword = result_pages.select("page_id", remove_literal(F.col("query"), EDITORIAL_SUFFIX).alias("keyword"))
-    links = links.join(keyword, "page_id", "left")
-    pages = ax.keep_first(article_pages.select("page_id", "url", "html"), "url", "page_id", ["page_id", "url", "html"])
-    pages = pages.join(links.select(F.col("link").alias("url")), "url", "left_semi")
-    ex = px.extract_pages(pages, body_ids=("dic_area",))
+    links, _ = materialize_small(links.join(keyword, "page_id", "left"))
+    pages = px.pages_for_links(article_pages, links)
+    ex = px.extract_pages(pages, body_ids=("dic_area",), keep=("url",))
     body = px.first_existing(F.col("bodies"))["joined"]
     title = F.when(F.col("has_og"), F.col("og_title")).when(F.col("has_title"), F.col("title_text"))
-    fields = ex.select("page_id", title.alias("title"), body.alias("content")).filter(
-        F.col("content").isNotNull() & (F.length("content") >= min_chars))
-    rows = (pages.select(F.col("page_id").alias("article_page_id"), F.col("url").alias("link"))
-            .join(fields.withColumnRenamed("page_id", "article_page_id"), "article_page_id")
-            .join(links.select("link", "keyword"), "link"))
+    fields = ex.select(F.col("page_id").alias("article_page_id"), F.col("url").alias("link"), title.alias("title"),
+                       body.alias("content")).filter(F.col("content").isNotNull() & (F.length("content") >= min_chars))
+    rows = fields.join(links.select("link", "keyword"), "link")
     scored = model.transform(rows.withColumn("text", excerpt(F.col("title"), F.col("content"))), ["link"],
                              max_tokens=cx.SCORE_TOKENS)
     bias, score = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))

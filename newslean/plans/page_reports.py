@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newslean.functions.text import remove_literal
 from newslean.operators import articles as ax
 from newslean.operators import pages as px
+from newslean.operators.common import materialize_small
 from newslean.session import new_run_dir
 from newslean.sources.search import EDITORIAL_SUFFIX
 from newslean.sources.sinks import write_corpus_csv
@@ -34,18 +35,23 @@ def selector_coverage(spark: SparkSession, tables_dir: str, element_id: str = "d
     return px.selector_coverage(read_table(spark, tables_dir, "article_pages"), element_id)
 
 
-def _bodies_by_url(spark, tables_dir, ids=px.BODY_IDS) -> DataFrame:
-    pages = read_table(spark, tables_dir, "article_pages")
-    bodies = px.page_bodies(pages, ids)
-    # A url stored more than once keeps its first page.
-    return ax.keep_first(pages.select("page_id", "url").join(bodies, "page_id"), "url", "page_id",
-                         ["url", "body"])
+def _bodies_by_url(spark, tables_dir, cards: DataFrame, ids=px.BODY_IDS) -> DataFrame:
+    """(url, body) of the stored article pages the cards link to; a url stored twice keeps its first page."""
+    pages = px.pages_for_links(read_table(spark, tables_dir, "article_pages"), cards)
+    bodies = px.extract_pages(pages, body_ids=ids, keep=("url",))
+    return bodies.select("url", px.first_existing(F.col("bodies"))["joined"].alias("body"))
+
+
+def _cards(spark, tables_dir) -> DataFrame:
+    """Result cards, materialized once: several joins of one plan read them."""
+    cards, _ = materialize_small(px.result_cards(read_table(spark, tables_dir, "result_pages")))
+    return cards
 
 
 def resolved_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's content: body of at least 10 characters, else snippet, else title."""
-    cards = px.result_cards(read_table(spark, tables_dir, "result_pages"))
-    return px.resolve_content(cards, _bodies_by_url(spark, tables_dir)).select(
+    cards = _cards(spark, tables_dir)
+    return px.resolve_content(cards, _bodies_by_url(spark, tables_dir, cards)).select(
         "page_id", "card_no", "link", "title", "snippet", "body", "content")
 
 
@@ -57,9 +63,9 @@ def press_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weak_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(title, content, labels) from press-labelled editorial cards, first card per title."""
-    cards = px.result_cards(read_table(spark, tables_dir, "result_pages"))
+    cards = _cards(spark, tables_dir)
     labelled = px.label_by_press(cards, read_table(spark, tables_dir, "press_rules"))
-    resolved = px.resolve_content(labelled, _bodies_by_url(spark, tables_dir))
+    resolved = px.resolve_content(labelled, _bodies_by_url(spark, tables_dir, labelled))
     ordered = resolved.withColumn("_order", F.struct("page_id", "card_no"))
     first = ax.keep_first(ordered, "title", "_order", ["page_id", "card_no", "title", "content", "label"])
     return first.select("page_id", "card_no", "title", "content", F.col("label").alias("labels"))
