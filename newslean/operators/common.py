@@ -27,11 +27,12 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: in
 
 
 def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write a small derived table to the shared checkpoint folder and count it.
+    """Write a derived table to the shared checkpoint folder and count it.
 
-    Used for dimension tables (anchors, vocabularies) that several joins of
-    one plan read: their lineage runs once, the size check reads the written
-    rows, and a lost executor does not recompute them.
+    Used for tables that several joins of one plan read (anchors,
+    vocabularies, a run's candidate links) or whose generated values must not
+    change on recomputation: their lineage runs once, the size check reads
+    the written rows, and a lost executor does not recompute them.
     """
     from newslean.session import work_root
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslean.functions.text import split_list, sql_string, strip_ws
-from newslean.operators.common import INLINE_LIST_LIMIT, TooLargeToInline, broadcast_if_small, gather_bounded
+from newslean.operators.common import (INLINE_LIST_LIMIT, TooLargeToInline, broadcast_if_small, gather_bounded,
+                                       materialize_small)
 
 # Sides of the lexicon: progressive and conservative.
 PROG = "진보"
@@ -150,7 +151,9 @@ def _match_terms_by_join(df: DataFrame, terms: DataFrame, text: Column, out: str
     number of distinct term lengths, never with the number of terms.
     """
     lengths = sorted({r[0] for r in terms.select(F.length("term")).distinct().collect()})
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_text", text)
+    # The row ids are fixed by writing the keyed rows once, so the two
+    # branches below (and any task retried after a lost executor) agree.
+    keyed, _ = materialize_small(df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_text", text))
     subs = keyed.select(
         "_row",
         F.explode(F.flatten(F.array(*[_substrings_of_length(F.col("_text"), n) for n in lengths]))).alias("term"),
