@@ -19,7 +19,8 @@ from newslean.operators import articles as ax
 from newslean.operators import lexicon as lx
 from newslean.operators import vectors as vx
 from newslean.operators.common import broadcast_if_small
-from newslean.plans.lexicon_reports import TERMS_CTE
+from newslean.plans import vector_reports as vr
+from newslean.plans.lexicon_reports import TERMS_CTE, strip_sql
 from newslean.plans.vector_reports import FEED_THRESHOLD, RESCORE_THRESHOLD
 from newslean.session import new_run_dir
 from newslean.sources import search as sx
@@ -354,3 +355,67 @@ CORPUS_EXPORT_JOB_SQL = """
 SELECT a.id, a.category, a.title, a.link, a.description, a.title || ' ' || a.description AS content
 FROM news_articles a JOIN (SELECT min(id) AS id FROM news_articles GROUP BY link) f USING (id)
 """
+
+_KW = strip_sql("keyword")
+
+VECTOR_FEED_JOB_SQL = "WITH " + vr.VOCAB_CTE + f""",
+lexicon_rows AS (
+  SELECT row_no, {_KW} AS keyword, category FROM lexicon_terms
+  WHERE keyword IS NOT NULL AND {_KW} <> '' AND tendency IN ('진보', '보수')),
+feed_items AS (
+  SELECT u.response_id, CAST(u.pos - 1 AS INTEGER) AS pos, l.keyword, l.category,
+         {_CLEAN.format(c="json_extract_string(u.item, '$.title')")} AS title,
+         {_CLEAN.format(c="json_extract_string(u.item, '$.description')")} AS description,
+         CASE WHEN coalesce(json_extract_string(u.item, '$.originallink'), '') <> ''
+              THEN json_extract_string(u.item, '$.originallink') ELSE json_extract_string(u.item, '$.link') END AS link
+  FROM (
+    SELECT r.*, unnest(CAST(json_extract(try_cast(body AS JSON), '$.items') AS JSON[])) AS item,
+           generate_subscripts(CAST(json_extract(try_cast(body AS JSON), '$.items') AS JSON[]), 1) AS pos
+    FROM search_responses r
+    WHERE status = 200 AND display = 20 AND query_no IS NOT NULL
+      AND json_type(try_cast(body AS JSON), '$.items') = 'ARRAY') u
+  JOIN lexicon_rows l ON l.row_no = u.query_no),
+""" + vr.vectors_cte(
+    "SELECT response_id * 100000 + pos AS id, coalesce(title, '') || ' ' || coalesce(description, '') AS text "
+    "FROM feed_items") + "," + vr.KEYWORD_ANCHORS_CTE + "," + vr.ANTONYM_ANCHORS_CTE + f""",
+cos AS (
+  SELECT f.*, {vr.cos_sql('av.vector', 'ka.anchor')} AS ck, {vr.cos_sql('av.vector', 'aa.anchor')} AS ca
+  FROM feed_items f LEFT JOIN article_vectors av ON av.id = f.response_id * 100000 + f.pos
+  LEFT JOIN keyword_anchors ka ON ka.keyword = f.keyword LEFT JOIN antonym_anchors aa ON aa.keyword = f.keyword),
+s AS (
+  SELECT *, CASE WHEN ck IS NOT NULL AND ca IS NOT NULL THEN ck ELSE 0.0 END AS sim_cons,
+         CASE WHEN ck IS NOT NULL AND ca IS NOT NULL THEN ca ELSE 0.0 END AS sim_prog FROM cos)
+SELECT response_id, pos, keyword, category, title, link, sim_cons, sim_prog, sim_cons - sim_prog AS bias_level,
+       CASE WHEN sim_cons - sim_prog > 0.02 THEN 'CONS' WHEN sim_cons - sim_prog < -0.02 THEN 'PROG'
+            ELSE 'NEUTRAL' END AS vector_verdict
+FROM s
+"""
+
+RESCORE_JOB_SQL = "WITH " + vr.VOCAB_CTE + "," + vr.ARTICLE_VECTORS_CTE + "," + vr.ANTONYM_ANCHORS_CTE + f""",
+valid AS (
+  SELECT row_no, {_KW} AS kw FROM lexicon_terms
+  WHERE keyword IS NOT NULL AND {_KW} <> '' AND tendency IN ('진보', '보수')),
+found AS (
+  SELECT a.*, (SELECT v.kw FROM valid v
+               WHERE contains(coalesce(a.title, ''), v.kw) OR contains(coalesce(a.description, ''), v.kw)
+               ORDER BY v.row_no LIMIT 1) AS found
+  FROM news_articles a),
+cos AS (
+  SELECT f.*, {vr.cos_sql('av.vector', 'kv.vector')} AS ck, {vr.cos_sql('av.vector', 'aa.anchor')} AS ca
+  FROM found f LEFT JOIN article_vectors av ON av.id = f.id
+  LEFT JOIN vocab kv ON kv.word = f.found LEFT JOIN antonym_anchors aa ON aa.keyword = f.found),
+s AS (
+  SELECT *, CASE WHEN ck IS NOT NULL AND ca IS NOT NULL THEN ck ELSE 0.0 END AS new_cons,
+         CASE WHEN ck IS NOT NULL AND ca IS NOT NULL THEN ca ELSE 0.0 END AS new_prog FROM cos),
+u AS (SELECT *, found IS NOT NULL AND (new_cons <> 0 OR new_prog <> 0) AS upd FROM s)
+SELECT id,
+       CASE WHEN upd THEN new_cons ELSE sim_cons END AS sim_cons,
+       CASE WHEN upd THEN new_prog ELSE sim_prog END AS sim_prog,
+       CASE WHEN upd THEN new_cons - new_prog ELSE bias_level END AS bias_level,
+       CASE WHEN upd THEN (CASE WHEN new_cons - new_prog > 0.03 THEN 'CONS'
+                                WHEN new_cons - new_prog < -0.03 THEN 'PROG' ELSE 'NEUTRAL' END)
+            ELSE vector_verdict END AS vector_verdict,
+       CASE WHEN upd THEN found ELSE detected_keyword END AS detected_keyword,
+       upd AS updated
+FROM u
+"""

@@ -91,13 +91,13 @@ def method_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 _WS_EDGES = r"'^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$'"
 
 
-def _strip_sql(expr: str) -> str:
+def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, {_WS_EDGES}, '', 'g')"
 
 
-def _list_sql(expr: str) -> str:
+def list_sql(expr: str) -> str:
     """A comma list split, stripped, blanks dropped (empty list for null)."""
-    return (f"list_filter(list_transform(string_split(coalesce({expr}, ''), ','), lambda x: {_strip_sql('x')}),"
+    return (f"list_filter(list_transform(string_split(coalesce({expr}, ''), ','), lambda x: {strip_sql('x')}),"
             f" lambda x: x <> '')")
 
 
@@ -175,10 +175,10 @@ FROM news_articles a
 """
 
 LEXICON_LOAD_SQL = f"""
-SELECT row_no, category, {_strip_sql('keyword')} AS keyword_clean, tendency, CAST(weight AS BIGINT) AS weight,
-       {_list_sql('synonyms')} AS synonyms_list, {_list_sql('antonym')} AS antonyms_list,
+SELECT row_no, category, {strip_sql('keyword')} AS keyword_clean, tendency, CAST(weight AS BIGINT) AS weight,
+       {list_sql('synonyms')} AS synonyms_list, {list_sql('antonym')} AS antonyms_list,
        CASE WHEN keyword IS NULL THEN 'null keyword'
-            WHEN {_strip_sql('keyword')} = '' THEN 'blank keyword'
+            WHEN {strip_sql('keyword')} = '' THEN 'blank keyword'
             WHEN tendency IS NULL OR tendency NOT IN ('진보', '보수') THEN 'bad tendency' END AS reason
 FROM lexicon_terms
 """

@@ -163,8 +163,8 @@ FROM word_vectors w CROSS JOIN dims d JOIN copies c ON c.word IS NOT DISTINCT FR
 PROTECTED_TERMS_SQL = f"""
 WITH kw AS (
   SELECT DISTINCT keyword AS term FROM lexicon_terms
-  WHERE keyword IS NOT NULL AND {lr._strip_sql('keyword')} <> ''),
-ant AS (SELECT DISTINCT unnest({lr._list_sql('antonym')}) AS term FROM lexicon_terms)
+  WHERE keyword IS NOT NULL AND {lr.strip_sql('keyword')} <> ''),
+ant AS (SELECT DISTINCT unnest({lr.list_sql('antonym')}) AS term FROM lexicon_terms)
 SELECT coalesce(k.term, a.term) AS term,
        CASE WHEN k.term IS NOT NULL AND a.term IS NOT NULL THEN 'both'
             WHEN k.term IS NOT NULL THEN 'keyword' ELSE 'antonym' END AS kind
@@ -185,14 +185,14 @@ vocab AS (
     AND NOT list_bool_or(list_transform(w.vector, lambda x: isnan(x) OR isinf(x)))
     AND w.word IN (SELECT word FROM word_vectors GROUP BY word HAVING count(*) = 1))"""
 
-# Known tokens of every article: each letter-or-digit run of at least two
+# Known tokens of (id, text) rows: each letter-or-digit run of at least two
 # characters gives itself or its longest vocabulary prefix of two or more.
-ARTICLE_TOKENS_CTE = r"""
-texts AS (
-  SELECT id, regexp_extract_all(coalesce(title, '') || ' ' || coalesce(description, ''), '[\p{L}\p{N}]+') AS runs
-  FROM news_articles),
+def tokens_cte(texts_sql: str) -> str:
+    return rf"""
+texts AS ({texts_sql}),
+text_runs AS (SELECT id, regexp_extract_all(text, '[\p{{L}}\p{{N}}]+') AS runs FROM texts),
 runs AS (
-  SELECT id, unnest(runs) AS run, unnest(generate_series(1, len(runs))) AS pos FROM texts),
+  SELECT id, unnest(runs) AS run, unnest(generate_series(1, len(runs))) AS pos FROM text_runs),
 prefixes AS (
   SELECT id, pos, n, left(run, n) AS cand FROM (
     SELECT id, pos, run, unnest(generate_series(2, length(run))) AS n FROM runs WHERE length(run) >= 2)),
@@ -201,6 +201,10 @@ picked AS (
   FROM prefixes p JOIN vocab v ON v.word = p.cand GROUP BY p.id, p.pos),
 tokens AS (SELECT id, token, count(*) AS count FROM picked GROUP BY id, token)"""
 
+
+ARTICLE_TEXT_SELECT = "SELECT id, coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_articles"
+ARTICLE_TOKENS_CTE = tokens_cte(ARTICLE_TEXT_SELECT)
+
 # Element-wise mean of (key, weight, vector) rows per key, as a list.
 def _mean_sql(source: str, key: str) -> str:
     return f"""(
@@ -215,15 +219,20 @@ ARTICLE_TOKENS_SQL = "WITH " + VOCAB_CTE + "," + ARTICLE_TOKENS_CTE + """
 SELECT id, token, CAST(count AS BIGINT) AS count FROM tokens
 """
 
-ARTICLE_VECTORS_CTE = ARTICLE_TOKENS_CTE + """,
+def vectors_cte(texts_sql: str) -> str:
+    """Tokens of (id, text) rows and their mean vectors, as ``article_vectors``."""
+    return tokens_cte(texts_sql) + """,
 weighted AS (SELECT t.id, t.count AS w, v.vector FROM tokens t JOIN vocab v ON v.word = t.token),
 article_vectors AS """ + _mean_sql("weighted", "id")
 
+
+ARTICLE_VECTORS_CTE = vectors_cte(ARTICLE_TEXT_SELECT)
+
 ARTICLE_VECTORS_SQL = "WITH " + VOCAB_CTE + "," + ARTICLE_VECTORS_CTE + """
 SELECT id, CAST(sum_w AS BIGINT) AS n_tokens, vector FROM article_vectors
 """
 
-_KW = lr._strip_sql("keyword")
+_KW = lr.strip_sql("keyword")
 
 KEYWORD_ANCHORS_CTE = f"""
 kws AS (SELECT DISTINCT {_KW} AS keyword FROM lexicon_terms WHERE keyword IS NOT NULL AND {_KW} <> ''),
@@ -242,7 +251,7 @@ SELECT keyword, own, anchor FROM keyword_anchors
 
 ANTONYM_ANCHORS_CTE = f"""
 ant_rows AS (
-  SELECT row_no, {_KW} AS keyword, {lr._list_sql('antonym')} AS entries
+  SELECT row_no, {_KW} AS keyword, {lr.list_sql('antonym')} AS entries
   FROM lexicon_terms WHERE keyword IS NOT NULL AND {_KW} <> '' AND antonym IS NOT NULL),
 ant_entries AS (
   SELECT row_no, keyword, unnest(entries) AS entry, unnest(generate_series(1, len(entries))) AS e FROM ant_rows),
@@ -266,7 +275,7 @@ SELECT keyword, CAST(row_no AS INTEGER) AS row_no, anchor FROM antonym_anchors
 """
 
 
-def _cos_sql(a: str, b: str) -> str:
+def cos_sql(a: str, b: str) -> str:
     return (f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL AND list_dot_product({a}, {a}) > 0 "
             f"AND list_dot_product({b}, {b}) > 0 THEN list_dot_product({a}, {b}) / "
             f"(sqrt(list_dot_product({a}, {a})) * sqrt(list_dot_product({b}, {b}))) END")
@@ -275,10 +284,10 @@ def _cos_sql(a: str, b: str) -> str:
 ARTICLE_VECTOR_SCORES_SQL = ("WITH " + VOCAB_CTE + "," + ARTICLE_VECTORS_CTE + "," + KEYWORD_ANCHORS_CTE + ","
                              + ANTONYM_ANCHORS_CTE + f""",
 cos AS (
-  SELECT n.id, {_cos_sql('av.vector', 'ka.anchor')} AS ck, {_cos_sql('av.vector', 'aa.anchor')} AS ca
+  SELECT n.id, {cos_sql('av.vector', 'ka.anchor')} AS ck, {cos_sql('av.vector', 'aa.anchor')} AS ca
   FROM news_articles n LEFT JOIN article_vectors av ON av.id = n.id
-  LEFT JOIN keyword_anchors ka ON ka.keyword = {lr._strip_sql('n.keyword')}
-  LEFT JOIN antonym_anchors aa ON aa.keyword = {lr._strip_sql('n.keyword')}
+  LEFT JOIN keyword_anchors ka ON ka.keyword = {lr.strip_sql('n.keyword')}
+  LEFT JOIN antonym_anchors aa ON aa.keyword = {lr.strip_sql('n.keyword')}
   WHERE n.keyword IS NOT NULL),
 s AS (
   SELECT id, ck IS NOT NULL AND ca IS NOT NULL AS scored,
@@ -303,8 +312,8 @@ anchors AS (
   SELECT v.vector AS ka, a.anchor AS aa FROM probe p JOIN vocab v ON v.word = p.keyword
   JOIN antonym_anchors a ON a.keyword = p.keyword),
 lv AS (
-  SELECT n.id, CASE WHEN {_cos_sql('av.vector', 'x.ka')} IS NOT NULL AND {_cos_sql('av.vector', 'x.aa')} IS NOT NULL
-                    THEN {_cos_sql('av.vector', 'x.ka')} - {_cos_sql('av.vector', 'x.aa')} ELSE 0.0 END AS bias_level
+  SELECT n.id, CASE WHEN {cos_sql('av.vector', 'x.ka')} IS NOT NULL AND {cos_sql('av.vector', 'x.aa')} IS NOT NULL
+                    THEN {cos_sql('av.vector', 'x.ka')} - {cos_sql('av.vector', 'x.aa')} ELSE 0.0 END AS bias_level
   FROM news_articles n CROSS JOIN anchors x LEFT JOIN article_vectors av ON av.id = n.id)
 SELECT id, bias_level, CASE WHEN bias_level > 0 THEN 'CONS' ELSE 'PROG' END AS verdict FROM lv
 """)
@@ -314,7 +323,7 @@ probes AS (
   SELECT DISTINCT {_KW} AS probe FROM lexicon_terms
   WHERE keyword IS NOT NULL AND {_KW} <> '' AND {_KW} IN (SELECT word FROM vocab)),
 sims AS (
-  SELECT p.probe, w.word, {_cos_sql('pv.vector', 'w.vector')} AS cosine
+  SELECT p.probe, w.word, {cos_sql('pv.vector', 'w.vector')} AS cosine
   FROM probes p JOIN vocab pv ON pv.word = p.probe JOIN vocab w ON w.word <> p.probe),
 ranked AS (
   SELECT probe, word, cosine, row_number() OVER (PARTITION BY probe ORDER BY cosine DESC, word) AS rank
@@ -324,7 +333,7 @@ SELECT probe, CAST(rank AS INTEGER) AS rank, word, cosine FROM ranked WHERE rank
 
 UNKNOWN_PROBE_WORDS_SQL = "WITH " + VOCAB_CTE + f""",
 kw AS (SELECT DISTINCT {_KW} AS probe FROM lexicon_terms WHERE keyword IS NOT NULL AND {_KW} <> ''),
-ant AS (SELECT DISTINCT unnest({lr._list_sql('antonym')}) AS probe FROM lexicon_terms),
+ant AS (SELECT DISTINCT unnest({lr.list_sql('antonym')}) AS probe FROM lexicon_terms),
 probes AS (
   SELECT probe, max(k) AS k FROM (SELECT probe, 1 AS k FROM kw UNION ALL SELECT probe, 0 AS k FROM ant)
   GROUP BY probe)
