@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslean.plans.jobs import FEED_COLUMNS, FeedAnchors
+from newslean.plans.jobs import FEED_COLUMNS, VECTOR_FEED_JOB_SQL, FeedAnchors
 from newslean.plans.model_reports import load_model, save_model, train_stance_model
 from newslean.session import new_run_dir
 from newslean.sources.sinks import ArticleStore
@@ -107,3 +107,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _touch(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     fs.create(p, True).close()
+
+
+# The streamed feed ends with exactly the rows of the batch feed job.
+VECTOR_FEED_STREAM_SQL = VECTOR_FEED_JOB_SQL

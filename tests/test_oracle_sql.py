@@ -13,10 +13,10 @@ import os
 
 import pytest
 
-from newslean.plans import article_reports, jobs, lexicon_reports, search_reports, vector_reports
+from newslean.plans import article_reports, jobs, lexicon_reports, search_reports, stream_jobs, vector_reports
 from tests.conftest import sorted_rows
 
-MODULES = [article_reports, jobs, lexicon_reports, search_reports, vector_reports]
+MODULES = [article_reports, jobs, lexicon_reports, search_reports, stream_jobs, vector_reports]
 TABLE_SETS = ["sf0.001", "odd"]
 
 
@@ -26,7 +26,10 @@ def _pairs():
         for attr in sorted(vars(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
-                out.append(pytest.param(getattr(module, name), getattr(module, attr), id=name))
+                fn = getattr(module, name, None)
+                # Statements imported from another module belong to that module's report.
+                if fn is not None and fn.__module__ == module.__name__:
+                    out.append(pytest.param(fn, getattr(module, attr), id=name))
     return out
 
 
