@@ -154,14 +154,16 @@ def feed_envelopes(ranked: DataFrame) -> DataFrame:
     """One JSON envelope {status, count, data} per category of ranked rows.
 
     Each group holds at most n rows (the ranking's limit), so gathering the
-    rows of one category is bounded.
+    rows of one category is bounded.  Every row object carries all four keys,
+    a null value included.
     """
     grouped = ranked.groupBy("category").agg(F.sort_array(F.collect_list(
         F.struct("rank", "id", "category", "title", "created_at"))).alias("rows"))
     data = F.transform("rows", lambda r: F.struct(r["id"].alias("id"), r["category"].alias("category"),
                                                   r["title"].alias("title"), r["created_at"].alias("created_at")))
     body = F.to_json(F.struct(F.lit("success").alias("status"), F.size("rows").alias("count"), data.alias("data")),
-                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
+                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+                      "ignoreNullFields": "false"})
     return grouped.select("category", body.alias("body"))
 
 
