@@ -112,3 +112,49 @@ def test_article_links_match_brute_force(spark, folder):
         got.setdefault(r["page_id"], []).append(r["link"])
     want = {pid: _links(page) for pid, page in raw.items()}
     assert got == {pid: links for pid, links in want.items() if links}
+
+
+def test_unseen_links_match_brute_force(spark, folder):
+    from newslean.plans import model_reports
+
+    pages = spark.read.parquet(f"{folder}/result_pages.parquet")
+    articles = spark.read.parquet(f"{folder}/news_articles.parquet")
+    stored = {r["link"] for r in articles.select("link").collect()}
+    best: dict[str, tuple[int, int]] = {}
+    for r in pages.select("page_id", "html").collect():
+        for rank, link in enumerate(_links(r["html"]), start=1):
+            if link not in stored and (link not in best or (r["page_id"], rank) < best[link]):
+                best[link] = (r["page_id"], rank)
+    got = {r["link"]: (r["page_id"], r["rank"]) for r in model_reports.unseen_links(pages, articles).collect()}
+    assert got == best
+
+
+def _passing_body(page, element_id="dic_area"):
+    """Character data inside the element, tags removed, entities decoded, then trimmed."""
+    page = _clean(page)
+    m = re.search(rf'<\w+\b[^>]*\bid="{re.escape(element_id)}"[^>]*>', page)
+    if not m:
+        return None
+    start = m.end()
+    name = re.match(r"<(\w+)", m.group(0)).group(1).lower()
+    depth, inner = 1, page[start:]
+    for t in re.finditer(r"<(/?)(\w+)[^>]*>", page[start:]):
+        if t.group(2).lower() == name:
+            depth += -1 if t.group(1) else 1
+            if depth == 0:
+                inner = page[start:start + t.start()]
+                break
+    return "".join(html.unescape(p) for p in TAG.split(inner)).strip()
+
+
+def test_passing_pages_match_brute_force(spark, folder):
+    from newslean.streaming import feeds
+
+    pages = spark.read.parquet(f"{folder}/article_pages.parquet")
+    want = set()
+    for r in pages.select("page_id", "url", "html").collect():
+        body = _passing_body(r["html"])
+        if body is not None and len(body) >= 50:
+            want.add((r["url"], r["page_id"]))
+    got = {(r["url"], r["page_id"]) for r in feeds.passing_bodies(pages).collect()}
+    assert got == want
