@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension table (lexicon, anchors, probe words) is broadcast only when it
-# has at most this many rows; beyond it the join falls back to a shuffle.
+# has at most this many rows and, where its row width is known, at most this
+# many estimated bytes; beyond either the join falls back to a shuffle.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 # Lexicon-sized lists that are inlined into expressions (term arrays) are
 # checked against this bound before they are gathered.
 INLINE_LIST_LIMIT = 50_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None,
+                       row_bytes: int | None = None) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; else leave the join to AQE.
 
     The count is one cheap action on a dimension table; pass ``rows`` when
-    the size is already known (a materialized table) to skip it.  Past the
-    bound the planner keeps a shuffle join (and AQE may still convert it at
-    run time from measured sizes).
+    the size is already known (a materialized table) to skip it, and
+    ``row_bytes`` for wide rows (vectors) so the estimated bytes are bounded
+    too.  Past a bound the planner keeps a shuffle join (and AQE may still
+    convert it at run time from measured sizes).
     """
     n = rows if rows is not None else df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    small = n <= limit and (row_bytes is None or n * row_bytes <= BROADCAST_BYTE_LIMIT)
+    return F.broadcast(df) if small else df
 
 
 def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:

@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 
 from newslean.functions import vectors as V
 from newslean.functions.text import letter_runs, split_list, strip_ws
-from newslean.operators.common import broadcast_if_small, gather_bounded, materialize_small, scalar
+from newslean.operators.common import (BROADCAST_BYTE_LIMIT, INLINE_LIST_LIMIT, broadcast_if_small, gather_bounded,
+                                       materialize_small, scalar)
 
 CONS_LABEL = "CONS"
 PROG_LABEL = "PROG"
@@ -72,8 +73,12 @@ class Vocabulary:
         return self.vectors.select("word")
 
     def shipped(self, df: DataFrame) -> DataFrame:
-        """``df`` (the vocabulary or a projection of it) broadcast if the vocabulary is small."""
-        return broadcast_if_small(df, rows=self.n_words)
+        """``df`` (the vocabulary or a projection of it) broadcast if the vocabulary is small.
+
+        The size bound counts the vectors' bytes (8 per dimension) plus a
+        word, so a wide vocabulary falls back to a shuffle join.
+        """
+        return broadcast_if_small(df, rows=self.n_words, row_bytes=8 * self.dim + 64)
 
 
 def vocabulary(vectors: DataFrame) -> Vocabulary:
@@ -204,6 +209,11 @@ def antonym_anchors(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 # ------------------------------------------------------------------- scoring
 
+def _dim_of(df: DataFrame, col: str) -> int:
+    """Length of the first non-null vector of a (small, materialized) table, 0 if none."""
+    return int(scalar(df.filter(F.col(col).isNotNull()).select(F.size(col)).limit(1), 0))
+
+
 def verdict(level: Column, threshold: float) -> Column:
     return (F.when(level > threshold, F.lit(CONS_LABEL))
             .when(level < -threshold, F.lit(PROG_LABEL))
@@ -220,7 +230,8 @@ def dual_similarity(df: DataFrame, keyword: str, vector: str, kw_anchor: DataFra
     """
     ka, n_ka = materialize_small(kw_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_ka")))
     aa, n_aa = materialize_small(ant_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_aa")))
-    ka, aa = broadcast_if_small(ka, rows=n_ka), broadcast_if_small(aa, rows=n_aa)
+    width = 8 * _dim_of(ka, "_ka") + 64
+    ka, aa = broadcast_if_small(ka, rows=n_ka, row_bytes=width), broadcast_if_small(aa, rows=n_aa, row_bytes=width)
     joined = df.join(ka, keyword, "left").join(aa, keyword, "left")
     cos_k = V.cosine(F.col(vector), F.col("_ka"))
     cos_a = V.cosine(F.col(vector), F.col("_aa"))
@@ -268,8 +279,10 @@ def similar_words(vocab: Vocabulary, probes: DataFrame, k: int = 5) -> DataFrame
     ever materialized.  A final per-probe window picks the global top k from
     those few candidates; ties on cosine go to the smaller word.
     """
+    # The probe matrix travels to every task, so its rows are bounded by bytes.
+    max_probes = min(INLINE_LIST_LIMIT, max(1, BROADCAST_BYTE_LIMIT // (8 * max(vocab.dim, 1) + 64)))
     probe_rows = gather_bounded(
-        probes.join(vocab.vectors.withColumnRenamed("word", "probe"), "probe").select("probe", "vector"))
+        probes.join(vocab.vectors.withColumnRenamed("word", "probe"), "probe").select("probe", "vector"), max_probes)
     out_schema = T.StructType([T.StructField("probe", T.StringType()), T.StructField("word", T.StringType()),
                                T.StructField("cosine", T.DoubleType())])
     spark = vocab.vectors.sparkSession
