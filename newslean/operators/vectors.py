@@ -81,16 +81,23 @@ class Vocabulary:
         return broadcast_if_small(df, rows=self.n_words, row_bytes=8 * self.dim + 64)
 
 
-def vocabulary(vectors: DataFrame) -> Vocabulary:
+def vocabulary(vectors: DataFrame, path: str | None = None) -> Vocabulary:
     """The usable rows of a word-vector table, written once to the shared folder.
 
     Every join of a plan then reads the written vocabulary instead of
-    re-running the checks, and its size is known without another job.
+    re-running the checks, and its size is known without another job.  With
+    ``path`` the rows are written there as a table (to be reused by later
+    runs), otherwise to the checkpoint folder.
     """
     checked, dim = vector_table_check(vectors)
     usable = checked.filter(F.col("reason").isNull()).select(
         "word", V.to_double(F.col("vector")).alias("vector"))
-    usable, n_words = materialize_small(usable)
+    if path is None:
+        usable, n_words = materialize_small(usable)
+    else:
+        usable.write.parquet(path)
+        usable = vectors.sparkSession.read.parquet(path)
+        n_words = usable.count()
     max_len = int(scalar(usable.agg(F.max(F.length("word"))), 0))
     return Vocabulary(usable, dim, max_len, n_words)
 
@@ -221,16 +228,21 @@ def verdict(level: Column, threshold: float) -> Column:
 
 
 def dual_similarity(df: DataFrame, keyword: str, vector: str, kw_anchor: DataFrame,
-                    ant_anchor: DataFrame, threshold: float) -> DataFrame:
+                    ant_anchor: DataFrame, threshold: float,
+                    anchor_rows: tuple[int, int] | None = None, dim: int | None = None) -> DataFrame:
     """Add sim_cons, sim_prog, scored, bias_level and vector_verdict.
 
     ``kw_anchor`` and ``ant_anchor`` are (keyword, anchor) tables, joined by
     keyword after a size check.  When the article vector or an anchor is
     missing or has zero norm, both cosines are 0 and ``scored`` is false.
     """
-    ka, n_ka = materialize_small(kw_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_ka")))
-    aa, n_aa = materialize_small(ant_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_aa")))
-    width = 8 * _dim_of(ka, "_ka") + 64
+    ka = kw_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_ka"))
+    aa = ant_anchor.select(F.col("keyword").alias(keyword), F.col("anchor").alias("_aa"))
+    if anchor_rows is None:
+        (ka, n_ka), (aa, n_aa) = materialize_small(ka), materialize_small(aa)
+    else:
+        n_ka, n_aa = anchor_rows
+    width = 8 * (dim if dim is not None else _dim_of(ka, "_ka")) + 64
     ka, aa = broadcast_if_small(ka, rows=n_ka, row_bytes=width), broadcast_if_small(aa, rows=n_aa, row_bytes=width)
     joined = df.join(ka, keyword, "left").join(aa, keyword, "left")
     cos_k = V.cosine(F.col(vector), F.col("_ka"))

@@ -93,12 +93,12 @@ class FeedAnchors:
     keyword_anchors: DataFrame   # keyword, own, anchor
     antonym_anchors: DataFrame   # keyword, row_no, anchor
     lexicon_rows: DataFrame      # row_no, keyword, category of usable rows
+    anchor_rows: tuple[int, int] = (0, 0)
 
     @classmethod
     def build(cls, lexicon: DataFrame, vectors: DataFrame, path: str, fallback: bool = True) -> "FeedAnchors":
         spark = lexicon.sparkSession
-        vocab = vx.vocabulary(vectors)
-        vocab.vectors.write.parquet(f"{path}/vocabulary")
+        vocab = vx.vocabulary(vectors, path=f"{path}/vocabulary")
         vx.keyword_anchors(lexicon, vocab, fallback=fallback).write.parquet(f"{path}/keyword_anchors")
         vx.antonym_anchors(lexicon, vocab).write.parquet(f"{path}/antonym_anchors")
         lx.valid_rows(lexicon).select("row_no", F.col("keyword_clean").alias("keyword"), "category").write.parquet(
@@ -111,9 +111,9 @@ class FeedAnchors:
         words = spark.read.parquet(f"{path}/vocabulary")
         dim, max_len, n_words = words.agg(F.max(F.size("vector")), F.max(F.length("word")),
                                           F.count(F.lit(1))).first()
-        return cls(vx.Vocabulary(words, int(dim or 0), int(max_len or 0), int(n_words)),
-                   spark.read.parquet(f"{path}/keyword_anchors"), spark.read.parquet(f"{path}/antonym_anchors"),
-                   spark.read.parquet(f"{path}/lexicon_rows"))
+        kw, ant = spark.read.parquet(f"{path}/keyword_anchors"), spark.read.parquet(f"{path}/antonym_anchors")
+        return cls(vx.Vocabulary(words, int(dim or 0), int(max_len or 0), int(n_words)), kw, ant,
+                   spark.read.parquet(f"{path}/lexicon_rows"), (kw.count(), ant.count()))
 
 
 def score_feed_items(responses: DataFrame, anchors: FeedAnchors, threshold: float = FEED_THRESHOLD) -> DataFrame:
@@ -136,7 +136,7 @@ def score_feed_items(responses: DataFrame, anchors: FeedAnchors, threshold: floa
     vecs = vx.article_vectors(tok, keys, vocab)
     joined = items.join(vecs, keys, "left")
     scored = vx.dual_similarity(joined, "keyword", "vector", anchors.keyword_anchors, anchors.antonym_anchors,
-                                threshold)
+                                threshold, anchor_rows=anchors.anchor_rows, dim=vocab.dim)
     return scored.select("response_id", "pos", "keyword", "category", "title", "link", "description",
                          "sim_cons", "sim_prog", "bias_level", "vector_verdict")
 
@@ -183,7 +183,7 @@ def rescore_articles(articles: DataFrame, lexicon: DataFrame, vectors: DataFrame
     vecs = vx.article_vectors(tok, ["id"], vocab)
     rows = text.select("id", "found").join(vecs, "id", "left")
     scored = vx.dual_similarity(rows, "found", "vector", vx.keyword_anchors(lexicon, vocab, fallback=False),
-                                vx.antonym_anchors(lexicon, vocab), threshold)
+                                vx.antonym_anchors(lexicon, vocab), threshold, dim=vocab.dim)
     updates = scored.select("id", F.col("sim_cons").alias("new_cons"), F.col("sim_prog").alias("new_prog"),
                             F.col("found").alias("new_keyword"))
     return ax.merge_scores(base, updates, threshold)

@@ -72,7 +72,7 @@ def article_vector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     vecs = vx.article_vectors(tok, ["id"], vocab)
     rows = articles.select("id", "kw").join(vecs, "id", "left")
     scored = vx.dual_similarity(rows, "kw", "vector", vx.keyword_anchors(lexicon, vocab, fallback=True),
-                                vx.antonym_anchors(lexicon, vocab), FEED_THRESHOLD)
+                                vx.antonym_anchors(lexicon, vocab), FEED_THRESHOLD, dim=vocab.dim)
     return scored.select("id", "sim_cons", "sim_prog", "bias_level", "vector_verdict", "scored")
 
 
