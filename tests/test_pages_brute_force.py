@@ -158,3 +158,51 @@ def test_passing_pages_match_brute_force(spark, folder):
             want.add((r["url"], r["page_id"]))
     got = {(r["url"], r["page_id"]) for r in feeds.passing_bodies(pages).collect()}
     assert got == want
+
+
+def _joined_text(fragment):
+    parts = [html.unescape(t).strip() for t in TAG.split(fragment)]
+    return "".join(p for p in parts if p)
+
+
+def _classes(tag):
+    return set(_attrs(tag).get("class", "").split())
+
+
+def _cards(page, badge="언론사 선정", host="n.news.portal.example"):
+    """Cards of a result page: each li.bx up to the next li or the end of its list."""
+    from urllib.parse import urlsplit
+
+    page = _clean(page)
+    starts = [m for m in re.finditer(r"<li\b[^>]*>", page) if "bx" in _classes(m.group(0))]
+    cards = []
+    for no, m in enumerate(starts, start=1):
+        end = re.compile(r"<li\b|</li\s*>|</ul\s*>").search(page, m.end())
+        chunk = page[m.end():end.start() if end else len(page)]
+        press = title = link = snippet = None
+        for a in re.finditer(r"<a\b[^>]*>(.*?)</a\s*>", chunk, re.S):
+            cls = _classes(re.match(r"<a\b[^>]*>", a.group(0)).group(0))
+            tag = re.match(r"<a\b[^>]*>", a.group(0)).group(0)
+            if press is None and {"info", "press"} <= cls:
+                press = _joined_text(a.group(1))
+            elif title is None and "news_tit" in cls:
+                title = _joined_text(a.group(1))
+            if link is None and "info" in cls and "press" not in cls:
+                href = _attrs(tag).get("href", "")
+                if urlsplit(href).hostname == host:
+                    link = href
+        d = re.search(r'<div\b[^>]*class="[^"]*\bdsc_wrap\b[^"]*"[^>]*>', chunk)
+        if d:
+            snippet = _element_text(chunk, d.end())
+        if press is not None and title is not None:
+            cards.append((no, press.replace(badge, ""), title, link, snippet))
+    return cards
+
+
+def test_result_cards_match_brute_force(spark, folder):
+    pages = spark.read.parquet(f"{folder}/result_pages.parquet")
+    raw = {r["page_id"]: r["html"] for r in pages.select("page_id", "html").collect()}
+    got = {(r["page_id"], r["card_no"], r["press"], r["title"], r["link"], r["snippet"])
+           for r in px.result_cards(pages).collect()}
+    want = {(pid, *card) for pid, page in raw.items() for card in _cards(page)}
+    assert got == want
