@@ -206,3 +206,28 @@ def test_result_cards_match_brute_force(spark, folder):
            for r in px.result_cards(pages).collect()}
     want = {(pid, *card) for pid, page in raw.items() for card in _cards(page)}
     assert got == want
+
+
+def test_weak_labels_match_brute_force(spark, folder):
+    from newslean.plans import page_reports
+
+    rules = sorted((r["rule_no"], r["fragment"], r["label"])
+                   for r in spark.read.parquet(f"{folder}/press_rules.parquet").collect())
+    first_page: dict[str, tuple[int, str]] = {}
+    for r in spark.read.parquet(f"{folder}/article_pages.parquet").select("page_id", "url", "html").collect():
+        if r["url"] not in first_page or r["page_id"] < first_page[r["url"]][0]:
+            first_page[r["url"]] = (r["page_id"], r["html"])
+    best: dict[str, tuple] = {}
+    for r in spark.read.parquet(f"{folder}/result_pages.parquet").select("page_id", "html").collect():
+        for no, press, title, link, snippet in _cards(r["html"]):
+            label = next((lab for _, frag, lab in rules if frag in press), None)
+            if label is None:
+                continue
+            body = _body(first_page[link][1])[1] if link in first_page else None
+            content = body if body is not None and len(body) >= 10 else (snippet if snippet is not None else title)
+            row = (r["page_id"], no, title, content, label)
+            if title not in best or row[:2] < best[title][:2]:
+                best[title] = row
+    got = {(r["page_id"], r["card_no"], r["title"], r["content"], r["labels"])
+           for r in page_reports.weak_labels(spark, folder).collect()}
+    assert got == set(best.values())
