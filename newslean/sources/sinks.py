@@ -45,6 +45,7 @@ class ArticleStore:
         self.stored = list(stored)
         self.append_dir = append_dir.rstrip("/")
         self._has_appends = False
+        self._stored_max: int | None = None
 
     def _parts(self, exclude_batch: str | None = None) -> list[DataFrame]:
         parts = [conform(self.spark.read.parquet(p), STORE_SCHEMA) for p in self.stored]
@@ -72,8 +73,28 @@ class ArticleStore:
         return out
 
     def max_id(self, exclude_batch: str | None = None) -> int:
-        row = self.read(exclude_batch).agg(F.max("id")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        """The largest id stored, leaving out one appended batch.
+
+        The stored tables are read-only, so their maximum is computed once per
+        store (one pass over the id column); later appends read only the ids
+        appended since.
+        """
+        if self._stored_max is None:
+            best = 0
+            for path in self.stored:
+                row = self.spark.read.parquet(path).agg(F.max("id")).first()
+                if row and row[0] is not None:
+                    best = max(best, int(row[0]))
+            self._stored_max = best
+        best = self._stored_max
+        if self._appended_exists():
+            appended = self.spark.read.parquet(self.append_dir)
+            if exclude_batch is not None and "batch" in appended.columns:
+                appended = appended.filter(F.col("batch").cast("string") != F.lit(f"b{exclude_batch}"))
+            row = appended.agg(F.max("id")).first()
+            if row and row[0] is not None:
+                best = max(best, int(row[0]))
+        return best
 
     def append(self, rows: DataFrame, now: dt.datetime | None = None, batch: str | None = None,
                order: list | None = None) -> DataFrame:
