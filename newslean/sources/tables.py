@@ -89,14 +89,38 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-def read_lexicon_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+# Code page tried when a file is not valid UTF-8 (Korean Windows text).
+KOREAN_CODE_PAGE = "MS949"
+
+
+def detect_encoding(spark: SparkSession, path: str, fallback: str = KOREAN_CODE_PAGE) -> str:
+    """UTF-8 when every line of the file(s) is valid UTF-8, else ``fallback``.
+
+    One distributed pass over the lines; it stops at the first invalid one.
+    """
+    bad = spark.read.text(path).filter(~F.is_valid_utf8("value")).limit(1).count()
+    return fallback if bad else "UTF-8"
+
+
+def _resolve_encoding(spark: SparkSession, path: str, encoding: str) -> str:
+    if encoding.lower() == "auto":
+        encoding = detect_encoding(spark, path)
+    if encoding.upper() not in ("UTF-8", "UTF8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE",
+                                "UTF-32"):
+        # Spark's CSV reader accepts other Java charsets only with this setting.
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    return encoding
+
+
+def read_lexicon_csv(spark: SparkSession, path: str, encoding: str = "auto") -> DataFrame:
     """Read a keyword lexicon CSV with a header, in file order.
 
     ``row_no`` is the 0-based line order of the file, which later steps use
-    as the lexicon order.  Korean code pages are read with ``MS949`` (set
-    ``spark.sql.legacy.javaCharsets=true``); a UTF-8 byte-order mark is
-    accepted.
+    as the lexicon order.  With ``encoding="auto"`` the file is read as UTF-8
+    if it is valid UTF-8 and as the Korean code page (``MS949``) otherwise; a
+    UTF-8 byte-order mark is accepted.
     """
+    encoding = _resolve_encoding(spark, path, encoding)
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("escape", '"').option("encoding", encoding)
            .schema(T.StructType([f for f in LEXICON_SCHEMA.fields if f.name != "row_no"]
@@ -113,12 +137,13 @@ def read_lexicon_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     return ranked.select(*[f.name for f in LEXICON_SCHEMA.fields])
 
 
-def read_corpus_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_corpus_csv(spark: SparkSession, path: str, encoding: str = "auto") -> DataFrame:
     """Read an exported corpus CSV: header, quoted fields, embedded newlines.
 
-    A byte-order mark at the start of the file is removed from the first
-    column name and value.
+    The encoding is found as for :func:`read_lexicon_csv`.  A byte-order
+    mark at the start of the file is removed from the first column name.
     """
+    encoding = _resolve_encoding(spark, path, encoding)
     df = (spark.read.option("header", True).option("multiLine", True)
           .option("escape", '"').option("encoding", encoding)
           .csv(path))

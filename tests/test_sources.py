@@ -30,6 +30,16 @@ def test_lexicon_csv_with_byte_order_mark_keeps_file_order(spark, scratch_dir):
         (0, "원자력", 3, "원전, 핵"), (1, "노조", 2, None), (2, "감세", 1, None)]
 
 
+def test_lexicon_in_the_korean_code_page_is_detected(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lexicon_cp949.csv")
+    with open(path, "w", encoding="cp949") as f:
+        f.write("category,keyword,tendency,weight,synonyms,antonym\n")
+        f.write('환경,원자력,보수,3,"원전, 핵",태양광\n')
+    assert tx.detect_encoding(spark, path) == "MS949"
+    row = tx.read_lexicon_csv(spark, path).first()
+    assert (row["category"], row["keyword"], row["tendency"], row["synonyms"]) == ("환경", "원자력", "보수", "원전, 핵")
+
+
 def test_corpus_round_trip_keeps_newlines_quotes_and_commas(spark, scratch_dir):
     # Made-up corpus rows with the awkward characters a CSV export must survive.
     rows = [(1, "정치", "제목, 쉼표", "https://a.example/1", 'line one\nline "two"', "c"),
