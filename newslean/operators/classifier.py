@@ -103,6 +103,23 @@ def train_classifier(rows: DataFrame, keys: list[str], vocab: vx.Vocabulary, tex
     return StanceModel(vocab, _regression(label_col, max_iter, reg).fit(data))
 
 
+def batch_model_probabilities(df: DataFrame, text_col: str, make_predict_fn, batch_size: int = 64) -> DataFrame:
+    """Add p_prog and p_cons from a two-class model the user supplies (for instance an exported transformer).
+
+    ``make_predict_fn`` is called once per Python worker and returns a
+    function from a NumPy array of texts to an (n, 2) array of logits (class
+    0 progressive, class 1 conservative).  Texts reach it in Arrow batches of
+    ``batch_size``; the softmax and everything after it run in the JVM.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    logits = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size)
+    scored = df.withColumn("_logits", logits(F.coalesce(F.col(text_col), F.lit(""))))
+    p_prog, p_cons = softmax2(F.col("_logits")[0], F.col("_logits")[1])
+    return scored.withColumn("p_prog", p_prog).withColumn("p_cons", p_cons).drop("_logits")
+
+
 def label_confidence(p_prog: Column, p_cons: Column, digits: int = 2) -> tuple[Column, Column]:
     """(bias, bias_score): conservative only when strictly more likely; the winner's percent."""
     bias = F.when(p_cons > p_prog, F.lit(LABEL_NAMES[1])).otherwise(F.lit(LABEL_NAMES[0]))

@@ -73,3 +73,28 @@ def test_label_goes_to_progressive_on_a_tie(spark):
     bias, score = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))
     got = [(r[0], r[1]) for r in df.select(bias, score).collect()]
     assert got == [("진보", 50.0), ("보수", 80.0), ("진보", 60.0)]
+
+
+def test_user_supplied_batch_model_gives_probabilities(spark):
+    # A stand-in for an exported model: logits from counts of two made-up side
+    # words.  Defined here so it travels to the Python workers by value.
+    def _word_count_model():
+        import numpy as np
+
+        def predict(texts):
+            cons = np.array([t.count("보수어") for t in texts], dtype=float)
+            prog = np.array([t.count("진보어") for t in texts], dtype=float)
+            return np.stack([prog, cons], axis=1)
+
+        return predict
+
+    rows = [(1, "보수어 보수어 진보어"), (2, "진보어 진보어"), (3, ""), (4, None)]
+    df = spark.createDataFrame(rows, "text_id long, text string")
+    got = {r["text_id"]: r for r in cx.batch_model_probabilities(df, "text", _word_count_model, 2).collect()}
+    assert got[1]["p_cons"] == pytest.approx(1 / (1 + pow(2.718281828459045, -1)))
+    assert got[2]["p_cons"] < 0.5
+    assert got[3]["p_cons"] == pytest.approx(0.5) and got[4]["p_prog"] == pytest.approx(0.5)
+    bias, _ = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))
+    labels = {r["text_id"]: r["b"] for r in cx.batch_model_probabilities(df, "text", _word_count_model)
+              .select("text_id", bias.alias("b")).collect()}
+    assert labels == {1: "보수", 2: "진보", 3: "진보", 4: "진보"}
