@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from newslean.operators import pages as px
@@ -32,19 +33,29 @@ BODY_ID = "dic_area"
 MIN_BODY_CHARS = 50
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
-    """Process everything available now in micro-batches, then stop."""
+def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None,
+                  every: str | None = None) -> StreamingQuery | None:
+    """Run ``handler`` on each micro-batch of ``stream``.
+
+    Without ``every``, everything available now is processed and the call
+    returns when it is done.  With ``every`` (for instance ``"6 hours"``) the
+    query keeps running on a processing-time trigger and its handle is
+    returned; the checkpoint makes a stopped query resume where it left off.
+    """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return None
 
 
 def feed_scores_stream(responses: DataFrame, anchors, store: ArticleStore, checkpoint: str,
-                       now: dt.datetime | None = None) -> None:
+                       now: dt.datetime | None = None, every: str | None = None) -> StreamingQuery | None:
     """Score each micro-batch of feed responses and append it to ``store``.
 
     ``anchors`` is a prepared ``FeedAnchors``.  Ids of a batch follow
@@ -56,7 +67,7 @@ def feed_scores_stream(responses: DataFrame, anchors, store: ArticleStore, check
         scored = score_feed_items(batch, anchors)
         store.append(scored, now, batch=str(batch_id), order=["response_id", "pos"])
 
-    run_available(responses, handle, checkpoint)
+    return run_available(responses, handle, checkpoint, every=every)
 
 
 def passing_bodies(pages: DataFrame, body_id: str = BODY_ID, min_chars: int = MIN_BODY_CHARS) -> DataFrame:
@@ -66,7 +77,8 @@ def passing_bodies(pages: DataFrame, body_id: str = BODY_ID, min_chars: int = MI
     return ex.filter(F.length(body) >= min_chars).select("url", "page_id")
 
 
-def new_links_stream(pages: DataFrame, stored_links: DataFrame, sink: str, checkpoint: str) -> None:
+def new_links_stream(pages: DataFrame, stored_links: DataFrame, sink: str, checkpoint: str,
+                     every: str | None = None) -> StreamingQuery | None:
     """Remember each passing, not yet stored url once across batches and restarts.
 
     Per batch: pages whose body fails the length check are dropped first, so
@@ -86,7 +98,7 @@ def new_links_stream(pages: DataFrame, stored_links: DataFrame, sink: str, check
                                "left_anti")
         cands.write.mode("overwrite").parquet(f"{sink}/batch=b{batch_id}")
 
-    run_available(pages, handle, checkpoint)
+    return run_available(pages, handle, checkpoint, every=every)
 
 
 def remembered_links(spark: SparkSession, sink: str) -> DataFrame:
@@ -106,7 +118,8 @@ def _other_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame |
 
 
 def classify_stream(result_pages: DataFrame, article_pages: DataFrame, store: ArticleStore,
-                    model: StanceModel, checkpoint: str, now: dt.datetime | None = None) -> None:
+                    model: StanceModel, checkpoint: str, now: dt.datetime | None = None,
+                    every: str | None = None) -> StreamingQuery | None:
     """Classify the unseen links of each micro-batch of result pages and append them.
 
     "Unseen" is checked against the stored table plus every other batch's
@@ -120,4 +133,4 @@ def classify_stream(result_pages: DataFrame, article_pages: DataFrame, store: Ar
         store.append(rows.select("keyword", "title", "link", "content", "bias", "bias_score"), now,
                      batch=str(batch_id), order=["link"])
 
-    run_available(result_pages, handle, checkpoint)
+    return run_available(result_pages, handle, checkpoint, every=every)

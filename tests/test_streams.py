@@ -64,3 +64,22 @@ def test_new_links_do_not_depend_on_batching(spark, tables, scratch_dir):
     restarted = stream_jobs.new_links_stream(spark, tables, pages_path=landing, run_dir=f"{scratch_dir}/a",
                                              files_per_batch=1)
     assert sorted_rows(restarted.collect(), cols) == got
+
+
+def test_processing_time_trigger_gives_the_same_links(spark, tables, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from newslean.streaming import feeds
+
+    landing = _landing(spark, tables, "article_pages", 3, f"{scratch_dir}/pages")
+    stored = spark.read.parquet(f"{tables}/news_articles.parquet").select("link").filter(F.col("link").isNotNull())
+    source = stream_jobs.table_stream(spark, landing, files_per_batch=1)
+    query = feeds.new_links_stream(source, stored, f"{scratch_dir}/links", f"{scratch_dir}/ckpt", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    once = stream_jobs.new_links_stream(spark, tables, pages_path=landing, run_dir=f"{scratch_dir}/once")
+    cols = ["url", "page_id"]
+    assert sorted_rows(feeds.remembered_links(spark, f"{scratch_dir}/links").collect(), cols) == \
+        sorted_rows(once.collect(), cols)
