@@ -18,28 +18,33 @@ def _articles(spark, tables_dir) -> DataFrame:
 
 
 def content_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored article's scoring text: title, a space, description; null when either is null."""
     a = _articles(spark, tables_dir)
     return a.select("id", content_expr(F.col("title"), F.col("description")).alias("content_text"),
                     joined_text(F.col("title"), F.col("description")).alias("filled_text"))
 
 
 def import_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus rows with missing text fields set to '' and a missing category set to General."""
     rows = read_table(spark, tables_dir, "corpus_rows")
     return ax.fill_defaults(rows).select("line_no", "category", "title", "link", "description")
 
 
 def clipped_fields(spark: SparkSession, tables_dir: str, link_max: int = ax.LINK_MAX,
                    description_max: int = ax.DESCRIPTION_MAX) -> DataFrame:
+    """Stored links cut to 999 and descriptions to 2,000 characters, as stored after scoring."""
     return ax.clip_fields(_articles(spark, tables_dir), link_max, description_max).select(
         "id", "link", "description")
 
 
 def long_bodies(spark: SparkSession, tables_dir: str, min_chars: int = 50) -> DataFrame:
+    """Classifier articles whose body is present and at least ``min_chars`` long."""
     return ax.long_bodies(_articles(spark, tables_dir), min_chars).select(
         "id", F.length("content").cast("int").alias("length"))
 
 
 def classifier_excerpts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each classifier article's model input: title, then the body, long bodies cut to head and tail."""
     a = _articles(spark, tables_dir).filter(F.col("content").isNotNull())
     return a.select("id", excerpt(F.col("title"), F.col("content")).alias("excerpt"))
 
@@ -57,6 +62,7 @@ def article_lookup(spark: SparkSession, tables_dir: str, article_id: int | None
 
 
 def previews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored titles shortened for display: with an ellipsis always, never, or only when cut."""
     t = F.col("title")
     return _articles(spark, tables_dir).select(
         "id", preview(t, 20, "always").alias("p20"), preview(t, 200, "never").alias("p200"),
@@ -96,43 +102,55 @@ def width_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_per_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored articles deduplicated on the exact link, keeping the earliest stored row."""
     return ax.keep_first(_articles(spark, tables_dir), "link", "id", ["id", "link"])
 
 
 def first_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled texts deduplicated on the exact text, keeping the first row whatever its label."""
     return ax.keep_first(read_table(spark, tables_dir, "labelled_texts"), "text", "text_id",
                          ["text_id", "text", "label"])
 
 
 def dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stored rows a deduplication on link keeps and removes (null and empty links are groups
+    too).
+    """
     return ax.dedup_report(_articles(spark, tables_dir), "link")
 
 
 def article_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of stored articles."""
     return _articles(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"))
 
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled texts per label, largest first, to show class balance before training."""
     return ax.label_counts(read_table(spark, tables_dir, "labelled_texts"))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword: rows stored, rows with a non-zero cosine and rows classified."""
     return ax.run_summary(_articles(spark, tables_dir))
 
 
 def latest_articles(spark: SparkSession, tables_dir: str, category: str | None = None, n: int = 30) -> DataFrame:
+    """The ``n`` most recently stored articles, optionally of one category, newest first."""
     return ax.latest_articles(_articles(spark, tables_dir), category, n)
 
 
 def recent_preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The three highest-id articles with a shortened title and their verdicts, as a quick table check."""
     return ax.recent_preview(_articles(spark, tables_dir), n)
 
 
 def strongest_per_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every keyword, the highest-confidence classified article on each side."""
     return ax.strongest_per_side(_articles(spark, tables_dir))
 
 
 def opposing_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lexicon keyword's strongest conservative and progressive articles side by side, with a status."""
     lex = read_table(spark, tables_dir, "lexicon_terms")
     kws = lex.filter(F.col("keyword").isNotNull()).select(strip_ws(F.col("keyword")).alias("keyword")).filter(
         F.col("keyword") != "")
@@ -140,18 +158,22 @@ def opposing_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_feed_json(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
+    """The latest-articles answer as one JSON envelope per category, as a web endpoint returns it."""
     return ax.feed_envelopes(ax.latest_per_category(_articles(spark, tables_dir), n))
 
 
 def distinct_links_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword, stored rows and an estimate of distinct links (HyperLogLog, cheap at cluster scale)."""
     return ax.distinct_links_estimate(_articles(spark, tables_dir))
 
 
 def keyword_stance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored vector verdicts per detected keyword and UTC day, to follow how each topic's coverage leans."""
     return ax.stance_daily(_articles(spark, tables_dir))
 
 
 def classified_confidence_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified articles per keyword, side and ten-point confidence band."""
     return ax.confidence_bands(_articles(spark, tables_dir))
 
 
@@ -288,7 +310,9 @@ FROM news_articles WHERE id = (SELECT max(id) FROM news_articles)
 
 
 def keyword_link_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much the keyword feeds overlap: per keyword, its distinct links and those also stored under another."""
+    """How much the keyword feeds overlap: per keyword, its distinct links and those also stored under
+    another.
+    """
     return ax.keyword_link_overlap(_articles(spark, tables_dir).select("keyword", "link"))
 
 

@@ -238,6 +238,9 @@ def collect_items(responses: DataFrame, lexicon: DataFrame, total: int = 500) ->
 
 
 def collect_job(spark: SparkSession, tables_dir: str, total: int = 500, now: dt.datetime | None = None) -> DataFrame:
+    """Store unscored articles from paged keyword searches: per run and query, pages in order up to the
+    first failed one, the first ``total`` items.
+    """
     out = new_run_dir(spark, "collect")
     rows = collect_items(read_table(spark, tables_dir, "search_responses"),
                          read_table(spark, tables_dir, "lexicon_terms"), total).checkpoint(eager=True)

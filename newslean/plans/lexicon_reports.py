@@ -28,10 +28,12 @@ def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon as one ordered term list (keywords and synonyms) with each term's side and weight."""
     return lx.expand_lexicon(read_table(spark, tables_dir, "lexicon_terms"))
 
 
 def lexicon_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon terms each stored article mentions, in lexicon order, and how many."""
     articles = read_table(spark, tables_dir, "news_articles").select("id", "title", "description")
     scored = lx.score_articles(articles, read_table(spark, tables_dir, "lexicon_terms"),
                                joined_text(F.col("title"), F.col("description")))
@@ -39,6 +41,7 @@ def lexicon_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored article: weight sums per side and which side leads."""
     articles = read_table(spark, tables_dir, "news_articles").select("id", "title", "description")
     scored = lx.score_articles(articles, read_table(spark, tables_dir, "lexicon_terms"),
                                joined_text(F.col("title"), F.col("description")))
@@ -46,6 +49,7 @@ def lexicon_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles per lexicon term and category, to show which terms drive the scores."""
     articles = read_table(spark, tables_dir, "news_articles").select("category", "title", "description")
     return lx.term_hits(articles, read_table(spark, tables_dir, "lexicon_terms"),
                         joined_text(F.col("title"), F.col("description")), ["category"]
@@ -70,6 +74,7 @@ def term_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored article, the first lexicon keyword its title or its description contains."""
     articles = read_table(spark, tables_dir, "news_articles").select("id", "title", "description")
     return lx.first_keyword(articles, read_table(spark, tables_dir, "lexicon_terms"),
                             F.col("title"), F.col("description")).select("id", "keyword")

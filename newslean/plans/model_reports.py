@@ -52,6 +52,7 @@ def stance_classifier_training(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def training_metrics(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
+    """Mean log loss and training accuracy per fitted step, written as a small table and read back."""
     out = f"{new_run_dir(spark, 'training-metrics')}/metrics"
     return cx.step_metrics(_training(spark, tables_dir), ["text_id"], vocabulary_of(spark, tables_dir), out, steps)
 

@@ -16,22 +16,33 @@ from newslean.sources.tables import read_table
 
 
 def result_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per news card of the stored editorial result pages: press name, title, portal link and
+    snippet.
+    """
     return px.result_cards(read_table(spark, tables_dir, "result_pages"))
 
 
 def article_links(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    """The distinct portal article links of each result page in document order, the first ``limit`` per
+    page.
+    """
     return px.article_links(read_table(spark, tables_dir, "result_pages"), limit=limit)
 
 
 def page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each article page's headline: its og:title, else its document title."""
     return px.page_titles(read_table(spark, tables_dir, "article_pages"))
 
 
 def page_bodies(spark: SparkSession, tables_dir: str, ids=px.BODY_IDS) -> DataFrame:
+    """Each article page's body text, from the first element of the id list that exists."""
     return px.page_bodies(read_table(spark, tables_dir, "article_pages"), ids)
 
 
 def selector_coverage(spark: SparkSession, tables_dir: str, element_id: str = "dic_area") -> DataFrame:
+    """How many elements a body selector finds per page, with long-anchor counts where it finds none,
+    to spot selector drift.
+    """
     return px.selector_coverage(read_table(spark, tables_dir, "article_pages"), element_id)
 
 
@@ -56,6 +67,9 @@ def resolved_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def press_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result cards labelled by the first press rule their press name matches; unmatched cards are left
+    out.
+    """
     cards = px.result_cards(read_table(spark, tables_dir, "result_pages"))
     return px.label_by_press(cards, read_table(spark, tables_dir, "press_rules")).select(
         "page_id", "card_no", "press", "title", "link", "rule_no", "label")

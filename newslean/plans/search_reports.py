@@ -16,11 +16,13 @@ def _responses(spark, tables_dir) -> DataFrame:
 
 
 def search_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per item of the stored search replies; failed, malformed and empty replies give none."""
     return sx.search_items(_responses(spark, tables_dir)).select(
         "response_id", "pos", "query", "title", "description", "originallink", "link")
 
 
 def strip_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search item titles and descriptions with tags and three entities deleted, nothing decoded."""
     items = sx.search_items(_responses(spark, tables_dir))
     return items.select("response_id", "pos",
                         strip_markup_expr(F.col("title")).alias("title_clean"),
@@ -28,31 +30,41 @@ def strip_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chosen_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search item's stored link: the press link unless it is empty, else the portal link."""
     items = sx.search_items(_responses(spark, tables_dir))
     return items.select("response_id", "pos", choose_link(F.col("originallink"), F.col("link")).alias("link"))
 
 
 def category_from_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category of each category-search reply: its query without the politics prefix."""
     r = _responses(spark, tables_dir).filter(F.col("query").isNotNull())
     return r.select("response_id", sx.category_from_query(F.col("query")).alias("category"))
 
 
 def search_requests(spark: SparkSession, tables_dir: str, total: int = 500, page_size: int = 100,
                     prefix: str = "", suffix: str = "") -> DataFrame:
+    """The (query, start) requests a collection would make for every usable lexicon keyword."""
     return sx.search_requests(lx.valid_rows(read_table(spark, tables_dir, "lexicon_terms")),
                               total, page_size, prefix, suffix)
 
 
 def paged_items(spark: SparkSession, tables_dir: str, total: int = 1000) -> DataFrame:
+    """Per run and query, the items of the pages in order up to the first failed or empty page, the
+    first ``total``.
+    """
     return sx.paged_items(_responses(spark, tables_dir), total).select(
         "run_id", "query", "n", "response_id", "title", "link", "originallink")
 
 
 def combined_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A run's per-query item batches concatenated in query order, duplicates kept, with a batch ordinal."""
     return sx.combined_batches(_responses(spark, tables_dir))
 
 
 def category_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword-search item with the category of the lexicon row searched (matched on the row, not
+    the text).
+    """
     r = _responses(spark, tables_dir).filter(F.col("query_no").isNotNull())
     items = sx.search_items(r, keep=["query_no"])
     return sx.tag_category(items, read_table(spark, tables_dir, "lexicon_terms")).select(

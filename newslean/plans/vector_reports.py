@@ -25,15 +25,20 @@ def _vocab(spark, tables_dir) -> vx.Vocabulary:
 
 
 def vector_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word-vector row with the reason it is unusable (null when usable) and the table's vector
+    length.
+    """
     checked, _ = vx.vector_table_check(read_table(spark, tables_dir, "word_vectors"))
     return checked.select("word", "dim", "reason")
 
 
 def protected_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicon words tokenization must keep whole: keywords and stripped antonyms."""
     return vx.protected_terms(read_table(spark, tables_dir, "lexicon_terms"))
 
 
 def unknown_probe_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicon keywords and antonyms missing from the vocabulary, to review before scoring."""
     return vx.unknown_probes(read_table(spark, tables_dir, "lexicon_terms"), _vocab(spark, tables_dir))
 
 
@@ -43,20 +48,26 @@ def _article_text(spark, tables_dir) -> DataFrame:
 
 
 def article_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known vocabulary tokens of each stored article with their counts (longest known prefix for words
+    with particles).
+    """
     return vx.tokens(_article_text(spark, tables_dir), ["id"], F.col("text"), _vocab(spark, tables_dir))
 
 
 def article_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored article's mean word vector over its known tokens, repeats counted."""
     vocab = _vocab(spark, tables_dir)
     tok = vx.tokens(_article_text(spark, tables_dir), ["id"], F.col("text"), vocab)
     return vx.article_vectors(tok, ["id"], vocab)
 
 
 def antonym_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lexicon keyword's opposing anchor: the mean of its antonym entries' vectors."""
     return vx.antonym_anchors(read_table(spark, tables_dir, "lexicon_terms"), _vocab(spark, tables_dir))
 
 
 def keyword_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lexicon keyword's own vector, or the mean of its known tokens when it is not a vocabulary word."""
     return vx.keyword_anchors(read_table(spark, tables_dir, "lexicon_terms"), _vocab(spark, tables_dir))
 
 
@@ -127,6 +138,7 @@ def bias_levels_for(articles: DataFrame, vocab: vx.Vocabulary, lexicon: DataFram
 
 
 def similar_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest vocabulary words to each lexicon keyword by cosine, the keyword itself excluded."""
     vocab = _vocab(spark, tables_dir)
     probes = vx.probe_keywords(read_table(spark, tables_dir, "lexicon_terms"), vocab)
     return vx.similar_words(vocab, probes, k)
