@@ -207,14 +207,21 @@ def merge_scores(articles: DataFrame, updates: DataFrame, threshold: float = 0.0
     and columns are copied unchanged.  Applying the same updates twice gives
     the same table.
     """
+    u = updates.select("id", "new_cons", "new_prog", "new_keyword").withColumn("_has", F.lit(True))
+    return apply_scores(articles.join(u, "id", "left"), F.coalesce(F.col("_has"), F.lit(False)), threshold)
+
+
+def apply_scores(rows: DataFrame, has_update: Column, threshold: float = 0.03) -> DataFrame:
+    """The merge of :func:`merge_scores` on rows that already carry new_cons, new_prog and new_keyword.
+
+    A row is updated when ``has_update`` holds, a keyword was found and a
+    cosine is non-zero; ``updated`` says which rows were.
+    """
     from newslean.operators.vectors import verdict
 
-    u = updates.select("id", "new_cons", "new_prog", "new_keyword").withColumn("_has", F.lit(True))
-    joined = articles.join(u, "id", "left")
-    take = (F.coalesce(F.col("_has"), F.lit(False)) & F.col("new_keyword").isNotNull()
-            & ((F.col("new_cons") != 0) | (F.col("new_prog") != 0)))
+    take = has_update & F.col("new_keyword").isNotNull() & ((F.col("new_cons") != 0) | (F.col("new_prog") != 0))
     level = F.col("new_cons") - F.col("new_prog")
-    merged = (joined
+    merged = (rows
               .withColumn("_take", take)
               .withColumn("sim_cons", F.when(F.col("_take"), F.col("new_cons")).otherwise(F.col("sim_cons")))
               .withColumn("sim_prog", F.when(F.col("_take"), F.col("new_prog")).otherwise(F.col("sim_prog")))

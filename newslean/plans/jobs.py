@@ -169,24 +169,32 @@ def rescore_articles(articles: DataFrame, lexicon: DataFrame, vectors: DataFrame
                      threshold: float = RESCORE_THRESHOLD) -> DataFrame:
     """Rescore every article against the first lexicon keyword it mentions.
 
-    The table is hash-partitioned on ``id`` once; tokens, mean vectors and the
-    merge back all reuse that partitioning, and the keyword anchors are a
-    size-checked broadcast.  Only rows with a keyword and a non-zero cosine
-    change; all others keep their stored values.
+    The keyword test is a projection of the scan.  Token hits are shuffled
+    once by ``id`` and summed into one vector per article; the article rows
+    are shuffled once to meet those vectors, the anchors are size-checked
+    broadcasts, and the merge is computed within each row, so the table is
+    shuffled once and no join back is needed.  Only rows with a keyword and
+    a non-zero cosine change; all others keep their stored values.
     """
     vocab = vx.vocabulary(vectors)
-    base = articles.repartition("id")
-    found = lx.first_keyword(base.select("id", "title", "description"), lexicon,
-                             F.col("title"), F.col("description"), out="found")
-    text = found.withColumn("text", joined_text(F.col("title"), F.col("description")))
-    tok = vx.tokens(text, ["id"], F.col("text"), vocab, prepartitioned=True)
+    found = lx.first_keyword(articles, lexicon, F.col("title"), F.col("description"), out="found")
+    text = found.select("id", joined_text(F.col("title"), F.col("description")).alias("text"))
+    tok = vx.tokens(text, ["id"], F.col("text"), vocab)
     vecs = vx.article_vectors(tok, ["id"], vocab)
-    rows = text.select("id", "found").join(vecs, "id", "left")
-    scored = vx.dual_similarity(rows, "found", "vector", vx.keyword_anchors(lexicon, vocab, fallback=False),
+    # The stored scores step aside while the new ones are computed, then
+    # the merge picks per row between the two.
+    stored = [c for c in ("sim_cons", "sim_prog", "bias_level", "vector_verdict") if c in found.columns]
+    rows = found.join(vecs.select("id", F.col("vector").alias("_vector")), "id", "left")
+    for c in stored:
+        rows = rows.withColumnRenamed(c, f"_stored_{c}")
+    scored = vx.dual_similarity(rows, "found", "_vector", vx.keyword_anchors(lexicon, vocab, fallback=False),
                                 vx.antonym_anchors(lexicon, vocab), threshold, dim=vocab.dim)
-    updates = scored.select("id", F.col("sim_cons").alias("new_cons"), F.col("sim_prog").alias("new_prog"),
-                            F.col("found").alias("new_keyword"))
-    return ax.merge_scores(base, updates, threshold)
+    with_new = (scored.withColumnRenamed("sim_cons", "new_cons").withColumnRenamed("sim_prog", "new_prog")
+                .withColumn("new_keyword", F.col("found"))
+                .drop("bias_level", "vector_verdict", "scored", "_vector", "found"))
+    for c in stored:
+        with_new = with_new.withColumnRenamed(f"_stored_{c}", c)
+    return ax.apply_scores(with_new, F.lit(True), threshold)
 
 
 def merge_snapshot(spark: SparkSession, articles: DataFrame, updates: DataFrame,
