@@ -31,6 +31,19 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: in
     return F.broadcast(df) if small else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    For an expensive intermediate that several branches of one plan read
+    (for instance parsed search items): it is computed once, and a lost
+    executor re-reads it instead of recomputing it.
+    """
+    from newslean.session import work_root
+
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
     """Write a derived table to the shared checkpoint folder and count it.
 

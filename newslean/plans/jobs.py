@@ -18,7 +18,7 @@ from newslean.functions.text import choose_link, joined_text, strip_markup
 from newslean.operators import articles as ax
 from newslean.operators import lexicon as lx
 from newslean.operators import vectors as vx
-from newslean.operators.common import broadcast_if_small
+from newslean.operators.common import broadcast_if_small, materialize
 from newslean.plans import vector_reports as vr
 from newslean.plans.lexicon_reports import TERMS_CTE, strip_sql
 from newslean.plans.vector_reports import FEED_THRESHOLD, RESCORE_THRESHOLD
@@ -122,8 +122,9 @@ def score_feed_items(responses: DataFrame, anchors: FeedAnchors, threshold: floa
     Items come from status-200 feed responses (page size 20) of a usable
     lexicon row; the keyword and category are that row's.  The keyword
     anchor falls back to the mean of its known runs when the keyword is not a
-    vocabulary word.  Items are hash-partitioned on their key once; tokens,
-    mean vectors and the join back reuse that partitioning.
+    vocabulary word.  The replies are parsed once into written items; token
+    hits are shuffled by item key and summed into one vector per item, which
+    meets the item rows in one more shuffle.
     """
     vocab = anchors.vocab
     feed = responses.filter((F.col("display") == FEED_PAGE_SIZE) & F.col("query_no").isNotNull())
@@ -131,10 +132,11 @@ def score_feed_items(responses: DataFrame, anchors: FeedAnchors, threshold: floa
     rows = broadcast_if_small(anchors.lexicon_rows.withColumnRenamed("row_no", "query_no"))
     items = items.join(rows, "query_no").withColumn("text", joined_text(F.col("title"), F.col("description")))
     keys = ["response_id", "pos"]
-    items = items.repartition(*keys)
-    tok = vx.tokens(items, keys, F.col("text"), vocab, prepartitioned=True)
+    # Parsed once: the token branch and the item rows both read the written items.
+    items = materialize(items)
+    tok = vx.tokens(items.select(*keys, "text"), keys, F.col("text"), vocab)
     vecs = vx.article_vectors(tok, keys, vocab)
-    joined = items.join(vecs, keys, "left")
+    joined = items.join(vecs.select(*keys, "vector"), keys, "left")
     scored = vx.dual_similarity(joined, "keyword", "vector", anchors.keyword_anchors, anchors.antonym_anchors,
                                 threshold, anchor_rows=anchors.anchor_rows, dim=vocab.dim)
     return scored.select("response_id", "pos", "keyword", "category", "title", "link", "description",
