@@ -115,6 +115,25 @@ def keyword_link_overlap(df: DataFrame, by: str = "keyword") -> DataFrame:
                           F.round(F.lit(100.0) * F.col("shared_links") / F.col("links"), 2).alias("shared_pct"))
 
 
+def relink_lag(df: DataFrame, by: str = "keyword") -> DataFrame:
+    """Per group: how many stored rows repeat an earlier-stored link, and how long after the first copy.
+
+    The first copy of a link is its row with the smallest id, found by a
+    grouped minimum with map-side partial aggregation; the rows meet it in a
+    join on link, which adaptive execution can split if one link is hot (a
+    window could not be split).  Null and empty links are left out.  Later
+    copies are counted per group of the later row; ``lag_hours`` can be
+    negative, since insertion times do not always grow with ids.
+    """
+    rows = df.filter(F.col("link").isNotNull() & (F.col("link") != "")).select(by, "id", "link", "created_at")
+    firsts = rows.groupBy("link").agg(F.min(F.struct("id", "created_at")).alias("_first"))
+    later = rows.join(firsts, "link").filter(F.col("id") != F.col("_first.id"))
+    lag = (F.unix_micros(F.col("created_at")) - F.unix_micros(F.col("_first.created_at"))) / F.lit(3_600_000_000.0)
+    return (later.withColumn("_lag", lag).groupBy(by)
+            .agg(F.count(F.lit(1)).alias("relinks"), F.avg("_lag").alias("avg_lag_hours"),
+                 F.max("_lag").alias("max_lag_hours")))
+
+
 def stance_daily(df: DataFrame) -> DataFrame:
     """Vector verdict counts and mean bias level per detected keyword and UTC day."""
     rows = df.filter(F.col("vector_verdict").isNotNull())

@@ -324,3 +324,18 @@ SELECT a.keyword, CAST(count(*) AS BIGINT) AS links, CAST(count(*) FILTER (WHERE
        round(100.0 * count(*) FILTER (WHERE l.n > 1) / count(*), 2) AS shared_pct
 FROM a JOIN l ON l.link = a.link GROUP BY a.keyword
 """
+
+
+def relink_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much re-collection the feeds do: per keyword, rows storing an already stored link, and how much later."""
+    return ax.relink_lag(_articles(spark, tables_dir).select("keyword", "id", "link", "created_at"))
+
+
+RELINK_LAG_SQL = """
+WITH r AS (SELECT keyword, id, link, created_at FROM news_articles WHERE link IS NOT NULL AND link <> ''),
+f AS (SELECT link, arg_min(id, id) AS first_id, arg_min(created_at, id) AS first_at FROM r GROUP BY link),
+l AS (SELECT r.keyword, (epoch_us(r.created_at) - epoch_us(f.first_at)) / 3600000000.0 AS lag
+      FROM r JOIN f ON f.link = r.link WHERE r.id <> f.first_id)
+SELECT keyword, CAST(count(*) AS BIGINT) AS relinks, avg(lag) AS avg_lag_hours, max(lag) AS max_lag_hours
+FROM l GROUP BY keyword
+"""
