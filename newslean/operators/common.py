@@ -100,7 +100,13 @@ def with_ordinals(df: DataFrame, order: list, out: str = "ordinal", start: int =
         acc += sizes.get(p, 0)
     if not offsets:
         return fixed.withColumn(out, F.lit(None).cast("bigint"))
+    # Partition ids and places are taken on the written rows before any join,
+    # then each partition's offset (one small row per partition) is
+    # broadcast-joined in.
     pid = F.spark_partition_id()
-    within = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
-    return fixed.withColumn(out, F.lit(start).cast("bigint") + offset + within)
+    placed = (fixed.withColumn("_pid", pid)
+              .withColumn("_within", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)))
+    table = df.sparkSession.createDataFrame(list(enumerate(offsets)), "_pid int, _offset bigint")
+    joined = placed.join(broadcast_if_small(table, rows=len(offsets)), "_pid")
+    return (joined.withColumn(out, F.lit(start).cast("bigint") + F.col("_offset") + F.col("_within"))
+            .drop("_pid", "_within", "_offset"))
