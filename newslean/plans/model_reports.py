@@ -109,6 +109,24 @@ def evaluate_holdout(train: DataFrame, train_keys: list[str], test: DataFrame, t
     )
 
 
+def confidence_calibration(train: DataFrame, train_keys: list[str], test: DataFrame, test_keys: list[str],
+                           vocab: vx.Vocabulary) -> DataFrame:
+    """Per ten-point band of stated confidence on held-out rows: rows, mean confidence and percent right.
+
+    Fit on ``train``, label ``test``; a well calibrated model is right about
+    as often as it says (a band's accuracy near its mean confidence).  Bands
+    start at 50, 60, ... 90; 100 falls in the 90 band.
+    """
+    model = cx.train_classifier(train, train_keys, vocab)
+    scored = model.transform(test, test_keys, max_tokens=cx.TRAIN_TOKENS)
+    _, score = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))
+    band = F.least(F.floor(score / 10) * 10, F.lit(90)).cast("int")
+    return (scored.select(band.alias("band"), score.alias("confidence"),
+                          (F.col("prediction") == F.col("label")).cast("double").alias("right"))
+            .groupBy("band").agg(F.count(F.lit(1)).alias("rows"), F.avg("confidence").alias("mean_confidence"),
+                                 (F.lit(100.0) * F.avg("right")).alias("accuracy")))
+
+
 def training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled texts usable for training (non-blank text)."""
     return _training(spark, tables_dir)
