@@ -18,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslean.llm.components import components
@@ -65,6 +65,11 @@ class Blocks:
         return np.concatenate(out)
 
 
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
+
+
 def _shingle_sets(texts: pa.Array, words: int):
     """Each text's distinct shingles as sorted hashes."""
     hashes, first, _, _ = word_spans(texts, SPACED_WORDS)
@@ -74,33 +79,57 @@ def _shingle_sets(texts: pa.Array, words: int):
         yield np.unique(own)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket: whether it holds an odd number of shingles; about as many buckets as shingles.
+
+    A shingle that only one of two sets has turns one bit, so the sets differ
+    in at least as many shingles as their sketches do in bits.
+    """
+    bits = 64 << max(0, int(len(shingles) - 1).bit_length() - 6)
+    buckets = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=bits) & 1, bitorder="little").view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether two rows ``l`` and ``r`` can be linked, by their sizes and sketches.
+
+    Sets of similar size have sketches of equal length or of twice the
+    length; the longer one is folded, which leaves the parities of fewer
+    buckets. With d shingles apart, the sets share (n - d) / 2 of n.
+    """
+    both = F.col("l.n") + F.col("r.n")
+    longer = F.greatest(F.size("l.sketch"), F.size("r.sketch"))
+    sketch = lambda side, other: F.when(F.size(f"{side}.sketch") > F.size(f"{other}.sketch"), F.col(f"{side}.folded")).otherwise(F.col(f"{side}.sketch"))
+    apart = F.aggregate(F.zip_with(sketch("l", "r"), sketch("r", "l"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
+    return ((100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (longer > 0)
+            & ((100 + percent) * (both - apart) >= 2 * percent * both))
+
+
 def _indexed(docs: DataFrame, id: str, text: str, words: int, percent: int) -> DataFrame:
     def index(batches):
         blocks = Blocks(percent)
         for batch in batches:
-            size, high, low, keys, ends = [], [], [], [], [0]
+            size, high, low, keys, sketches = [], [], [], [], []
             for s in _shingle_sets(batch.column(1), words):
                 sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(s))))
                 size.append(len(s))
                 high.append(sums[-1])
                 low.append(mixed(s ^ np.uint64(len(s))).sum(dtype=np.uint64))
                 keys.append(blocks.keys(s, sums) if len(s) else np.zeros(0, np.uint64))
-                ends.append(ends[-1] + len(keys[-1]))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64)))
-            columns = [batch.column(0), pa.array(size, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "high", "low", "keys"])
+                sketches.append(_parities(s))
+            columns = [batch.column(0), pa.array(size, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)),
+                       _lists([k.view(np.int64) for k in keys]), _lists(sketches)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "high", "low", "keys", "sketch"])
 
     return docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(
-        index, "id bigint, n bigint, high bigint, low bigint, keys array<bigint>")
+        index, "id bigint, n bigint, high bigint, low bigint, keys array<bigint>, sketch array<bigint>")
 
 
 def _sets(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
     def read(batches):
         for batch in batches:
-            sets = [s.view(np.int64) for s in _shingle_sets(batch.column(1), words)]
-            ends = np.cumsum([0, *map(len, sets)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))], names=["id", "shingles"])
+            sets = _lists([s.view(np.int64) for s in _shingle_sets(batch.column(1), words)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
 
     return docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(
         read, "id bigint, shingles array<bigint>")
@@ -138,23 +167,27 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
     copies = broadcast_if_small(copies, BROADCAST_IDS)
     known = index.where("n > 0 and id is not null").join(copies, ["high", "low"], "left")
 
-    lists = (known.where("first is null or first = id").select("id", "n", F.explode("keys").alias("key")))
+    lists = known.where("first is null or first = id").select("id", F.explode("keys").alias("key"))
     own = Window.partitionBy("key")
     lists = materialize(lists.withColumns({"least": F.min("id").over(own), "most": F.max("id").over(own)})
-                        .where("least < most").select("key", "id", "n", "least"))
+                        .where("least < most").select("key", "id", "least"))
     wanted = materialize(lists.select("id").distinct())
     sets = materialize(_sets(docs.join(broadcast_if_small(wanted, BROADCAST_IDS).withColumnRenamed("id", id), id, "left_semi"), id, text, words))
 
-    first = lists.where("least < id").groupBy("id").agg(F.min("least").alias("a")).select("a", F.col("id").alias("b"))
+    half = F.size("sketch") / 2
+    sketches = materialize(index.join(broadcast_if_small(wanted, BROADCAST_IDS), "id", "left_semi").select("id", "n", "sketch", F.when(half >= 1, F.zip_with(
+        F.slice("sketch", 1, half.cast("int")), F.slice("sketch", half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))).alias("folded")))
+    first = (lists.where("least < id").select("id", "least").distinct().join(sketches.alias("l"), "id")
+             .join(sketches.alias("r"), F.col("least") == F.col("r.id")).where(_may_link(percent))
+             .groupBy("l.id").agg(F.min("least").alias("a")).select("a", F.col("id").alias("b")))
     links = materialize(_linked(first, sets, percent))
     group = components(links)
-    open_lists = materialize(lists.join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
-                             .select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+    open_lists = materialize(lists.select("key", "id").join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
+                             .select("key", "id", F.coalesce("component", "id").alias("group"))
                              .withColumns({"from": F.min("group").over(own), "to": F.max("group").over(own)})
-                             .where("from < to").select("key", "id", "n", "group"))
-    left, right = open_lists.alias("l"), open_lists.alias("r")
-    rest = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id")) & (F.col("l.group") != F.col("r.group"))
-                      & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")))
+                             .where("from < to").select("key", "id", "group").join(sketches, "id"))
+    rest = (open_lists.alias("l").join(open_lists.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
+                                       & (F.col("l.group") != F.col("r.group")) & _may_link(percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
     alike = known.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))
     group = components(links.union(_linked(rest, sets, percent)).union(alike))
