@@ -135,8 +135,11 @@ def _sets(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
         read, "id bigint, shingles array<bigint>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, counted exactly."""
+def _linked(pairs: DataFrame, docs: DataFrame, id: str, text: str, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough, counted exactly on the sets of these documents alone."""
+    pairs = materialize(pairs)
+    wanted = pairs.select(F.col("a").alias(id)).union(pairs.select("b")).distinct()
+    sets = stored(_sets(docs.join(broadcast_if_small(materialize(wanted), BROADCAST_IDS), id, "left_semi"), id, text, words), "shingle-sets")
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y")).cast("bigint")
@@ -169,18 +172,16 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
 
     lists = known.where("first is null or first = id").select("id", F.explode("keys").alias("key"))
     own = Window.partitionBy("key")
-    lists = materialize(lists.withColumns({"least": F.min("id").over(own), "most": F.max("id").over(own)})
-                        .where("least < most").select("key", "id", "least"))
+    lists = stored(lists.withColumns({"least": F.min("id").over(own), "most": F.max("id").over(own)})
+                        .where("least < most").select("key", "id", "least"), "shingle-lists")
     wanted = materialize(lists.select("id").distinct())
-    sets = materialize(_sets(docs.join(broadcast_if_small(wanted, BROADCAST_IDS).withColumnRenamed("id", id), id, "left_semi"), id, text, words))
-
     half = F.size("sketch") / 2
-    sketches = materialize(index.join(broadcast_if_small(wanted, BROADCAST_IDS), "id", "left_semi").select("id", "n", "sketch", F.when(half >= 1, F.zip_with(
-        F.slice("sketch", 1, half.cast("int")), F.slice("sketch", half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))).alias("folded")))
+    sketches = stored(index.join(broadcast_if_small(wanted, BROADCAST_IDS), "id", "left_semi").select("id", "n", "sketch", F.when(half >= 1, F.zip_with(
+        F.slice("sketch", 1, half.cast("int")), F.slice("sketch", half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))).alias("folded")), "shingle-sketches")
     first = (lists.where("least < id").select("id", "least").distinct().join(sketches.alias("l"), "id")
              .join(sketches.alias("r"), F.col("least") == F.col("r.id")).where(_may_link(percent))
              .groupBy("l.id").agg(F.min("least").alias("a")).select("a", F.col("id").alias("b")))
-    links = materialize(_linked(first, sets, percent))
+    links = materialize(_linked(first, docs, id, text, words, percent))
     group = components(links)
     open_lists = materialize(lists.select("key", "id").join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
                              .select("key", "id", F.coalesce("component", "id").alias("group"))
@@ -190,7 +191,7 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
                                        & (F.col("l.group") != F.col("r.group")) & _may_link(percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
     alike = known.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    group = components(links.union(_linked(rest, sets, percent)).union(alike))
+    group = components(links.union(_linked(rest, docs, id, text, words, percent)).union(alike))
     return (index.select("id", "n").join(broadcast_if_small(group, BROADCAST_IDS), index["id"] == group["node"], "left")
             .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
