@@ -26,6 +26,8 @@ from newslean.llm.tables import stored
 from newslean.llm.words import SPACED_WORDS, mixed, runs, word_spans
 from newslean.operators.common import broadcast_if_small, materialize
 
+#: Bits of the sketch that is kept beside every entry of a list.
+SMALL_BITS = 256
 #: Document ids up to this number are broadcast as 8-byte keys.
 BROADCAST_IDS = 1_000_000
 
@@ -79,50 +81,71 @@ def _shingle_sets(texts: pa.Array, words: int):
         yield np.unique(own)
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """One bit per bucket: whether it holds an odd number of shingles; about as many buckets as shingles.
+def _parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """One bit per bucket: whether it holds an odd number of shingles.
 
     A shingle that only one of two sets has turns one bit, so the sets differ
     in at least as many shingles as their sketches do in bits.
     """
-    bits = 64 << max(0, int(len(shingles) - 1).bit_length() - 6)
     buckets = (shingles & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(buckets, minlength=bits) & 1, bitorder="little").view(np.int64)
 
 
+def _common_enough(apart: Column, percent: int) -> Column:
+    """Whether two sets that are at least so far apart can be linked: with d shingles apart, they share (n - d) / 2 of n."""
+    both = F.col("l.n") + F.col("r.n")
+    return ((100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
+            & ((100 + percent) * (both - apart) >= 2 * percent * both))
+
+
+def _may_link_by_small(percent: int) -> Column:
+    """A first test of rows ``l`` and ``r`` by their sizes and small sketches."""
+    return _common_enough(sum(F.bit_count(F.col("l.small")[i].bitwiseXOR(F.col("r.small")[i])) for i in range(SMALL_BITS // 64)), percent)
+
+
 def _may_link(percent: int) -> Column:
     """Whether two rows ``l`` and ``r`` can be linked, by their sizes and sketches.
 
     Sets of similar size have sketches of equal length or of twice the
     length; the longer one is folded, which leaves the parities of fewer
-    buckets. With d shingles apart, the sets share (n - d) / 2 of n.
+    buckets.
     """
-    both = F.col("l.n") + F.col("r.n")
-    longer = F.greatest(F.size("l.sketch"), F.size("r.sketch"))
     sketch = lambda side, other: F.when(F.size(f"{side}.sketch") > F.size(f"{other}.sketch"), F.col(f"{side}.folded")).otherwise(F.col(f"{side}.sketch"))
     apart = F.aggregate(F.zip_with(sketch("l", "r"), sketch("r", "l"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
-    return ((100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (longer > 0)
-            & ((100 + percent) * (both - apart) >= 2 * percent * both))
+    return _common_enough(apart, percent)
+
 
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that the full sketches do not rule out."""
+    return (pairs.join(sketches.alias("l"), F.col("a") == F.col("l.id")).join(sketches.alias("r"), F.col("b") == F.col("r.id"))
+            .where(_may_link(percent)).select("a", "b").distinct())
 
-def _indexed(docs: DataFrame, id: str, text: str, words: int, percent: int) -> DataFrame:
+
+def _outlined(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
+    """Per document: the size of its set, a 128-bit sum that equal sets share, and two sketches."""
+    def outline(batches):
+        for batch in batches:
+            sets = list(_shingle_sets(batch.column(1), words))
+            sums = ([mixed(s).sum(dtype=np.uint64) for s in sets], [mixed(s ^ np.uint64(len(s))).sum(dtype=np.uint64) for s in sets])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in sums),
+                _lists([_parities(s, 64 << max(0, (len(s) - 1).bit_length() - 6)) for s in sets]),  # about a bit per shingle
+                _lists([_parities(s, SMALL_BITS) for s in sets])], names=["id", "n", "high", "low", "sketch", "small"])
+
+    return docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(
+        outline, "id bigint, n bigint, high bigint, low bigint, sketch array<bigint>, small array<bigint>")
+
+
+def _listed(docs: DataFrame, id: str, text: str, words: int, percent: int) -> DataFrame:
+    """Per document the keys of the index lists that hold it."""
     def index(batches):
         blocks = Blocks(percent)
         for batch in batches:
-            size, high, low, keys, sketches = [], [], [], [], []
-            for s in _shingle_sets(batch.column(1), words):
-                sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(s))))
-                size.append(len(s))
-                high.append(sums[-1])
-                low.append(mixed(s ^ np.uint64(len(s))).sum(dtype=np.uint64))
-                keys.append(blocks.keys(s, sums) if len(s) else np.zeros(0, np.uint64))
-                sketches.append(_parities(s))
-            columns = [batch.column(0), pa.array(size, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)),
-                       _lists([k.view(np.int64) for k in keys]), _lists(sketches)]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "high", "low", "keys", "sketch"])
+            keys = [blocks.keys(s, np.concatenate(([np.uint64(0)], np.cumsum(mixed(s))))).view(np.int64) if len(s) else np.zeros(0, np.int64)
+                    for s in _shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(keys)], names=["id", "keys"])
 
-    return docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(
-        index, "id bigint, n bigint, high bigint, low bigint, keys array<bigint>, sketch array<bigint>")
+    return docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(index, "id bigint, keys array<bigint>")
 
 
 def _sets(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
@@ -164,32 +187,39 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
     Equal sets are merged first, by a 128-bit sum of their shingles, so
     copies never meet in a list. Every other link rests on an exact count.
     """
-    index = stored(_indexed(docs, id, text, words, percent), "shingle-index")
+    index = stored(_outlined(docs, id, text, words), "shingle-outlines")
     copies = materialize(index.where("n > 0 and id is not null").groupBy("high", "low").agg(
         F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
     copies = broadcast_if_small(copies, BROADCAST_IDS)
     known = index.where("n > 0 and id is not null").join(copies, ["high", "low"], "left")
 
-    lists = known.where("first is null or first = id").select("id", F.explode("keys").alias("key"))
+    repeats = known.groupBy("id").agg(F.every(F.coalesce(F.col("first") < F.col("id"), F.lit(False))).alias("only")).where("only").select("id")
+    repeats = broadcast_if_small(materialize(repeats), BROADCAST_IDS)
+    # The keys are made from the texts again rather than stored: they are larger than the texts.
+    lists = _listed(docs, id, text, words, percent).where("id is not null").join(repeats, "id", "left_anti").select("id", F.explode("keys").alias("key"))
     own = Window.partitionBy("key")
     lists = stored(lists.withColumns({"least": F.min("id").over(own), "most": F.max("id").over(own)})
-                        .where("least < most").select("key", "id", "least"), "shingle-lists")
+                   .where("least < most").select("key", "id", "least"), "shingle-lists")
     wanted = materialize(lists.select("id").distinct())
     half = F.size("sketch") / 2
-    sketches = stored(index.join(broadcast_if_small(wanted, BROADCAST_IDS), "id", "left_semi").select("id", "n", "sketch", F.when(half >= 1, F.zip_with(
+    sketches = stored(index.join(broadcast_if_small(wanted, BROADCAST_IDS), "id", "left_semi").select("id", "n", "small", "sketch", F.when(half >= 1, F.zip_with(
         F.slice("sketch", 1, half.cast("int")), F.slice("sketch", half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))).alias("folded")), "shingle-sketches")
-    first = (lists.where("least < id").select("id", "least").distinct().join(sketches.alias("l"), "id")
-             .join(sketches.alias("r"), F.col("least") == F.col("r.id")).where(_may_link(percent))
-             .groupBy("l.id").agg(F.min("least").alias("a")).select("a", F.col("id").alias("b")))
+    small = sketches.select("id", "n", "small")
+
+    first = (lists.where("least < id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+             .join(small.alias("l"), F.col("a") == F.col("l.id")).join(small.alias("r"), F.col("b") == F.col("r.id"))
+             .where(_may_link_by_small(percent)).select("a", "b"))
+    first = _possible(first, sketches, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = materialize(_linked(first, docs, id, text, words, percent))
     group = components(links)
-    open_lists = materialize(lists.select("key", "id").join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
-                             .select("key", "id", F.coalesce("component", "id").alias("group"))
-                             .withColumns({"from": F.min("group").over(own), "to": F.max("group").over(own)})
-                             .where("from < to").select("key", "id", "group").join(sketches, "id"))
+    open_lists = stored(lists.select("key", "id").join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
+                        .select("key", "id", F.coalesce("component", "id").alias("group"))
+                        .withColumns({"from": F.min("group").over(own), "to": F.max("group").over(own)})
+                        .where("from < to").select("key", "id", "group"), "open-lists").join(small, "id")
     rest = (open_lists.alias("l").join(open_lists.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
-                                       & (F.col("l.group") != F.col("r.group")) & _may_link(percent))
+                                       & (F.col("l.group") != F.col("r.group")) & _may_link_by_small(percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
+    rest = _possible(rest, sketches, percent)
     alike = known.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))
     group = components(links.union(_linked(rest, docs, id, text, words, percent)).union(alike))
     return (index.select("id", "n").join(broadcast_if_small(group, BROADCAST_IDS), index["id"] == group["node"], "left")
