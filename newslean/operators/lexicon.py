@@ -8,8 +8,8 @@ contains as case-sensitive substrings.
 Matching runs as one projection over the article table: each term of the
 expanded list (bounded in size and checked) becomes one ``instr`` test on a
 text column computed once per row, so the scoring plan is a single
-code-generated stage with no shuffle and no Python worker.  For a term list past the inline bound, ``match_terms`` switches
-to a distributed equi-join of text substrings against the terms.
+code-generated stage with no shuffle and no Python worker.  A longer list is
+searched for with an automaton in Arrow batches, again without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslean.functions.text import split_list, sql_string, strip_ws
-from newslean.operators.common import (INLINE_LIST_LIMIT, TooLargeToInline, broadcast_if_small, gather_bounded,
-                                       materialize_small)
+from newslean.operators.common import TooLargeToInline, gather_bounded
+from newslean.operators.terms import INLINE_TERMS, contained_rows
 
 # Sides of the lexicon: progressive and conservative.
 PROG = "진보"
@@ -63,12 +63,6 @@ def valid_rows(lexicon: DataFrame) -> DataFrame:
     return load_lexicon(lexicon).filter(F.col("reason").isNull())
 
 
-def split_lexicon(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable rows, rejected rows with their reason)."""
-    loaded = load_lexicon(lexicon).drop("keyword_raw")
-    return loaded.filter(F.col("reason").isNull()), loaded.filter(F.col("reason").isNotNull())
-
-
 def expand_lexicon(lexicon: DataFrame) -> DataFrame:
     """One row per distinct term: (term, position, tendency, weight).
 
@@ -95,18 +89,13 @@ def expand_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
-# Term lists up to this size are matched by one generated expression per
-# term; longer lists use the join form, whose cost does not grow with the
-# number of terms.
-EXPRESSION_TERM_LIMIT = 5_000
-
 _MATCH_TYPE = "array<struct<term:string,position:int,tendency:string,weight:bigint>>"
 
 
 def gather_terms(terms: DataFrame) -> list | None:
     """The expanded terms in lexicon order, or None when too many to inline."""
     try:
-        rows = gather_bounded(terms.select("term", "position", "tendency", "weight"), EXPRESSION_TERM_LIMIT)
+        rows = gather_bounded(terms.select("term", "position", "tendency", "weight"), INLINE_TERMS)
     except TooLargeToInline:
         return None
     return sorted(rows, key=lambda r: r["position"])
@@ -132,7 +121,9 @@ def match_terms(df: DataFrame, terms: DataFrame, text: Column, out: str = "match
     if rows is None:
         rows = gather_terms(terms)
     if rows is None:
-        return _match_terms_by_join(df, terms, text, out)
+        found = contained_rows(terms.select("position", "term", "tendency", "weight"), "term", [text])
+        return df.withColumn(out, F.transform(found, lambda m: F.struct(
+            *(m[c].alias(c) for c in ("term", "position", "tendency", "weight")))))
     if not rows:
         return df.withColumn(out, F.array().cast(_MATCH_TYPE))
     with_text = df.withColumn("_text", F.coalesce(text, F.lit("")))
@@ -142,37 +133,6 @@ def match_terms(df: DataFrame, terms: DataFrame, text: Column, out: str = "match
     return with_text.withColumn(out, F.expr(f"array_compact(array({hits}))")).drop("_text")
 
 
-def _match_terms_by_join(df: DataFrame, terms: DataFrame, text: Column, out: str) -> DataFrame:
-    """Exact substring matching for a term list too large to inline.
-
-    Every substring of the text whose length equals some term length is
-    equi-joined with the terms (a shuffle join on the substring), then the
-    matches are gathered back per row.  Work grows with text length times the
-    number of distinct term lengths, never with the number of terms.
-    """
-    lengths = sorted({r[0] for r in terms.select(F.length("term")).distinct().collect()})
-    # The row ids are fixed by writing the keyed rows once, so the two
-    # branches below (and any task retried after a lost executor) agree.
-    keyed, _ = materialize_small(df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_text", text))
-    subs = keyed.select(
-        "_row",
-        F.explode(F.flatten(F.array(*[_substrings_of_length(F.col("_text"), n) for n in lengths]))).alias("term"),
-    ).distinct()
-    hits = subs.join(terms, "term").groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("position", "term", "tendency", "weight"))).alias("_m"))
-    hits = hits.select("_row", F.transform("_m", lambda m: F.struct(
-        m["term"].alias("term"), m["position"].alias("position"),
-        m["tendency"].alias("tendency"), m["weight"].alias("weight"))).alias(out))
-    joined = keyed.join(hits, "_row", "left").drop("_row", "_text")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast(_MATCH_TYPE)))
-
-
-def _substrings_of_length(text: Column, n: int) -> Column:
-    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.substr(text, i, F.lit(n)))
-
-
 def side_sum(matched: Column, side: str) -> Column:
     """Sum of the weights of one side's matched terms; a null weight adds nothing."""
     return F.aggregate(F.filter(matched, lambda t: t["tendency"] == side), F.lit(0).cast("bigint"),
@@ -226,7 +186,12 @@ def first_keyword(df: DataFrame, lexicon: DataFrame, title: Column, description:
     Each field is tested on its own, so a keyword spanning the two does not
     count; synonyms are ignored.
     """
-    rows = gather_bounded(valid_rows(lexicon).select("row_no", "keyword_clean"), INLINE_LIST_LIMIT)
+    keywords = valid_rows(lexicon).select("row_no", "keyword_clean")
+    try:
+        rows = gather_bounded(keywords, INLINE_TERMS)
+    except TooLargeToInline:
+        found = contained_rows(keywords, "keyword_clean", [title, description])
+        return df.withColumn(out, F.get(found, F.lit(0))["keyword_clean"])
     ordered = [r["keyword_clean"] for r in sorted(rows, key=lambda r: r["row_no"])]
     if not ordered:
         return df.withColumn(out, F.lit(None).cast("string"))
@@ -237,9 +202,3 @@ def first_keyword(df: DataFrame, lexicon: DataFrame, title: Column, description:
                       f"THEN {sql_string(k)} END" for k in ordered)
     found = F.expr(f"coalesce({tests})") if len(ordered) > 1 else F.expr(tests)
     return fields.withColumn(out, found).drop("_t", "_d")
-
-
-def lexicon_categories(lexicon: DataFrame) -> DataFrame:
-    """(row_no, keyword, category) of usable rows, broadcast after a size check."""
-    return broadcast_if_small(valid_rows(lexicon).select(
-        "row_no", F.col("keyword_clean").alias("keyword"), "category"))

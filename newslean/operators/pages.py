@@ -37,10 +37,8 @@ ARTICLE_PATH = "n.news.portal.example/mnews/article"
 # Badge a press name can carry on a result card ("publisher's pick").
 PRESS_BADGE = "언론사 선정"
 
-# Body element ids in priority order, per crawler: the portal article id and
-# its newer layout; a list with the older misspelled id.
+# Body element ids in priority order: the portal article id and its newer layout.
 BODY_IDS = ("dic_area", "newsct_article")
-BODY_IDS_LEGACY = ("dic_area", "articeBody")
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
          "track", "wbr"}
@@ -72,12 +70,14 @@ class _PageTree(HTMLParser):
         self.elements: list[_Element] = []
         self.texts: list[tuple[str, bool]] = []   # (data, inside script or style)
         self.stack: list[int] = []
+        self.in_text = False   # whether only text has come since the last tag or comment
 
     def _close_to(self, pos: int) -> None:
         while len(self.stack) > pos:
             self.elements[self.stack.pop()].end = len(self.texts)
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         if tag == "li":
             for pos in range(len(self.stack) - 1, -1, -1):
                 t = self.elements[self.stack[pos]].tag
@@ -108,14 +108,24 @@ class _PageTree(HTMLParser):
             self._close_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for pos in range(len(self.stack) - 1, -1, -1):
             if self.elements[self.stack[pos]].tag == tag:
                 self._close_to(pos)
                 return
 
     def handle_data(self, data):
+        # The parser delivers text around a stray "<" in pieces; they are one text node.
+        if self.in_text:
+            before, raw = self.texts[-1]
+            self.texts[-1] = (before + data, raw)
+            return
         raw = any(self.elements[i].tag in _RAW for i in self.stack)
         self.texts.append((data, raw))
+        self.in_text = True
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def finish(self):
         self.close()
@@ -322,14 +332,20 @@ def result_cards(pages: DataFrame, badge: str = PRESS_BADGE, keep: tuple[str, ..
 def with_press_rule(cards: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule_no`` and ``label`` of the first rule whose fragment occurs in the press name.
 
-    Both are null when no rule matches.  Rules are a small ordered table,
-    gathered after a size check and turned into one expression: the first
-    non-null of one containment test per rule, in rule order.
+    Both are null when no rule matches.  A short rule table becomes one
+    expression: the first non-null of one containment test per rule, in rule
+    order.  A longer one is searched for with an automaton.
     """
     from newslean.functions.text import sql_string
-    from newslean.operators.common import gather_bounded
-
-    rows = sorted(gather_bounded(rules.select("rule_no", "fragment", "label")), key=lambda r: r["rule_no"])
+    from newslean.operators.common import TooLargeToInline, gather_bounded
+    from newslean.operators.terms import INLINE_TERMS, contained_rows
+
+    rules = rules.select("rule_no", "fragment", "label")
+    try:
+        rows = sorted(gather_bounded(rules, INLINE_TERMS), key=lambda r: r["rule_no"])
+    except TooLargeToInline:
+        first = F.get(contained_rows(rules, "fragment", [F.coalesce("press", F.lit(""))]), F.lit(0))
+        return cards.withColumn("rule_no", first["rule_no"]).withColumn("label", first["label"])
     if not rows:
         return cards.withColumn("rule_no", F.lit(None).cast("int")).withColumn("label", F.lit(None).cast("int"))
     tests = [f"CASE WHEN instr(coalesce(press, ''), {sql_string(r['fragment'])}) > 0 "

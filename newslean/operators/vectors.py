@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from newslean.functions import vectors as V
 from newslean.functions.text import letter_runs, split_list, strip_ws
-from newslean.operators.common import (BROADCAST_BYTE_LIMIT, INLINE_LIST_LIMIT, broadcast_if_small, gather_bounded,
+from newslean.operators.common import (BROADCAST_BYTE_LIMIT, broadcast_if_small,
                                        materialize_small, scalar)
 
 CONS_LABEL = "CONS"
@@ -285,25 +285,35 @@ def unknown_probes(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
 def similar_words(vocab: Vocabulary, probes: DataFrame, k: int = 5) -> DataFrame:
     """The k nearest vocabulary words to each probe by cosine, probe excluded.
 
-    Probe vectors (a bounded, size-checked set) are shipped to every task;
+    Probe vectors are shipped to every task in blocks of bounded size, and
+    probes of zero norm are skipped;
     each Arrow batch of the vocabulary is scored with one matrix product and
     keeps only its own top k per probe, so no (probe, word) pair table is
     ever materialized.  A final per-probe window picks the global top k from
     those few candidates; ties on cosine go to the smaller word.
     """
-    # The probe matrix travels to every task, so its rows are bounded by bytes.
-    max_probes = min(INLINE_LIST_LIMIT, max(1, BROADCAST_BYTE_LIMIT // (8 * max(vocab.dim, 1) + 64)))
-    probe_rows = gather_bounded(
-        probes.join(vocab.vectors.withColumnRenamed("word", "probe"), "probe").select("probe", "vector"), max_probes)
+    # The probe matrix travels to every task, so a block of probes is bounded by bytes.
+    max_probes = max(1, BROADCAST_BYTE_LIMIT // (8 * max(vocab.dim, 1) + 64))
+    found = (probes.select("probe").distinct().join(vocab.vectors.withColumnRenamed("word", "probe"), "probe")
+             .filter(F.exists("vector", lambda x: x != 0)).select("probe", "vector"))
+    blocks = found.count() // max_probes + 1
     out_schema = T.StructType([T.StructField("probe", T.StringType()), T.StructField("word", T.StringType()),
                                T.StructField("cosine", T.DoubleType())])
-    spark = vocab.vectors.sparkSession
-    if not probe_rows:
-        return spark.createDataFrame([], out_schema).withColumn("rank", F.lit(1)).select(
-            "probe", "rank", "word", "cosine")
-    names = [r["probe"] for r in probe_rows]
-    mat = np.array([r["vector"] for r in probe_rows], dtype=np.float64)
-    shared = spark.sparkContext.broadcast((names, mat))
+    cands = vocab.vectors.sparkSession.createDataFrame([], out_schema)
+    for block in range(blocks):
+        part = found if blocks == 1 else found.filter(F.pmod(F.xxhash64("probe"), F.lit(blocks)) == block)
+        if rows := part.collect():
+            cands = cands.union(_nearest_in_batches(vocab.vectors, rows, k, out_schema))
+    w = Window.partitionBy("probe").orderBy(F.desc(F.round("cosine", 12)), F.col("word"))
+    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("probe", F.col("rank").cast("int").alias("rank"), "word", "cosine")
+
+
+def _nearest_in_batches(vectors: DataFrame, probes: list, k: int, out_schema: T.StructType) -> DataFrame:
+    """The k nearest words to each probe within every Arrow batch of the vocabulary."""
+    names = [r["probe"] for r in probes]
+    mat = np.array([r["vector"] for r in probes], dtype=np.float64)
+    shared = vectors.sparkSession.sparkContext.broadcast((names, mat))
 
     def top_per_batch(batches):
         pnames, pmat = shared.value
@@ -329,10 +339,7 @@ def similar_words(vocab: Vocabulary, probes: DataFrame, k: int = 5) -> DataFrame
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
-    cands = vocab.vectors.mapInPandas(top_per_batch, out_schema)
-    w = Window.partitionBy("probe").orderBy(F.desc(F.round("cosine", 12)), F.col("word"))
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("probe", F.col("rank").cast("int").alias("rank"), "word", "cosine")
+    return vectors.mapInPandas(top_per_batch, out_schema)
 
 
 def probe_keywords(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -344,9 +351,12 @@ def probe_keywords(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
 # ------------------------------------------------------------------ training
 
 def train_vectors(texts: DataFrame, text: Column, dim: int = 32, min_count: int = 5, seed: int = 42,
-                  partitions: int = 1, max_iter: int = 1) -> DataFrame:
+                  partitions: int = 4, max_iter: int = 10) -> DataFrame:
     """Learn word vectors with MLlib Word2Vec over letter-run tokens.
 
+    The result depends on ``partitions`` and ``max_iter``, so neither follows
+    the machine.  The driver holds the vocabulary and two vectors per word.
+
     Returns (word, vector array<float>) for every token seen at least
     ``min_count`` times, usable as a word-vector table.
     """

@@ -21,6 +21,11 @@ def search_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         "response_id", "pos", "query", "title", "description", "originallink", "link")
 
 
+def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search requests whose latest reply failed, so that the next run can ask for just those pages."""
+    return sx.failed_requests(_responses(spark, tables_dir))
+
+
 def strip_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search item titles and descriptions with tags and three entities deleted, nothing decoded."""
     items = sx.search_items(_responses(spark, tables_dir))

@@ -151,8 +151,7 @@ def word_vector_training(spark: SparkSession, tables_dir: str, dim: int = 32, mi
              .unionByName(read_table(spark, tables_dir, "corpus_rows").select("title", "description", "content")))
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")),
                        F.coalesce("content", F.lit("")))
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    learned = vx.train_vectors(texts, text, dim=dim, min_count=min_count, seed=seed, partitions=parts)
+    learned = vx.train_vectors(texts, text, dim=dim, min_count=min_count, seed=seed)
     out = f"{new_run_dir(spark, 'word-vectors')}/word_vectors.parquet"
     learned.write.parquet(out)
     return spark.read.parquet(out)

@@ -7,7 +7,7 @@ body without an ``items`` array simply yields no items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,8 @@ ITEM_SCHEMA = T.StructType([
     T.StructField("description", T.StringType()),
     T.StructField("pubDate", T.LongType()),
 ])
-BODY_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(ITEM_SCHEMA))])
+# Each element is parsed on its own, so an odd one does not spoil the others.
+BODY_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
 
 # Query prefix of category searches ("politics " + category).
 POLITICS_PREFIX = "정치 "
@@ -28,6 +29,18 @@ POLITICS_PREFIX = "정치 "
 EDITORIAL_SUFFIX = " 사설"
 
 
+def reply_items(body: Column) -> Column:
+    """The elements of a reply's items array, as JSON texts; null when the body is not one JSON object with such an array."""
+    # In brackets, a body with anything behind its object is no array of one element.
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(whole, F.from_json(body, BODY_SCHEMA)["items"])
+
+
+def _item(element: str) -> Column:
+    """The fields of one items element; all null when it is not an object."""
+    return F.from_json(element, ITEM_SCHEMA).alias("item")
+
+
 def search_items(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per item of each status-200 response with an items array.
 
@@ -38,8 +51,8 @@ def search_items(responses: DataFrame, keep: list[str] | None = None) -> DataFra
     ok = responses.filter(F.col("status") == 200)
     exploded = ok.select(
         "response_id", *keep,
-        F.posexplode(F.from_json(F.col("body"), BODY_SCHEMA)["items"]).alias("pos", "item"),
-    )
+        F.posexplode(reply_items(F.col("body"))).alias("pos", "element"),
+    ).select("response_id", "pos", *keep, _item("element"))
     return exploded.select(
         "response_id", F.col("pos").cast("int").alias("pos"), *keep,
         F.col("item.title").alias("title"),
@@ -84,7 +97,7 @@ def paged_items(responses: DataFrame, total: int = 1000,
     (run_id, query), so a task holds at most the pages of one query's run.
     """
     keep = keep or []
-    items = F.from_json(F.col("body"), BODY_SCHEMA)["items"]
+    items = reply_items(F.col("body"))
     pages = responses.select(
         "run_id", "query", "start", "response_id", *keep,
         F.when(F.col("status") == 200, items).alias("items"),
@@ -99,8 +112,8 @@ def paged_items(responses: DataFrame, total: int = 1000,
     good = good.filter(F.col("offset") < total)
     exploded = good.select(
         "run_id", "query", "response_id", "offset", *keep,
-        F.posexplode("items").alias("pos", "item"),
-    )
+        F.posexplode("items").alias("pos", "element"),
+    ).withColumn("item", _item("element"))
     return (exploded
             .withColumn("n", (F.col("offset") + F.col("pos") + 1).cast("int"))
             .filter(F.col("n") <= total)
@@ -142,3 +155,20 @@ def tag_category(items: DataFrame, lexicon: DataFrame) -> DataFrame:
     cats = broadcast_if_small(lexicon.select(F.col("row_no").alias("query_no"), "category"))
     return items.join(cats, "query_no", "left")
 
+
+def failed_requests(responses: DataFrame) -> DataFrame:
+    """The requests whose latest reply failed, with how often they were tried and failed.
+
+    A request is a distinct (query, start, display).  A reply fails by its
+    ``status``, or by a ``body`` that is not one JSON object with an items
+    array; an empty array is no failure.  Counts and the latest reply come
+    from one aggregate, so a request with many replies is combined on the
+    map side.
+    """
+    reason = F.when(F.col("status") != 200, "status").when(reply_items(F.col("body")).isNull(), "body")
+    replies = responses.select("query", "start", "display", "status", "fetched_at", "response_id", reason.alias("reason"))
+    latest = F.max_by(F.struct("reason", "status"), F.struct("fetched_at", "response_id"))
+    return (replies.groupBy("query", "start", "display")
+            .agg(latest.alias("latest"), F.count("*").alias("attempts"), F.count("reason").alias("failures"))
+            .where("latest.reason is not null")
+            .select("query", "start", "display", "latest.reason", "latest.status", "attempts", "failures"))

@@ -136,11 +136,8 @@ def write_corpus_csv(df: DataFrame, path: str) -> None:
 
     Fields with commas, quotes or newlines are quoted, so the file reads back
     with ``multiLine`` and ``escape='"'``.  Output is plain UTF-8 in parallel
-    part files rather than one file with a byte-order mark.
+    part files rather than one file with a byte-order mark.  White space at
+    either end of a field is kept.
     """
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("quote", '"').csv(path))
-
-
-def run_id() -> str:
-    return uuid.uuid4().hex[:12]
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

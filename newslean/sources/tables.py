@@ -115,6 +115,9 @@ def _resolve_encoding(spark: SparkSession, path: str, encoding: str) -> str:
 def read_lexicon_csv(spark: SparkSession, path: str, encoding: str = "auto") -> DataFrame:
     """Read a keyword lexicon CSV with a header, in file order.
 
+    Columns are found by their names in the header, in any order; a missing
+    one raises ``ValueError``.
+
     ``row_no`` is the 0-based line order of the file, which later steps use
     as the lexicon order.  With ``encoding="auto"`` the file is read as UTF-8
     if it is valid UTF-8 and as the Korean code page (``MS949``) otherwise; a
@@ -122,13 +125,12 @@ def read_lexicon_csv(spark: SparkSession, path: str, encoding: str = "auto") ->
     """
     encoding = _resolve_encoding(spark, path, encoding)
     raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("encoding", encoding)
-           .schema(T.StructType([f for f in LEXICON_SCHEMA.fields if f.name != "row_no"]
-                                + [T.StructField("_corrupt", T.StringType())]))
-           .option("columnNameOfCorruptRecord", "_corrupt")
-           .csv(path))
-    first = raw.columns[0]
-    raw = raw.withColumnRenamed(first, first.lstrip("﻿"))
+           .option("escape", '"').option("encoding", encoding).csv(path))
+    raw = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
+    fields = [f for f in LEXICON_SCHEMA.fields if f.name != "row_no"]
+    if missing := [f.name for f in fields if f.name not in raw.columns]:
+        raise ValueError(f"the lexicon file lacks the columns {', '.join(missing)}")
+    raw = raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
     # File order: multiLine CSV reads each file in one task, so the id order
     # is the line order; the ordinals only need to be increasing.
     with_no = raw.withColumn("_ord", F.monotonically_increasing_id())

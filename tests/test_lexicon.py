@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newslean.functions.text import joined_text
 from newslean.operators import lexicon as lx
+from newslean.operators.terms import contained_rows
 
 LEXICON_COLUMNS = "row_no long, category string, keyword string, tendency string, weight long, " \
                   "synonyms string, antonym string"
@@ -89,13 +90,13 @@ def test_null_weight_adds_nothing(spark):
     assert (row["prog_score"], row["cons_score"], row["matched_terms"]) == (2, 0, "alpha, beta")
 
 
-def test_join_form_matches_inline_form(lexicon, articles):
+def test_automaton_matches_inline_form(lexicon, articles):
     terms = lx.expand_lexicon(lexicon)
     text = joined_text(F.col("title"), F.col("description"))
     inline = lx.match_terms(articles, terms, text, "m").select("id", F.transform("m", lambda t: t["term"]).alias("t"))
-    joined = lx._match_terms_by_join(articles, terms, text, "m").select(
-        "id", F.transform("m", lambda t: t["term"]).alias("t"))
-    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
+    found = contained_rows(terms.select("position", "term"), "term", [text])
+    searched = articles.select("id", F.transform(found, lambda t: t["term"]).alias("t"))
+    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, searched.collect()))
 
 
 def test_scoring_plan_has_no_python_and_no_shuffle(lexicon, articles):
