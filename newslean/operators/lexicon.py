@@ -179,6 +179,23 @@ def term_hits(df: DataFrame, lexicon: DataFrame, text: Column, by: list[str]) ->
             .groupBy("term", *by).agg(F.count(F.lit(1)).alias("articles")))
 
 
+def term_impact(df: DataFrame, terms: DataFrame, text: Column) -> DataFrame:
+    """Per term: rows whose text has it, and those whose verdict would differ without it.
+
+    Each row judges its own matches, so only (term, changed) pairs are
+    counted, with a partial aggregate before the shuffle.
+    """
+    matched = (match_terms(df, terms, text, "_matched").select("_matched")
+               .withColumn("_prog", side_sum(F.col("_matched"), PROG)).withColumn("_cons", side_sum(F.col("_matched"), CONS)))
+    hit = matched.select("_prog", "_cons", F.explode("_matched").alias("_hit"))
+    without = {side: F.col(total) - F.when(F.col("_hit.tendency") == side, F.coalesce("_hit.weight", F.lit(0))).otherwise(0)
+               for side, total in ((PROG, "_prog"), (CONS, "_cons"))}
+    changed = verdict(F.col("_prog"), F.col("_cons")) != verdict(without[PROG], without[CONS])
+    counts = hit.select(F.col("_hit.term").alias("term"), changed.alias("_changed")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("articles"), F.count_if("_changed").alias("changed"))
+    return terms.select("term", "tendency").join(counts, "term", "left").fillna(0, ["articles", "changed"])
+
+
 def first_keyword(df: DataFrame, lexicon: DataFrame, title: Column, description: Column,
                   out: str = "keyword") -> DataFrame:
     """The first usable keyword, in lexicon order, in the title or the description.

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import sys
 from html.parser import HTMLParser
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -40,6 +41,11 @@ PRESS_BADGE = "언론사 선정"
 # Body element ids in priority order: the portal article id and its newer layout.
 BODY_IDS = ("dic_area", "newsct_article")
 
+# Body element ids of older article pages, as those pages spell them.
+TEXT_IDS = ("dic_area", "articeBody")
+# Tag, and name as a source, of a page's whole text.
+WHOLE_PAGE = "body"
+
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
          "track", "wbr"}
 _RAW = {"script", "style"}
@@ -194,10 +200,14 @@ EXTRACT_SCHEMA = T.StructType([
 ])
 
 
-def _extract_one(html: str, body_ids, coverage_id, want_cards: bool, portal_host: str) -> dict:
+def _parsed(html: str | None) -> _PageTree:
     tree = _PageTree()
     tree.feed(html or "")
-    tree.finish()
+    return tree.finish()
+
+
+def _extract_one(html: str, body_ids, coverage_id, want_cards: bool, portal_host: str, whole_page: bool) -> dict:
+    tree = _parsed(html)
     els = tree.elements
     out = {"has_title": False, "title_text": None, "has_og": False, "og_title": None, "hrefs": [],
            "bodies": [], "id_matches": 0, "long_anchors": 0, "cards": []}
@@ -228,6 +238,11 @@ def _extract_one(html: str, body_ids, coverage_id, want_cards: bool, portal_host
         else:
             out["bodies"].append({"id": bid, "found": True, "joined": tree.text_of(els[i]),
                                   "concat": tree.text_of(els[i], joined=False).strip()})
+    if whole_page and not any(b["found"] for b in out["bodies"]):
+        body = next((el for i, el in enumerate(els) if el.tag == WHOLE_PAGE and not tree.in_raw(i)), None)
+        if body is not None:
+            out["bodies"].append({"id": WHOLE_PAGE, "found": True, "joined": tree.text_of(body),
+                                  "concat": tree.text_of(body, joined=False).strip()})
     if want_cards:
         n = 0
         for i, el in enumerate(els):
@@ -255,9 +270,13 @@ def _extract_one(html: str, body_ids, coverage_id, want_cards: bool, portal_host
 
 
 def extract_pages(pages: DataFrame, body_ids=BODY_IDS, coverage_id: str = "dic_area",
-                  cards: bool = False, portal_host: str = PORTAL_HOST, keep: tuple[str, ...] = ()) -> DataFrame:
+                  cards: bool = False, portal_host: str = PORTAL_HOST, keep: tuple[str, ...] = (),
+                  whole_page: bool = False) -> DataFrame:
     """One row of candidate fields per page (see ``EXTRACT_SCHEMA``).
 
+    With ``whole_page`` a page that has none of ``body_ids`` offers the text
+    of its body tag instead.
+
     Columns named in ``keep`` pass through unchanged, so a caller needs no
     join back to the pages for them.
     """
@@ -270,7 +289,7 @@ def extract_pages(pages: DataFrame, body_ids=BODY_IDS, coverage_id: str = "dic_a
         for pdf in batches:
             rows = []
             for i, (pid, html) in enumerate(zip(pdf["page_id"], pdf["html"])):
-                d = _extract_one(html, body_ids, coverage_id, cards, portal_host)
+                d = _extract_one(html, body_ids, coverage_id, cards, portal_host, whole_page)
                 d["page_id"] = int(pid)
                 for c in keep:
                     d[c] = pdf[c].iloc[i]
@@ -282,11 +301,14 @@ def extract_pages(pages: DataFrame, body_ids=BODY_IDS, coverage_id: str = "dic_a
 
 # ---------------------------------------------------------------- operators
 
+def extracted_title() -> Column:
+    """The og:title content, else the document title, else null, of an extracted page."""
+    return F.when(F.col("has_og"), F.col("og_title")).when(F.col("has_title"), F.col("title_text"))
+
+
 def page_titles(pages: DataFrame) -> DataFrame:
     """The og:title content, else the document title, else null."""
-    ex = extract_pages(pages, body_ids=())
-    title = F.when(F.col("has_og"), F.col("og_title")).when(F.col("has_title"), F.col("title_text"))
-    return pages.select("page_id", "url").join(ex.select("page_id", title.alias("title")), "page_id")
+    return extract_pages(pages, body_ids=(), keep=("url",)).select("page_id", "url", extracted_title().alias("title"))
 
 
 def first_existing(bodies: Column) -> Column:
@@ -300,6 +322,41 @@ def page_bodies(pages: DataFrame, ids=BODY_IDS) -> DataFrame:
     return ex.select("page_id", pick["id"].alias("source"), pick["joined"].alias("body"))
 
 
+def page_texts(pages: DataFrame, ids=TEXT_IDS) -> DataFrame:
+    """Headline and text of every page: the first element of ``ids`` that exists, else the whole body tag.
+
+    ``source`` tells which it was; it and ``body`` are null for a page with
+    neither.  The text of a whole page includes its menus and footers.
+    """
+    ex = extract_pages(pages, body_ids=ids, keep=("url",), whole_page=True)
+    pick = first_existing(F.col("bodies"))
+    return ex.select("page_id", "url", extracted_title().alias("title"), pick["id"].alias("source"), pick["joined"].alias("body"))
+
+
+def selector_samples(pages: DataFrame, name: str = "news_tit", samples: int = 3, candidates: int = 5,
+                     min_chars: int = 10) -> DataFrame:
+    """What links of class ``name`` say on each page, or which links could replace them.
+
+    ``samples`` holds the texts of the first matches.  A page without matches
+    lists as ``candidates`` the first links whose text is longer than
+    ``min_chars``, with their class attribute.
+    """
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for pid, html in zip(pdf["page_id"], pdf["html"]):
+                tree = _parsed(html)
+                links = [el for i, el in enumerate(tree.elements) if el.tag == "a" and not tree.in_raw(i)]
+                found = [el for el in links if name in el.classes()]
+                others = ({"text": text, "classes": el.attrs.get("class")} for el in ([] if found else links)
+                          if len(text := tree.text_of(el)) > min_chars)
+                rows.append((int(pid), len(found), [tree.text_of(el) for el in found[:samples]], list(islice(others, candidates))))
+            yield pd.DataFrame(rows, columns=["page_id", "matches", "samples", "candidates"])
+
+    return pages.select("page_id", "html").mapInPandas(
+        run, "page_id bigint, matches int, samples array<string>, candidates array<struct<text:string,classes:string>>")
+
+
 def selector_coverage(pages: DataFrame, element_id: str = "dic_area") -> DataFrame:
     ex = extract_pages(pages, body_ids=(), coverage_id=element_id)
     return ex.select("page_id", "id_matches",

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from newslean.functions import vectors as V
 from newslean.functions.text import letter_runs, split_list, strip_ws
-from newslean.operators.common import (BROADCAST_BYTE_LIMIT, broadcast_if_small,
+from newslean.operators.common import (BROADCAST_BYTE_LIMIT, broadcast_if_small, materialize,
                                        materialize_small, scalar)
 
 CONS_LABEL = "CONS"
@@ -138,6 +138,26 @@ def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
     return longest.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("count")).select(*token_schema)
 
 
+def unknown_runs(df: DataFrame, text: Column, vocab: Vocabulary, shortest: int = 2) -> DataFrame:
+    """Runs of letters or digits that ``tokens`` drops: (word, occurrences, articles).
+
+    The runs are counted first, so only the distinct ones meet the
+    vocabulary.  Each row's runs are sorted to tell which are its first of
+    their kind.
+    """
+    runs = F.col("_runs")
+    marked = F.transform(runs, lambda x, i: F.struct(x.alias("word"), ((i == 0) | (F.get(runs, i - 1) != x)).alias("new")))
+    counts = materialize(df.select(F.array_sort(letter_runs(text)).alias("_runs")).select(F.explode(marked).alias("r"))
+                         .where(F.length("r.word") >= shortest).groupBy("r.word")
+                         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("r.new").alias("articles")))
+    if vocab.max_len < shortest:
+        return counts
+    starts = F.transform(F.sequence(F.lit(shortest), F.least(F.length("word"), F.lit(vocab.max_len))), lambda n: F.substring(F.col("word"), F.lit(1), n))
+    known = (counts.select(F.col("word").alias("run"), F.explode(starts).alias("word"))
+             .join(vocab.shipped(vocab.words()), "word", "left_semi").select(F.col("run").alias("word")).distinct())
+    return counts.join(known, "word", "left_anti")
+
+
 def mean_vectors(rows: DataFrame, keys: list[str], vector: str, dim: int,
                  weight: Column | None = None, n_out: str | None = None) -> DataFrame:
     """Weighted element-wise mean of ``vector`` per group of ``keys``."""

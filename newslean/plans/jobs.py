@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslean.functions.text import choose_link, joined_text, strip_markup
+from newslean.functions.text import choose_link, content_text, joined_text, strip_markup
 from newslean.operators import articles as ax
 from newslean.operators import lexicon as lx
 from newslean.operators import vectors as vx
@@ -60,8 +60,8 @@ def score_category_items(responses: DataFrame, lexicon: DataFrame) -> tuple[Data
     clipped = ax.clip_fields(scored)
     cols = ["response_id", "pos", "category", "title", "link", "description", "prog_score", "cons_score",
             "lexicon_verdict", "matched_terms"]
-    accepted, rejected = ax.split_rejects(clipped.select(*cols), LEXICON_JOB_LIMITS)
-    return accepted, rejected
+    # Written once, so that the refused rows are not parsed and scored again.
+    return ax.split_rejects(materialize(clipped.select(*cols)), LEXICON_JOB_LIMITS)
 
 
 def lexicon_scoring_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -72,11 +72,10 @@ def lexicon_scoring_job(spark: SparkSession, tables_dir: str, now: dt.datetime |
     out = new_run_dir(spark, "lexicon-job")
     accepted, rejected = score_category_items(read_table(spark, tables_dir, "search_responses"),
                                               read_table(spark, tables_dir, "lexicon_terms"))
-    fixed = accepted.checkpoint(eager=True)
-    if not fixed.isEmpty():
-        _store(spark, tables_dir, out).append(fixed, now, order=["response_id", "pos"])
+    if not accepted.isEmpty():
+        _store(spark, tables_dir, out).append(accepted, now, order=["response_id", "pos"])
     write_rejects(rejected, f"{out}/rejects")
-    return fixed
+    return accepted
 
 
 # -------------------------------------------------------------- vector feed
@@ -212,12 +211,15 @@ def merge_snapshot(spark: SparkSession, articles: DataFrame, updates: DataFrame,
     return spark.read.parquet(f"{out}/articles")
 
 
-def rescore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write a rescored snapshot of the article table and a small report."""
+def rescore_job(spark: SparkSession, tables_dir: str, vectors: DataFrame | None = None) -> DataFrame:
+    """Write a rescored snapshot of the article table and a small report.
+
+    ``vectors`` replaces the stored word vectors.
+    """
     out = new_run_dir(spark, "rescore")
     merged = rescore_articles(read_table(spark, tables_dir, "news_articles"),
                               read_table(spark, tables_dir, "lexicon_terms"),
-                              read_table(spark, tables_dir, "word_vectors"))
+                              read_table(spark, tables_dir, "word_vectors") if vectors is None else vectors)
     merged.write.parquet(f"{out}/articles")
     snapshot = spark.read.parquet(f"{out}/articles")
     # The report reads the written snapshot; the keyword test is a cheap
@@ -234,6 +236,15 @@ def rescore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "updated")
 
 
+def vector_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train new word vectors on everything stored, then rescore the article table with them.
+
+    The vectors are saved as a table that can replace the stored one, and the
+    rescored articles as a new snapshot.
+    """
+    return rescore_job(spark, tables_dir, vr.word_vector_training(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ collect
 
 def collect_items(responses: DataFrame, lexicon: DataFrame, total: int = 500) -> DataFrame:
@@ -274,10 +285,43 @@ def corpus_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus_rows(articles).write.parquet(f"{out}/corpus.parquet")
     corpus = spark.read.parquet(f"{out}/corpus.parquet")
     write_corpus_csv(corpus.select("category", "title", "link", "description", "content"), f"{out}/corpus_csv")
-    ax.dedup_report(articles, "link").write.parquet(f"{out}/report")
+    _write_removals(corpus.agg(F.lit(articles.count()).alias("before"), F.count(F.lit(1)).alias("after")), out)
     return corpus
 
 
+def _write_removals(counts: DataFrame, out: str) -> None:
+    """Report the rows ``before`` and ``after`` deduplication and how many it removed."""
+    counts.select("before", "after", (F.col("before") - F.col("after")).alias("removed")).write.parquet(f"{out}/report")
+
+
+def search_corpus(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The first item per link of all keyword searches, with ``copies``, the items that share the link.
+
+    Links compare exactly; null links are one group.  The category is that of
+    the lexicon row searched, whether or not its keyword is usable.
+    """
+    items = _cleaned(sx.search_items(responses.filter(F.col("query_no").isNotNull()), keep=["query_no"]))
+    row = F.struct("response_id", "pos", "query_no", "title", "link", "description")
+    first = items.groupBy("link").agg(F.min_by(row, F.struct("response_id", "pos")).alias("_row"), F.count(F.lit(1)).alias("copies"))
+    return sx.tag_category(first.select("_row.*", "copies"), lexicon).select(
+        "response_id", "pos", "category", "title", "link", "description",
+        content_text(F.col("title"), F.col("description")).alias("content"), "copies")
+
+
+def search_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the training corpus straight from the stored keyword searches, without the article table.
+
+    Writes it as CSV too, and reports items before, kept and removed.
+    """
+    out = new_run_dir(spark, "search-corpus")
+    search_corpus(read_table(spark, tables_dir, "search_responses"),
+                  read_table(spark, tables_dir, "lexicon_terms")).write.parquet(f"{out}/corpus.parquet")
+    corpus = spark.read.parquet(f"{out}/corpus.parquet")
+    write_corpus_csv(corpus.select("category", "title", "link", "description", "content"), f"{out}/corpus_csv")
+    _write_removals(corpus.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("before"), F.count(F.lit(1)).alias("after")), out)
+    return corpus.drop("copies")
+
+
 # ------------------------------------------------------------ corpus import
 
 def import_corpus(spark: SparkSession, csv_path: str, store: ArticleStore, reject_path: str,
@@ -369,6 +413,23 @@ SELECT a.id, a.category, a.title, a.link, a.description, a.title || ' ' || a.des
 FROM news_articles a JOIN (SELECT min(id) AS id FROM news_articles GROUP BY link) f USING (id)
 """
 
+SEARCH_CORPUS_JOB_SQL = f"""
+WITH items AS (
+  SELECT response_id, CAST(u.pos - 1 AS INTEGER) AS pos, query_no,
+         {_CLEAN.format(c="json_extract_string(u.item, '$.title')")} AS title,
+         {_CLEAN.format(c="json_extract_string(u.item, '$.description')")} AS description,
+         CASE WHEN coalesce(json_extract_string(u.item, '$.originallink'), '') <> ''
+              THEN json_extract_string(u.item, '$.originallink') ELSE json_extract_string(u.item, '$.link') END AS link
+  FROM (
+    SELECT r.*, unnest(CAST(json_extract(try_cast(body AS JSON), '$.items') AS JSON[])) AS item,
+           generate_subscripts(CAST(json_extract(try_cast(body AS JSON), '$.items') AS JSON[]), 1) AS pos
+    FROM search_responses r
+    WHERE status = 200 AND query_no IS NOT NULL AND json_type(try_cast(body AS JSON), '$.items') = 'ARRAY') u),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY link ORDER BY response_id, pos) AS copy FROM items)
+SELECT i.response_id, i.pos, l.category, i.title, i.link, i.description, i.title || ' ' || i.description AS content
+FROM ranked i LEFT JOIN lexicon_terms l ON l.row_no = i.query_no WHERE i.copy = 1
+"""
+
 _KW = strip_sql("keyword")
 
 VECTOR_FEED_JOB_SQL = "WITH " + vr.VOCAB_CTE + f""",

@@ -73,6 +73,18 @@ def term_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.round(F.lit(100.0) * F.col("articles") / F.col("month_articles"), 4).alias("share_pct"))
 
 
+def lexicon_term_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lexicon term, the stored articles that mention it and those whose verdict it decides.
+
+    A term decides an article's verdict when the verdict differs once the
+    term's own weight is taken off its side.  Terms that nothing mentions
+    count 0.
+    """
+    articles = read_table(spark, tables_dir, "news_articles").select("title", "description")
+    terms = lx.expand_lexicon(read_table(spark, tables_dir, "lexicon_terms"))
+    return lx.term_impact(articles, terms, joined_text(F.col("title"), F.col("description")))
+
+
 def first_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored article, the first lexicon keyword its title or its description contains."""
     articles = read_table(spark, tables_dir, "news_articles").select("id", "title", "description")
@@ -179,6 +191,24 @@ SELECT a.id,
 FROM news_articles a
 """
 
+def _verdict_sql(prog: str, cons: str) -> str:
+    return (f"CASE WHEN {prog} > {cons} THEN '진보 우세' WHEN {cons} > {prog} THEN '보수 우세' "
+            f"WHEN {prog} = 0 AND {cons} = 0 THEN '판단 불가' ELSE '중립' END")
+
+
+LEXICON_TERM_IMPACT_SQL = "WITH " + TERMS_CTE + f""",
+texts AS (SELECT row_number() OVER () AS n, coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_articles),
+hits AS MATERIALIZED (
+  SELECT t.n, m.term, CASE WHEN m.tendency = '진보' THEN coalesce(m.weight, 0) ELSE 0 END AS p,
+         CASE WHEN m.tendency = '보수' THEN coalesce(m.weight, 0) ELSE 0 END AS c
+  FROM texts t JOIN terms m ON contains(t.text, m.term)),
+both_ways AS (
+  SELECT h.term, {_verdict_sql("s.p", "s.c")} <> {_verdict_sql("s.p - h.p", "s.c - h.c")} AS changed
+  FROM hits h JOIN (SELECT n, sum(p) AS p, sum(c) AS c FROM hits GROUP BY n) s ON s.n = h.n)
+SELECT m.term, m.tendency, count(b.term) AS articles, count(*) FILTER (WHERE b.changed) AS changed
+FROM terms m LEFT JOIN both_ways b ON b.term = m.term GROUP BY m.term, m.tendency
+"""
+
 LEXICON_LOAD_SQL = f"""
 SELECT row_no, category, {strip_sql('keyword')} AS keyword_clean, tendency, CAST(weight AS BIGINT) AS weight,
        {list_sql('synonyms')} AS synonyms_list, {list_sql('antonym')} AS antonyms_list,

@@ -39,6 +39,18 @@ def page_bodies(spark: SparkSession, tables_dir: str, ids=px.BODY_IDS) -> DataFr
     return px.page_bodies(read_table(spark, tables_dir, "article_pages"), ids)
 
 
+def page_text_job(spark: SparkSession, tables_dir: str, ids=px.TEXT_IDS) -> DataFrame:
+    """Each article page's headline and readable text, from the whole page where it has no known body element."""
+    return px.page_texts(read_table(spark, tables_dir, "article_pages"), ids)
+
+
+def selector_samples(spark: SparkSession, tables_dir: str, name: str = "news_tit") -> DataFrame:
+    """What the headline selector finds on each result page, or the links that could replace it, to repair
+    a crawl after the page layout changed.
+    """
+    return px.selector_samples(read_table(spark, tables_dir, "result_pages"), name)
+
+
 def selector_coverage(spark: SparkSession, tables_dir: str, element_id: str = "dic_area") -> DataFrame:
     """How many elements a body selector finds per page, with long-anchor counts where it finds none,
     to spot selector drift.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslean.functions import vectors as VF
@@ -10,7 +10,7 @@ from newslean.functions.text import joined_text, strip_ws
 from newslean.operators import lexicon as lx
 from newslean.plans import lexicon_reports as lr
 from newslean.operators import vectors as vx
-from newslean.operators.common import gather_bounded, scalar
+from newslean.operators.common import broadcast_if_small, gather_bounded, materialize, scalar
 from newslean.session import new_run_dir
 from newslean.sources.tables import read_table
 
@@ -54,6 +54,34 @@ def article_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vx.tokens(_article_text(spark, tables_dir), ["id"], F.col("text"), _vocab(spark, tables_dir))
 
 
+def vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the stored articles that vector scoring drops for want of a vector, with their frequency, to
+    judge whether a vector table fits the articles.
+    """
+    return vx.unknown_runs(_article_text(spark, tables_dir).select("text"), F.col("text"), _vocab(spark, tables_dir))
+
+
+def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words outside the lexicon that set the conservative labelled texts apart from the progressive ones.
+
+    ``lean`` is the difference of the word's smoothed log odds in the two
+    classes, positive for conservative words.
+    """
+    texts = materialize(read_table(spark, tables_dir, "labelled_texts").select(
+        F.monotonically_increasing_id().alias("row"), "label", "text"))
+    tok = vx.tokens(texts, ["row", "label"], F.col("text"), _vocab(spark, tables_dir))
+    terms = lx.expand_lexicon(read_table(spark, tables_dir, "lexicon_terms")).select(F.col("term").alias("token"))
+    counts = (tok.groupBy("token").agg(F.count_if(F.col("label") == 1).alias("cons_texts"), F.count_if(F.col("label") == 0).alias("prog_texts"))
+              .join(broadcast_if_small(terms), "token", "left_anti"))
+    cons, prog = texts.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+
+    def log_odds(n: str, total: int) -> Column:
+        return F.log((F.col(n) + 0.5) / (F.lit(total) - F.col(n) + 0.5))
+
+    return counts.select(F.col("token").alias("word"), "cons_texts", "prog_texts",
+                         (log_odds("cons_texts", cons) - log_odds("prog_texts", prog)).alias("lean"))
+
+
 def article_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored article's mean word vector over its known tokens, repeats counted."""
     vocab = _vocab(spark, tables_dir)
@@ -230,6 +258,29 @@ ARTICLE_TOKENS_SQL = "WITH " + VOCAB_CTE + "," + ARTICLE_TOKENS_CTE + """
 SELECT id, token, CAST(count AS BIGINT) AS count FROM tokens
 """
 
+VOCABULARY_GAPS_SQL = "WITH " + VOCAB_CTE + r""",
+texts AS MATERIALIZED (
+  SELECT row_number() OVER () AS n, coalesce(title, '') || ' ' || coalesce(description, '') AS text FROM news_articles),
+runs AS (SELECT n, unnest(regexp_extract_all(text, '[\p{L}\p{N}]+')) AS word FROM texts)
+SELECT word, count(*) AS occurrences, count(DISTINCT n) AS articles FROM runs
+WHERE length(word) >= 2 AND NOT EXISTS (
+  SELECT 1 FROM vocab v WHERE length(v.word) >= 2 AND starts_with(runs.word, v.word))
+GROUP BY word
+"""
+
+LEXICON_CANDIDATES_SQL = "WITH " + VOCAB_CTE + "," + lr.TERMS_CTE + """,
+labelled AS MATERIALIZED (SELECT row_number() OVER () AS id, text, label FROM labelled_texts),
+""" + tokens_cte("SELECT id, text FROM labelled") + """,
+sizes AS (SELECT count(*) FILTER (WHERE label = 1) AS c, count(*) FILTER (WHERE label = 0) AS p FROM labelled),
+counts AS (
+  SELECT t.token AS word, count(*) FILTER (WHERE l.label = 1) AS cons_texts, count(*) FILTER (WHERE l.label = 0) AS prog_texts
+  FROM tokens t JOIN labelled l ON l.id = t.id WHERE t.token NOT IN (SELECT term FROM terms) GROUP BY t.token)
+SELECT word, cons_texts, prog_texts,
+       ln((cons_texts + 0.5) / (c - cons_texts + 0.5)) - ln((prog_texts + 0.5) / (p - prog_texts + 0.5)) AS lean
+FROM counts, sizes
+"""
+
+
 def vectors_cte(texts_sql: str) -> str:
     """Tokens of (id, text) rows and their mean vectors, as ``article_vectors``."""
     return tokens_cte(texts_sql) + """,

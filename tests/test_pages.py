@@ -51,6 +51,28 @@ def test_selector_coverage_ignores_script_markup(spark):
     assert (got[4]["matches"], got[4]["anchors"]) == (0, 0)
 
 
+def test_page_texts_fall_back_to_the_whole_body(spark):
+    old = (5, "u5", '<html><BODY><p>menu</p><div id="articeBody">5 < 6</div></BODY></html>')
+    bare = (6, "u6", "no tags")
+    got = _by_id(px.page_texts(spark.createDataFrame([*ARTICLE_PAGES, old, bare, (7, None, None)], PAGES)))
+    assert (got[2]["source"], got[2]["body"], got[2]["title"]) == ("dic_area", "", "Plain title")
+    assert (got[3]["source"], got[3]["body"]) == ("body", "Newlayoutthis anchor text is longtiny")
+    assert (got[4]["source"], got[4]["body"]) == ("body", "nothing here")
+    assert (got[5]["source"], got[5]["body"], got[5]["url"]) == ("articeBody", "5 < 6", "u5")
+    assert (got[6]["source"], got[6]["body"]) == (got[7]["source"], got[7]["body"]) == (None, None)
+
+
+def test_selector_samples_show_matches_or_candidates(spark):
+    drifted = ('<a class="x  news_title">A long enough headline</a><a>another long headline</a><a>short</a>'
+               "<script>'<a class=\"news_tit\">never shown</a>'</script>")
+    pages = spark.createDataFrame([(10, "u", RESULT_PAGE), (11, "u", drifted), (12, "u", None)], PAGES)
+    got = _by_id(px.selector_samples(pages))
+    assert (got[10]["matches"], got[10]["samples"], got[10]["candidates"]) == (3, ["Title & one", "Second", "No press here"], [])
+    assert (got[11]["matches"], got[11]["samples"]) == (0, [])
+    assert [tuple(c) for c in got[11]["candidates"]] == [("A long enough headline", "x  news_title"), ("another long headline", None)]
+    assert (got[12]["matches"], got[12]["samples"], got[12]["candidates"]) == (0, [], [])
+
+
 # A made-up result page: a badge on a press name, a card with no press, an
 # unclosed li, entities in titles and links, and a repeated article link.
 PORTAL = "https://n.news.portal.example/mnews/article"
