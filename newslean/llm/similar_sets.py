@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from newslean.llm.components import components
 from newslean.llm.tables import stored
-from newslean.llm.words import SPACED_WORDS, mixed, runs, word_spans
+from newslean.llm.words import SPACED_WORDS, mixed, runs, small_batches, word_spans
 from newslean.operators.common import broadcast_if_small, materialize
 
 #: Bits of the sketch that is kept beside every entry of a list.
@@ -124,7 +124,7 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def _outlined(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
     """Per document: the size of its set, a 128-bit sum that equal sets share, and two sketches."""
     def outline(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sets = list(_shingle_sets(batch.column(1), words))
             sums = ([mixed(s).sum(dtype=np.uint64) for s in sets], [mixed(s ^ np.uint64(len(s))).sum(dtype=np.uint64) for s in sets])
             yield pa.RecordBatch.from_arrays([
@@ -140,7 +140,7 @@ def _listed(docs: DataFrame, id: str, text: str, words: int, percent: int) -> Da
     """Per document the keys of the index lists that hold it."""
     def index(batches):
         blocks = Blocks(percent)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             keys = [blocks.keys(s, np.concatenate(([np.uint64(0)], np.cumsum(mixed(s))))).view(np.int64) if len(s) else np.zeros(0, np.int64)
                     for s in _shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(keys)], names=["id", "keys"])
@@ -150,7 +150,7 @@ def _listed(docs: DataFrame, id: str, text: str, words: int, percent: int) -> Da
 
 def _sets(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
     def read(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sets = _lists([s.view(np.int64) for s in _shingle_sets(batch.column(1), words)])
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
 

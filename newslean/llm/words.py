@@ -6,6 +6,8 @@ hashed with a few array operations instead of a Python loop over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -64,6 +66,17 @@ def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: int, size: int = WINDOW_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of column ``text``, or one longer text."""
+    for batch in batches:
+        _, edges = string_bytes(batch.column(text))
+        at = 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(edges, edges[at] + size, "right")) - 1)
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def word_spans(texts: pa.Array, is_word: np.ndarray):
     """Hash and place every word of the texts.
 
