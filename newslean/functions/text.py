@@ -102,3 +102,8 @@ def excerpt(title: Column, body: Column, head: int = 150, tail: int = 150,
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def address_host(url: Column) -> Column:
+    """The host of a web address in lower case; empty where the address names none."""
+    return F.lower(F.regexp_extract(url, "://([^/?#:]*)", 1))

@@ -77,7 +77,7 @@ def scalar(df: DataFrame, default=None):
     return default if row is None or row[0] is None else row[0]
 
 
-def with_ordinals(df: DataFrame, order: list, out: str = "ordinal", start: int = 1) -> DataFrame:
+def with_ordinals(df: DataFrame, order: list, out: str = "ordinal", start: int = 1, written: bool = False) -> DataFrame:
     """Add ``out``: dense ordinals ``start, start + 1, ...`` in ``order``.
 
     The rows are range-partitioned and sorted by ``order`` and checkpointed to
@@ -86,12 +86,17 @@ def with_ordinals(df: DataFrame, order: list, out: str = "ordinal", start: int =
     ordinal is its partition's offset plus its place in the partition, so no
     single task sees all rows and a retried task gets the same numbers.
     ``order`` must be a total order (end it with a unique key); an empty
-    ``order`` numbers the rows in their current partition order.
+    ``order`` numbers the rows in their current partition order.  With
+    ``written``, ``df`` is a projection or filter of a checkpoint: its rows are
+    numbered where they lie, without a sort or another copy, and ``order``
+    must be empty.
     """
     from newslean.session import work_root
 
+    if written and order:
+        raise ValueError("written rows are numbered where they lie, in no other order")
     work_root(df.sparkSession)
-    fixed = (df.orderBy(*order) if order else df).checkpoint(eager=True)
+    fixed = df if written else (df.orderBy(*order) if order else df).checkpoint(eager=True)
     counts = fixed.groupBy(F.spark_partition_id().alias("p")).count().collect()
     sizes = {r["p"]: r["count"] for r in counts}
     offsets, acc = [], 0

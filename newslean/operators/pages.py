@@ -386,6 +386,21 @@ def result_cards(pages: DataFrame, badge: str = PRESS_BADGE, keep: tuple[str, ..
                         F.col("c.snippet").alias("snippet"), *keep)
 
 
+def press_links(pages: DataFrame, badge: str = PRESS_BADGE) -> DataFrame:
+    """Every link to a publisher on each page: its number in document order, the press name without badge, its address."""
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for pid, html in zip(pdf["page_id"], pdf["html"]):
+                tree = _parsed(html)
+                links = (el for i, el in enumerate(tree.elements)
+                         if el.tag == "a" and not tree.in_raw(i) and {"info", "press"} <= set(el.classes()))
+                rows += [(int(pid), n, tree.text_of(el).replace(badge, ""), el.attrs.get("href")) for n, el in enumerate(links)]
+            yield pd.DataFrame(rows, columns=["page_id", "link_no", "press", "href"])
+
+    return pages.select("page_id", "html").mapInPandas(run, "page_id bigint, link_no int, press string, href string")
+
+
 def with_press_rule(cards: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule_no`` and ``label`` of the first rule whose fragment occurs in the press name.
 

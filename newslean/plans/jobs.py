@@ -73,7 +73,7 @@ def lexicon_scoring_job(spark: SparkSession, tables_dir: str, now: dt.datetime |
     accepted, rejected = score_category_items(read_table(spark, tables_dir, "search_responses"),
                                               read_table(spark, tables_dir, "lexicon_terms"))
     if not accepted.isEmpty():
-        _store(spark, tables_dir, out).append(accepted, now, order=["response_id", "pos"])
+        _store(spark, tables_dir, out).append(accepted, now, written=True)
     write_rejects(rejected, f"{out}/rejects")
     return accepted
 
@@ -159,7 +159,7 @@ def vector_feed_job(spark: SparkSession, tables_dir: str, now: dt.datetime | Non
                                 read_table(spark, tables_dir, "word_vectors"), f"{out}/anchors")
     scored = score_feed_items(read_table(spark, tables_dir, "search_responses"), anchors).checkpoint(eager=True)
     if not scored.isEmpty():
-        _store(spark, tables_dir, out).append(scored, now, order=["response_id", "pos"])
+        _store(spark, tables_dir, out).append(scored, now, written=True)
     feed_report(scored).write.parquet(f"{out}/report")
     return scored.select(*FEED_COLUMNS)
 
@@ -176,6 +176,7 @@ def rescore_articles(articles: DataFrame, lexicon: DataFrame, vectors: DataFrame
     broadcasts, and the merge is computed within each row, so the table is
     shuffled once and no join back is needed.  Only rows with a keyword and
     a non-zero cosine change; all others keep their stored values.
+    ``mentions_keyword`` tells which rows have a keyword.
     """
     vocab = vx.vocabulary(vectors)
     found = lx.first_keyword(articles, lexicon, F.col("title"), F.col("description"), out="found")
@@ -191,7 +192,7 @@ def rescore_articles(articles: DataFrame, lexicon: DataFrame, vectors: DataFrame
     scored = vx.dual_similarity(rows, "found", "_vector", vx.keyword_anchors(lexicon, vocab, fallback=False),
                                 vx.antonym_anchors(lexicon, vocab), threshold, dim=vocab.dim)
     with_new = (scored.withColumnRenamed("sim_cons", "new_cons").withColumnRenamed("sim_prog", "new_prog")
-                .withColumn("new_keyword", F.col("found"))
+                .withColumn("new_keyword", F.col("found")).withColumn("mentions_keyword", F.col("found").isNotNull())
                 .drop("bias_level", "vector_verdict", "scored", "_vector", "found"))
     for c in stored:
         with_new = with_new.withColumnRenamed(f"_stored_{c}", c)
@@ -222,16 +223,9 @@ def rescore_job(spark: SparkSession, tables_dir: str, vectors: DataFrame | None
                               read_table(spark, tables_dir, "word_vectors") if vectors is None else vectors)
     merged.write.parquet(f"{out}/articles")
     snapshot = spark.read.parquet(f"{out}/articles")
-    # The report reads the written snapshot; the keyword test is a cheap
-    # projection of the input, so the rescoring plan itself runs once.
-    read, updated = snapshot.agg(F.count(F.lit(1)), F.count_if("updated")).first()
-    articles = read_table(spark, tables_dir, "news_articles").select("title", "description")
-    found = lx.first_keyword(articles, read_table(spark, tables_dir, "lexicon_terms"),
-                             F.col("title"), F.col("description"), out="found")
-    no_keyword = found.agg(F.count_if(F.col("found").isNull())).first()[0]
-    spark.createDataFrame([(int(read), int(updated), int(no_keyword))],
-                          "rows_read bigint, rows_updated bigint, rows_without_keyword bigint").write.parquet(
-        f"{out}/report")
+    # The report reads the written snapshot, so the rescoring plan runs once.
+    snapshot.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("updated").alias("rows_updated"),
+                 F.count_if(~F.col("mentions_keyword")).alias("rows_without_keyword")).write.parquet(f"{out}/report")
     return snapshot.select("id", "sim_cons", "sim_prog", "bias_level", "vector_verdict", "detected_keyword",
                            "updated")
 
@@ -266,7 +260,7 @@ def collect_job(spark: SparkSession, tables_dir: str, total: int = 500, now: dt.
     rows = collect_items(read_table(spark, tables_dir, "search_responses"),
                          read_table(spark, tables_dir, "lexicon_terms"), total).checkpoint(eager=True)
     if not rows.isEmpty():
-        _store(spark, tables_dir, out).append(rows, now, order=["run_id", "query", "n"])
+        _store(spark, tables_dir, out).append(rows, now, written=True)
     return rows
 
 

@@ -219,6 +219,6 @@ def classify_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None =
                           read_table(spark, tables_dir, "news_articles"), model).checkpoint(eager=True)
     store = ArticleStore(spark, [table_path(tables_dir, "news_articles")], f"{out}/articles")
     if not rows.isEmpty():
-        store.append(rows.select("keyword", "title", "link", "content", "bias", "bias_score"), now, order=["link"])
+        store.append(rows.select("keyword", "title", "link", "content", "bias", "bias_score"), now, written=True)
     rows.groupBy("keyword").agg(F.count(F.lit(1)).alias("new_rows")).write.parquet(f"{out}/report")
     return rows

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslean.functions.text import remove_literal
+from newslean.functions.text import address_host, remove_literal
 from newslean.operators import articles as ax
 from newslean.operators import pages as px
 from newslean.operators.common import materialize_small
+from newslean.operators.vectors import CONS_LABEL, NEUTRAL_LABEL, PROG_LABEL
 from newslean.session import new_run_dir
 from newslean.sources.search import EDITORIAL_SUFFIX
 from newslean.sources.sinks import write_corpus_csv
@@ -108,6 +109,31 @@ def weak_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def press_profiles(result_pages: DataFrame, rules: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per publisher's host: its name, the side the press rules give it, and the verdicts of its stored articles.
+
+    The name is that of the host's first link on the result pages.  Both the
+    links and the articles are reduced to one row per host before they meet.
+    """
+    links = px.press_links(result_pages).withColumn("host", address_host(F.col("href"))).filter(F.col("host") != "")
+    presses = links.groupBy("host").agg(F.min_by("press", F.struct("page_id", "link_no")).alias("press"))
+    verdicts = (articles.select(address_host(F.col("link")).alias("host"), "vector_verdict", "bias_level")
+                .filter(F.col("host") != "").groupBy("host")
+                .agg(F.count(F.lit(1)).alias("articles"),
+                     *(F.count_if(F.col("vector_verdict") == v).alias(v.lower()) for v in (CONS_LABEL, PROG_LABEL, NEUTRAL_LABEL)),
+                     F.avg("bias_level").alias("mean_level")))
+    counts = ["articles", "cons", "prog", "neutral"]
+    return (px.with_press_rule(presses, rules).join(verdicts, "host", "left").fillna(0, counts)
+            .select("host", "press", F.col("label").cast("int").alias("label"), *counts, "mean_level"))
+
+
+def press_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile each publisher by the verdicts of its stored articles, next to the side that the press rules
+    assume for it, to test those rules.
+    """
+    return press_profiles(*(read_table(spark, tables_dir, name) for name in ("result_pages", "press_rules", "news_articles")))
+
+
 # Side names of the press labels: 1 conservative, 0 progressive.
 PRESS_SIDES = {1: "보수", 0: "진보"}
 

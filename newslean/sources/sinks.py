@@ -97,16 +97,17 @@ class ArticleStore:
         return best
 
     def append(self, rows: DataFrame, now: dt.datetime | None = None, batch: str | None = None,
-               order: list | None = None) -> DataFrame:
+               order: list | None = None, written: bool = False) -> DataFrame:
         """Append rows with new ids and an insertion time; return what was written.
 
         Ids continue above the stored maximum and are dense and distinct.  With
         ``order`` (a total order over the batch) they follow that order, so a
         rerun gives the same ids; without it they follow the batch's partition
         order.  Numbering runs in parallel on a checkpointed copy of the batch
-        (see ``with_ordinals``).  With ``batch`` the rows go to their own
+        (see ``with_ordinals``); with ``written`` the rows are such a copy
+        already and get no second one.  With ``batch`` the rows go to their own
         ``batch=`` folder, which a replay of that batch overwrites, so a
-        repeated batch leaves the table unchanged.  Empty input writes nothing.
+        repeated batch leaves the table unchanged.  Empty input adds no rows.
         """
         base = self.max_id(exclude_batch=batch)
         keep = [f for f in STORE_SCHEMA.fields if f.name not in ("id", "created_at")]
@@ -114,7 +115,7 @@ class ArticleStore:
         body = conform(rows, T.StructType(keep)) if not extra else rows.select(
             *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
               for f in keep], *extra)
-        numbered = with_ordinals(body, list(order or []), "_ordinal", start=base + 1)
+        numbered = with_ordinals(body, list(order or []), "_ordinal", start=base + 1, written=written)
         stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
         ordered = numbered.select(F.col("_ordinal").alias("id"), *[f.name for f in keep],
                                   stamp.alias("created_at")).select(*[f.name for f in STORE_SCHEMA.fields])

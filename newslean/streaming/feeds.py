@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from newslean.operators import pages as px
 from newslean.operators.classifier import StanceModel
+from newslean.operators.common import broadcast_if_small, materialize_small
 from newslean.sources.sinks import ArticleStore
 
 # Body element of an article page and the shortest body worth keeping.
@@ -86,14 +87,19 @@ def new_links_stream(pages: DataFrame, stored_links: DataFrame, sink: str, check
     table, or remembered by another batch with a smaller-or-equal page id,
     are left out; the rest (smallest page id per url) go to the batch's own
     folder.  ``remembered_links`` reads the final answer.
+
+    The batch's few candidates are broadcast after a size check and thin out
+    the stored links where they are read, so a batch never moves them all.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        cands = (passing_bodies(batch).groupBy("url").agg(F.min("page_id").alias("page_id"))
-                 .join(stored_links.select(F.col("link").alias("url")), "url", "left_anti"))
+        found, n = materialize_small(passing_bodies(batch).groupBy("url").agg(F.min("page_id").alias("page_id")))
+        wanted = broadcast_if_small(found.select("url"), rows=n)
+        known = stored_links.select(F.col("link").alias("url")).join(wanted, "url", "left_semi")
+        cands = found.join(known, "url", "left_anti")
         earlier = _other_batches(session, sink, batch_id)
         if earlier is not None:
-            e = earlier.select(F.col("url").alias("_url"), F.col("page_id").alias("_pid"))
+            e = earlier.join(wanted, "url", "left_semi").select(F.col("url").alias("_url"), F.col("page_id").alias("_pid"))
             cands = cands.join(e, (F.col("url") == F.col("_url")) & (F.col("_pid") <= F.col("page_id")),
                                "left_anti")
         cands.write.mode("overwrite").parquet(f"{sink}/batch=b{batch_id}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from newslean.operators import pages as px
+from newslean.plans import page_reports
 
 PAGES = "page_id long, url string, html string"
 
@@ -116,3 +117,17 @@ def test_press_rules_take_the_first_matching_rule(spark):
     got = {r["press"]: (r["rule_no"], r["label"]) for r in px.with_press_rule(cards, rules).collect()}
     assert got == {"Daily One": (1, 1), "Weekly Two": (3, 0), "Nobody": (None, None), None: (None, None)}
     assert px.label_by_press(cards, rules).count() == 2
+
+
+def test_press_profiles_count_verdicts_by_host(spark):
+    # Made-up publisher links: a port, capitals, a link without address and one inside a script.
+    pages = [(2, "u", '<a class="info press" href="https://One.example/b">Later name</a>'),
+             (1, "u", '<a class="press x info" href="http://one.example:80/a">Daily One언론사 선정</a><a class="info press">No address</a>'
+                      '<a class="info" href="https://other.example">other</a>'
+                      "<script>'<a class=\"info press\" href=\"https://fake.example\">Fake</a>'</script>"
+                      '<a class="info press" href="https://two.example?x=1">Weekly Two</a>'), (3, "u", None)]
+    rules = spark.createDataFrame([(1, "One", 1)], "rule_no int, fragment string, label int")
+    articles = spark.createDataFrame([("https://one.example/1", "CONS", 0.5), ("https://ONE.example/1", "PROG", None), (None, "CONS", 1.0),
+                                      ("https://unlisted.example/", "CONS", 1.0)], "link string, vector_verdict string, bias_level double")
+    got = {r["host"]: tuple(r)[1:] for r in page_reports.press_profiles(spark.createDataFrame(pages, PAGES), rules, articles).collect()}
+    assert got == {"one.example": ("Daily One", 1, 2, 1, 1, 0, 0.5), "two.example": ("Weekly Two", None, 0, 0, 0, 0, None)}

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from newslean.plans import jobs, stream_jobs
+from newslean.plans import jobs, model_reports, stream_jobs
 from tests.conftest import sorted_rows
 
 
@@ -83,3 +83,17 @@ def test_processing_time_trigger_gives_the_same_links(spark, tables, scratch_dir
     cols = ["url", "page_id"]
     assert sorted_rows(feeds.remembered_links(spark, f"{scratch_dir}/links").collect(), cols) == \
         sorted_rows(once.collect(), cols)
+
+
+def test_classify_stream_stores_what_the_batch_job_finds(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.01")
+    landing = _landing(spark, tables, "result_pages", 3, f"{scratch_dir}/landing")
+    run = f"{scratch_dir}/run"
+    cols = ["link", "title", "content", "bias", "bias_score"]
+    want = sorted_rows(model_reports.classify_job(spark, tables).collect(), cols)
+    assert len(want) > 1
+    assert sorted_rows(stream_jobs.classify_stream(spark, tables, pages_path=landing, run_dir=run).collect(), cols) == want
+    restarted = stream_jobs.classify_stream(spark, tables, pages_path=landing, run_dir=run)
+    assert sorted_rows(restarted.collect(), cols) == want
+    ids = [r["id"] for r in restarted.collect()]
+    assert len(set(ids)) == len(ids)
