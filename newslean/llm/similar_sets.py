@@ -44,7 +44,7 @@ class Blocks:
     def scheme(self, c: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Inner borders of the blocks, a code for each block, and how many small blocks a set leaves out."""
         both = 2 * (self.limits[c + 1] - 1)
-        apart = both - 2 * -(-self.percent * both // (100 + self.percent))  # shingles in which such sets can differ
+        apart = (100 - self.percent) * both // (100 + self.percent)  # shingles in which sets of so many or fewer can differ
         spare = (apart + 1) // 20
         blocks = apart + 1 + 2 * spare
         borders = np.array([(k << 64) // blocks for k in range(1, blocks)], dtype=np.uint64)
