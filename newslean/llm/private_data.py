@@ -28,6 +28,8 @@ CONTEXT_CHARS = 80
 LEAST_TEXTS = 2
 #: Share of an entity's information that a word may disclose before it is generalised, and before it is removed.
 GENERALISE, REMOVE = 0.5, 0.8
+#: Hashes of texts up to this number are broadcast.
+BROADCAST_KEYS = 1_000_000
 
 _WORD = r"[\p{L}\p{N}]+"
 
@@ -86,6 +88,14 @@ def _all_spans() -> Column:
     return F.concat(*(_moved(F.col(kind), F.lit(0), kind=F.lit(kind)) for kind in PATTERNS))
 
 
+def _different_texts(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """Every text once, as ``text``, and how many there are; only texts that have copies are shuffled."""
+    rows = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
+    sizes = materialize(rows.groupBy("doc").agg(F.count("*").alias("rows")))
+    copied = broadcast_if_small(sizes.where("rows > 1").select("doc"), BROADCAST_KEYS)
+    return rows.join(copied, "doc", "left_anti").union(rows.join(copied, "doc").dropDuplicates(["doc"])).select("text"), sizes.count()
+
+
 def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", context: int = CONTEXT_CHARS, least: int = LEAST_TEXTS,
                     threshold: float = GENERALISE) -> DataFrame:
     """Words near an entity that disclose it: ``doc``, ``start``, ``end``, ``disclosure``.
@@ -94,7 +104,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", conte
     texts apart), ``text`` and ``spans``. A word's disclosure of an entity is
     their pointwise mutual information over the documents of the corpus,
     divided by the entity's own information: 1 for a word that occurs only
-    where the entity does. Repeated texts count once beside entities.
+    where the entity does. Repeated texts count once.
     """
     near = (found.dropDuplicates(["doc"]).select("doc", "text", F.explode("spans").alias("e"))
             .select("doc", F.concat("e.kind", F.lit(":"), F.lower("e.found")).alias("entity"), F.greatest(F.col("e.start") - context, F.lit(0)).alias("from"),
@@ -108,9 +118,10 @@ def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", conte
     wanted = broadcast_if_small(pairs.select("word").distinct())
     if pairs.isEmpty():
         return words.select("doc", "start", "end", F.lit(0.0).alias("disclosure")).limit(0)
-    spread = (docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))).alias("word"))
+    texts, total = _different_texts(docs, text)
+    spread = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
               .join(wanted, "word").groupBy("word").agg(F.count("*").alias("word_texts")))
-    total = F.lit(float(docs.count()))
+    total = F.lit(float(total))
     shared = F.log(total * F.col("both") / (F.col("word_texts") * F.col("entity_texts")))
     told = (pairs.join(broadcast_if_small(materialize(spread)), "word")
             .withColumn("disclosure", shared / F.log(F.greatest(total, F.lit(2.0)) / F.col("entity_texts") + 1e-9))
