@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
 form. Masking them is not enough where other words of the text point to the
-same person: how often a word stands near an entity, compared with how often
+same person: how often a word and an entity share a text, compared with how often
 either occurs in the whole corpus, tells how much of the entity the word
 discloses. Words that disclose too much are generalised or removed. All of
 this runs as DataFrame operations.
@@ -22,8 +22,6 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Characters on each side of an entity in which words are weighed.
-CONTEXT_CHARS = 80
 #: An entity and a word must meet in so many different texts before their frequency means anything.
 LEAST_TEXTS = 2
 #: Share of an entity's information that a word may disclose before it is generalised, and before it is removed.
@@ -32,6 +30,8 @@ GENERALISE, REMOVE = 0.5, 0.8
 BROADCAST_KEYS = 1_000_000
 
 _WORD = r"[\p{L}\p{N}]+"
+#: A few hundred characters and the rest of their last word.
+_PIECE = r"(?s).{1,400}[\p{L}\p{N}]*+"
 
 
 def _is_real(kind: str, found: Column) -> Column:
@@ -88,6 +88,11 @@ def _all_spans() -> Column:
     return F.concat(*(_moved(F.col(kind), F.lit(0), kind=F.lit(kind)) for kind in PATTERNS))
 
 
+def _broadcast_lists(rows: DataFrame, lists: str) -> DataFrame:
+    """Broadcast ``rows`` if they are small, by the mean length of their column ``lists``."""
+    return broadcast_if_small(rows, row_bytes=64 + int(48 * (rows.agg(F.avg(F.size(lists))).first()[0] or 0)))
+
+
 def _different_texts(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     """Every text once, as ``text``, and how many there are; only texts that have copies are shuffled."""
     rows = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
@@ -96,44 +101,56 @@ def _different_texts(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     return rows.join(copied, "doc", "left_anti").union(rows.join(copied, "doc").dropDuplicates(["doc"])).select("text"), sizes.count()
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", context: int = CONTEXT_CHARS, least: int = LEAST_TEXTS,
-                    threshold: float = GENERALISE) -> DataFrame:
-    """Words near an entity that disclose it: ``doc``, ``start``, ``end``, ``disclosure``.
+def _words(text: str) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))), F.lower))
+
+
+def _placed_words(texts: DataFrame) -> DataFrame:
+    """Every word of every text: ``doc``, ``start``, ``end`` and ``word`` in lower case; long texts are read in pieces."""
+    pieces = texts.select("doc", F.explode(_matches(F.col("text"), _PIECE)).alias("piece"))
+    return (pieces.select("doc", F.explode(_moved(_matches(F.col("piece.found"), _WORD), F.col("piece.start"))).alias("w"))
+            .select("doc", "w.start", "w.end", F.lower("w.found").alias("word")))
+
+
+def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", least: int = LEAST_TEXTS, threshold: float = GENERALISE) -> DataFrame:
+    """Words in texts with an entity that disclose it, wherever they stand: ``doc``, ``start``, ``end``, ``disclosure``.
 
     ``found`` has a row per document with entities: ``doc`` (a hash that tells
     texts apart), ``text`` and ``spans``. A word's disclosure of an entity is
     their pointwise mutual information over the documents of the corpus,
     divided by the entity's own information: 1 for a word that occurs only
-    where the entity does. Repeated texts count once.
+    where the entity does. Repeated texts count once. Parts of an address
+    are words too, so a name in it is found where it stands alone.
+
+    Entities that occur in the same texts are disclosed by the same words, so
+    they are weighed as one.
     """
-    near = (found.dropDuplicates(["doc"]).select("doc", "text", F.explode("spans").alias("e"))
-            .select("doc", F.concat("e.kind", F.lit(":"), F.lower("e.found")).alias("entity"), F.greatest(F.col("e.start") - context, F.lit(0)).alias("from"),
-                    F.col("e.start").alias("start"), F.col("e.end").alias("end"), "text"))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc").alias("entity_texts")).where(F.col("entity_texts") >= least)
-    near = near.join(broadcast_if_small(materialize(entities)), "entity")
-    sides = [(F.col("from"), F.expr("substring(text, from + 1, start - from)")), (F.col("end"), F.expr(f"substring(text, end + 1, {context})"))]
-    words = near.select("doc", "entity", "entity_texts", F.explode(F.concat(*(_moved(_matches(part, _WORD), at) for at, part in sides))).alias("w"))
-    words = materialize(words.select("doc", "entity", "entity_texts", "w.start", "w.end", F.lower("w.found").alias("word")).distinct())
-    pairs = materialize(words.groupBy("entity", "word", "entity_texts").agg(F.count_distinct("doc").alias("both")).where(F.col("both") >= least))
-    wanted = broadcast_if_small(pairs.select("word").distinct())
+    held = materialize(found.select("doc", F.explode("spans").alias("e")).select("doc", F.concat("e.kind", F.lit(":"), F.lower("e.found")).alias("entity")).distinct())
+    same = F.struct(F.count("*").alias("n"), F.bit_xor("doc").alias("high"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("low"))
+    entities = materialize(held.groupBy("entity").agg(same.alias("texts")).where(F.col("texts.n") >= least))
+    owners = materialize(held.join(broadcast_if_small(entities), "entity").groupBy("doc").agg(F.collect_set("texts").alias("owners")))
+    found = materialize(found.select("doc", "text").dropDuplicates(["doc"]).join(_broadcast_lists(owners, "owners"), "doc"))
+    beside = found.select("doc", "owners", F.explode(_words("text")).alias("word")).select("doc", "word", F.explode("owners").alias("texts"))
+    pairs = materialize(beside.groupBy("texts", "word").agg(F.count("*").alias("both")).where(F.col("both") >= least))
     if pairs.isEmpty():
-        return words.select("doc", "start", "end", F.lit(0.0).alias("disclosure")).limit(0)
+        return _placed_words(found).select("doc", "start", "end", F.lit(0.0).alias("disclosure")).limit(0)
     texts, total = _different_texts(docs, text)
-    spread = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
-              .join(wanted, "word").groupBy("word").agg(F.count("*").alias("word_texts")))
+    spread = texts.select(F.explode(_words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("word_texts")).where(F.col("word_texts") >= least)
     total = F.lit(float(total))
-    shared = F.log(total * F.col("both") / (F.col("word_texts") * F.col("entity_texts")))
-    told = (pairs.join(broadcast_if_small(materialize(spread)), "word")
-            .withColumn("disclosure", shared / F.log(F.greatest(total, F.lit(2.0)) / F.col("entity_texts") + 1e-9))
-            .where(F.col("disclosure") >= threshold).select("entity", "word", "disclosure"))
-    return words.join(broadcast_if_small(materialize(told)), ["entity", "word"]).groupBy("doc", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    shared = F.log(total * F.col("both") / (F.col("word_texts") * F.col("texts.n")))
+    told = materialize(pairs.join(broadcast_if_small(materialize(spread)), "word")
+                       .withColumn("disclosure", shared / F.log(F.greatest(total, F.lit(2.0)) / F.col("texts.n") + 1e-9))
+                       .where(F.col("disclosure") >= threshold).select("texts", "word", "disclosure"))
+    revealing = materialize(beside.join(broadcast_if_small(told), ["texts", "word"]).groupBy("doc", "word").agg(F.max("disclosure").alias("disclosure")))
+    return _placed_words(found).join(broadcast_if_small(revealing), ["doc", "word"]).select("doc", "start", "end", "disclosure")
 
 
 def private_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """All spans to mask in every document.
 
     Returns the id, ``doc`` (a hash of id and text), one array per kind and
-    ``terms``, the words that disclose an entity near them, with start, end
+    ``terms``, the words that disclose an entity of the text, with start, end
     and disclosure, by start. Every row of ``docs`` gives one row. Terms
     inside an entity's own span are left out.
     """
@@ -146,7 +163,7 @@ def private_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", **opt
     terms = (revealing_words(docs, found, text, **options).join(broadcast_if_small(some, row_bytes=256), "doc")
              .where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
              .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
-    return (spans.join(broadcast_if_small(materialize(terms), row_bytes=256), "doc", "left")
+    return (spans.join(_broadcast_lists(materialize(terms), "terms"), "doc", "left")
             .withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,disclosure:double>>")))
             .withColumnRenamed("id", id))
 
@@ -169,5 +186,5 @@ def sanitised(docs: DataFrame, id: str = "doc_id", text: str = "text", remove: f
         F.greatest(a["at"], m["end"]).alias("at"),
         F.when(m["end"] <= a["at"], a["out"]).otherwise(F.concat(a["out"], F.substring(whole, a["at"] + 1, F.greatest(m["start"] - a["at"], F.lit(0))), m["mask"])).alias("out")))
     clean = F.concat(done["out"], F.substring(whole, done["at"] + 1, F.length(whole)))
-    return (docs.withColumn("doc", F.xxhash64(text)).join(broadcast_if_small(masks, row_bytes=256), "doc", "left")
+    return (docs.withColumn("doc", F.xxhash64(text)).join(_broadcast_lists(masks, "marks"), "doc", "left")
             .withColumn(text, F.when(F.col("marks").isNotNull(), clean).otherwise(whole)).select(*docs.columns))
