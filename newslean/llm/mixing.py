@@ -90,10 +90,10 @@ def mix_plan(measured: DataFrame, weights=repeated_weights, share: float = MIX_S
 
 
 def _with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the plan's columns and ``copies``, how often the mix takes each document."""
-    again = F.coalesce(F.struct("key", "id") <= F.col("last"), F.lit(False)) & (F.col("size") > 0)
+    """Add the plan's columns and ``copies``, how often the mix takes each document; texts without words come once."""
+    again = F.coalesce(F.struct("key", "id") <= F.col("last"), F.lit(False))
     return (measured.alias("m").join(broadcast_if_small(plan).alias("p"), F.col("m.source").eqNullSafe(F.col("p.source"))).drop(F.col("p.source"))
-            .withColumn("copies", F.col("passes") + again.cast("int")))
+            .withColumn("copies", F.when(F.col("size") > 0, F.col("passes") + again.cast("int")).otherwise(1)))
 
 
 def mix_counts(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", quality: Column | None = None,
