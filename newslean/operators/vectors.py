@@ -370,12 +370,24 @@ def probe_keywords(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 # ------------------------------------------------------------------ training
 
+# Word vectors are trained in one partition per so many texts, and in no fewer
+# than the least number.
+TEXTS_PER_PARTITION = 25_000
+LEAST_TRAINING_PARTITIONS = 4
+
+
+def training_partitions(texts: DataFrame) -> int:
+    """In how many partitions ``texts`` are trained: by their number alone, so the result is the same on every machine."""
+    return max(LEAST_TRAINING_PARTITIONS, -(-texts.count() // TEXTS_PER_PARTITION))
+
+
 def train_vectors(texts: DataFrame, text: Column, dim: int = 32, min_count: int = 5, seed: int = 42,
-                  partitions: int = 4, max_iter: int = 10) -> DataFrame:
+                  partitions: int | None = None, max_iter: int = 10) -> DataFrame:
     """Learn word vectors with MLlib Word2Vec over letter-run tokens.
 
     The result depends on ``partitions`` and ``max_iter``, so neither follows
-    the machine.  The driver holds the vocabulary and two vectors per word.
+    the machine; by default the partitions grow with the number of texts.
+    The driver holds the vocabulary and two vectors per word.
 
     Returns (word, vector array<float>) for every token seen at least
     ``min_count`` times, usable as a word-vector table.
@@ -385,6 +397,6 @@ def train_vectors(texts: DataFrame, text: Column, dim: int = 32, min_count: int
 
     docs = texts.select(letter_runs(text).alias("tokens"))
     model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens",
-                     numPartitions=partitions, maxIter=max_iter).fit(docs)
+                     numPartitions=partitions or training_partitions(texts), maxIter=max_iter).fit(docs)
     return model.getVectors().select(
         "word", F.transform(vector_to_array("vector"), lambda x: x.cast("float")).alias("vector"))

@@ -76,3 +76,13 @@ def test_trained_vectors_bring_words_of_one_context_together(spark):
     assert set(learned) == {"apple", "pear", "plum", "iron", "zinc", "lead"}
     cosine = lambda a, b: sum(x * y for x, y in zip(learned[a], learned[b])) / (sum(x * x for x in learned[a]) * sum(y * y for y in learned[b])) ** 0.5
     assert cosine("apple", "pear") > cosine("apple", "zinc") + 0.2
+
+
+def test_training_spreads_as_the_texts_grow(spark, monkeypatch):
+    from pyspark.ml import feature
+
+    used, fit = [], feature.Word2Vec.fit
+    monkeypatch.setattr(feature.Word2Vec, "fit", lambda self, docs: used.append(self.getNumPartitions()) or fit(self, docs))
+    for rows in (10, 150_000):
+        vx.train_vectors(spark.range(rows).select(F.lit("apple pear").alias("t")), F.col("t"), dim=2, min_count=1, max_iter=1)
+    assert used == [4, 6]
