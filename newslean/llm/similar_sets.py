@@ -18,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslean.llm.components import components
@@ -28,6 +28,8 @@ from newslean.operators.common import broadcast_if_small, materialize
 
 #: Bits of the sketch that is kept beside every entry of a list.
 SMALL_BITS = 256
+#: Orders of its shingles in which a set is cut before single shingles are listed.
+CUTS = 6
 #: Document ids up to this number are broadcast as 8-byte keys.
 BROADCAST_IDS = 1_000_000
 
@@ -50,20 +52,34 @@ class Blocks:
         borders = np.array([(k << 64) // blocks for k in range(1, blocks)], dtype=np.uint64)
         return borders, mixed((np.arange(blocks, dtype=np.uint64) << np.uint64(8)) + np.uint64(c + 1)), spare
 
-    def keys(self, shingles: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """The index lists of one set; ``sums``: running sums of its shingles' codes, from 0.
+    def keys(self, shingles: np.ndarray) -> np.ndarray:
+        """The index lists of one set.
 
         A set of size class c is listed as a larger set of c and as a smaller
         one of c + 1. The smallest blocks, which many sets share by chance,
         are left out; enough further blocks are the same to make up for them.
+
+        An empty block is never listed. Sets with more empty blocks than they
+        leave out are cut again in another order of the shingles, until one
+        cut fills enough blocks. Similar sets meet in the first cut that
+        suits one of them. If none does, single shingles are listed: of those
+        that come first, one is the same in both sets.
         """
         c = int(np.searchsorted(self.limits, len(shingles), "right")) - 1
         out = []
         for scheme in (c, c + 1):
             borders, codes, spare = self.scheme(scheme)
-            at = np.concatenate(([0], np.searchsorted(shingles, borders), [len(shingles)]))
-            keys = mixed(sums[at[1:]] - sums[at[:-1]] + codes)
-            out.append(keys[np.argsort(np.diff(at), kind="stable")[spare:]] if spare else keys)
+            for cut in range(CUTS):
+                own = shingles if not cut else np.sort(mixed(shingles + np.uint64(cut)))
+                sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(own))))
+                at = np.concatenate(([0], np.searchsorted(own, borders), [len(own)]))
+                sizes = np.diff(at)
+                order = np.argsort(sizes, kind="stable")[spare:]
+                out.append(mixed(sums[at[1:]] - sums[at[:-1]] + codes + np.uint64(cut))[order[sizes[order] > 0]])
+                if sizes[order[0]]:
+                    break
+            else:
+                out.append(mixed(shingles[:len(codes) - 2 * spare] + codes[0] + np.uint64(CUTS)))
         return np.concatenate(out)
 
 
@@ -141,8 +157,7 @@ def _listed(docs: DataFrame, id: str, text: str, words: int, percent: int) -> Da
     def index(batches):
         blocks = Blocks(percent)
         for batch in small_batches(batches, 1):
-            keys = [blocks.keys(s, np.concatenate(([np.uint64(0)], np.cumsum(mixed(s))))).view(np.int64) if len(s) else np.zeros(0, np.int64)
-                    for s in _shingle_sets(batch.column(1), words)]
+            keys = [blocks.keys(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in _shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(keys)], names=["id", "keys"])
 
     return docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(index, "id bigint, keys array<bigint>")
@@ -170,6 +185,15 @@ def _linked(pairs: DataFrame, docs: DataFrame, id: str, text: str, words: int, p
             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def _of_several(lists: DataFrame, value: str, least: str) -> DataFrame:
+    """The lists (rows with the same ``key``) that hold several values, with the smallest as ``least``.
+
+    The values are summed up before they are shuffled, so no task receives a whole long list.
+    """
+    keys = materialize(lists.groupBy("key").agg(F.min(value).alias(least), F.max(value).alias("_most")).where(f"`{least}` < _most").drop("_most"))
+    return lists.join(broadcast_if_small(keys, BROADCAST_IDS), "key")
+
+
 def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by shingle similarity.
 
@@ -197,9 +221,7 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
     repeats = broadcast_if_small(materialize(repeats), BROADCAST_IDS)
     # The keys are made from the texts again rather than stored: they are larger than the texts.
     lists = _listed(docs, id, text, words, percent).where("id is not null").join(repeats, "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    own = Window.partitionBy("key")
-    lists = stored(lists.withColumns({"least": F.min("id").over(own), "most": F.max("id").over(own)})
-                   .where("least < most").select("key", "id", "least"), "shingle-lists")
+    lists = stored(_of_several(lists, "id", "least"), "shingle-lists")
     wanted = materialize(lists.select("id").distinct())
     half = F.size("sketch") / 2
     sketches = stored(index.join(broadcast_if_small(wanted, BROADCAST_IDS), "id", "left_semi").select("id", "n", "small", "sketch", F.when(half >= 1, F.zip_with(
@@ -212,10 +234,9 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
     first = _possible(first, sketches, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = materialize(_linked(first, docs, id, text, words, percent))
     group = components(links)
-    open_lists = stored(lists.select("key", "id").join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
-                        .select("key", "id", F.coalesce("component", "id").alias("group"))
-                        .withColumns({"from": F.min("group").over(own), "to": F.max("group").over(own)})
-                        .where("from < to").select("key", "id", "group"), "open-lists").join(small, "id")
+    grouped = (lists.select("key", "id").join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
+               .select("key", "id", F.coalesce("component", "id").alias("group")))
+    open_lists = stored(_of_several(grouped, "group", "from").drop("from"), "open-lists").join(small, "id")
     rest = (open_lists.alias("l").join(open_lists.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
                                        & (F.col("l.group") != F.col("r.group")) & _may_link_by_small(percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
