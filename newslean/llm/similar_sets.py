@@ -18,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslean.llm.components import components
@@ -28,6 +28,8 @@ from newslean.operators.common import broadcast_if_small, materialize
 
 #: Bits of the sketch that is kept beside every entry of a list.
 SMALL_BITS = 256
+#: One in so many documents is read to find the lists that are too long for one task; each of these is split into so many parts.
+SAMPLED, LIST_PARTS = 128, 256
 #: Orders of its shingles in which a set is cut before single shingles are listed.
 CUTS = 6
 #: Document ids up to this number are broadcast as 8-byte keys.
@@ -47,7 +49,7 @@ class Blocks:
         """Inner borders of the blocks, a code for each block, and how many small blocks a set leaves out."""
         both = 2 * (self.limits[c + 1] - 1)
         apart = (100 - self.percent) * both // (100 + self.percent)  # shingles in which sets of so many or fewer can differ
-        spare = (apart + 1) // 20
+        spare = (apart + 1) // 10
         blocks = apart + 1 + 2 * spare
         borders = np.array([(k << 64) // blocks for k in range(1, blocks)], dtype=np.uint64)
         return borders, mixed((np.arange(blocks, dtype=np.uint64) << np.uint64(8)) + np.uint64(c + 1)), spare
@@ -185,13 +187,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, id: str, text: str, words: int, p
             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _of_several(lists: DataFrame, value: str, least: str) -> DataFrame:
-    """The lists (rows with the same ``key``) that hold several values, with the smallest as ``least``.
+def _long_lists(lists: DataFrame, rows: int) -> DataFrame:
+    """The lists (``key``) that hold a notable share of all documents, each with one ``member``.
 
-    The values are summed up before they are shuffled, so no task receives a whole long list.
+    They are found in the lists of a sample of all ``rows`` documents. That
+    decides only how many tasks share a list and which of its documents the
+    others are compared with first.
     """
-    keys = materialize(lists.groupBy("key").agg(F.min(value).alias(least), F.max(value).alias("_most")).where(f"`{least}` < _most").drop("_most"))
-    return lists.join(broadcast_if_small(keys, BROADCAST_IDS), "key")
+    return materialize(lists.groupBy("key").agg(F.min("id").alias("member"), F.count("*").alias("n")).where(F.col("n") >= max(8, rows // SAMPLED // 1000)).drop("n"))
 
 
 def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -220,23 +223,29 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
     repeats = known.groupBy("id").agg(F.every(F.coalesce(F.col("first") < F.col("id"), F.lit(False))).alias("only")).where("only").select("id")
     repeats = broadcast_if_small(materialize(repeats), BROADCAST_IDS)
     # The keys are made from the texts again rather than stored: they are larger than the texts.
-    lists = _listed(docs, id, text, words, percent).where("id is not null").join(repeats, "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    lists = stored(_of_several(lists, "id", "least"), "shingle-lists")
+    lists, sampled = (_listed(some, id, text, words, percent).where("id is not null").join(repeats, "id", "left_anti").select("id", F.explode("keys").alias("key"))
+                      for some in (docs, docs.where(F.pmod(F.xxhash64(id), F.lit(SAMPLED)) == 0)))
+    long = broadcast_if_small(_long_lists(sampled, index.count()), BROADCAST_IDS)
+    own = Window.partitionBy("key", F.when(F.col("member").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(LIST_PARTS))))
+    lists = stored(lists.join(long, "key", "left").withColumns({"least": F.coalesce("member", F.min("id").over(own)), "most": F.max("id").over(own)})
+                   .where("member is not null or least < most").select("key", "id", "least"), "shingle-lists")
     wanted = materialize(lists.select("id").distinct())
     half = F.size("sketch") / 2
     sketches = stored(index.join(broadcast_if_small(wanted, BROADCAST_IDS), "id", "left_semi").select("id", "n", "small", "sketch", F.when(half >= 1, F.zip_with(
         F.slice("sketch", 1, half.cast("int")), F.slice("sketch", half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))).alias("folded")), "shingle-sketches")
     small = sketches.select("id", "n", "small")
 
-    first = (lists.where("least < id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    first = (lists.where("least != id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
              .join(small.alias("l"), F.col("a") == F.col("l.id")).join(small.alias("r"), F.col("b") == F.col("r.id"))
              .where(_may_link_by_small(percent)).select("a", "b"))
     first = _possible(first, sketches, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = materialize(_linked(first, docs, id, text, words, percent))
     group = components(links)
+    # These lists are few, so their groups are summed up before the rows are shuffled.
     grouped = (lists.select("key", "id").join(broadcast_if_small(group, BROADCAST_IDS), lists["id"] == group["node"], "left")
                .select("key", "id", F.coalesce("component", "id").alias("group")))
-    open_lists = stored(_of_several(grouped, "group", "from").drop("from"), "open-lists").join(small, "id")
+    several = materialize(grouped.groupBy("key").agg(F.min("group").alias("from"), F.max("group").alias("to")).where("from < to").select("key"))
+    open_lists = stored(grouped.join(broadcast_if_small(several, BROADCAST_IDS), "key"), "open-lists").join(small, "id")
     rest = (open_lists.alias("l").join(open_lists.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
                                        & (F.col("l.group") != F.col("r.group")) & _may_link_by_small(percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
