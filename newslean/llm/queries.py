@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslean.llm import chat, decontamination, mixing, private_data, sharding, similar_sets, token_counts, toxicity, vector_search, warc
+from newslean.llm import (chat, decontamination, manifest, mixing, periodic_runs, private_data, sharding, similar_sets, token_counts, toxicity,
+                          url_filter, vector_search, warc)
 
 #: Tokenizer files; the folder that holds them is named by this environment variable.
 TOKENIZERS, VOCABULARY = "TOKENIZER_DIR", "byte_bpe_50k.json"
@@ -88,3 +89,32 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     words = F.aggregate(F.transform(spans, lambda x, i: F.when(i % 4 == 1, x).when(i % 4 == 0, -x).otherwise(0)), F.lit(0).cast("bigint"), lambda a, b: a + b)
     return hits.select("doc_id", F.col("benchmark_words").alias("n_words"), words.alias("n_hit"), F.size("benchmark_items").cast("bigint").alias("n_items"),
                        F.sha2(F.array_join("benchmark_items", ","), 256).alias("items_sha256"), (words > 0).alias("contaminated"))
+
+
+def manifest_checks(docs: DataFrame, received_chars: str) -> DataFrame:
+    """Prove of every document that it belongs to the dataset, and check the copy of it that somebody received.
+
+    The copies differ from the documents at most in the number of characters
+    stated with them, which column ``received_chars`` holds.
+    """
+    digests = docs.select("doc_id", "lang", *(manifest.row_digest("doc_id", "source", "lang", chars, "text").alias(name)
+                                              for name, chars in (("leaf", "n_chars"), ("received", received_chars))))
+    proofs = manifest.build_manifest(digests, "leaf", group="lang", order="doc_id").proofs()
+    others = F.flatten(F.transform("steps", lambda step: step["others"]))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(others, ""), 256).alias("proof_sha256"),
+                          manifest.folded(F.col("received"), F.col("steps")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def judged_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Whether the address of every page is allowed, and by which rule."""
+    return url_filter.judged_urls(pages, rules, keep=["page_id"])
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages of every document that repeat themselves, and a digest of the text without the repeats."""
+    best = F.col("strongest_run")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return periodic_runs.periodic_runs(docs, keep=["doc_id"]).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
