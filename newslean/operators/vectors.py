@@ -370,33 +370,88 @@ def probe_keywords(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 # ------------------------------------------------------------------ training
 
-# Word vectors are trained in one partition per so many texts, and in no fewer
-# than the least number.
-TEXTS_PER_PARTITION = 25_000
-LEAST_TRAINING_PARTITIONS = 4
+# Words that stand at most so far apart count as neighbours, the nearer the more.
+NEIGHBOUR_DISTANCE = 5
+# How strongly any two neighbours go together at least, so that no word is left without a vector.
+LEAST_LINK = 0.01
 
 
-def training_partitions(texts: DataFrame) -> int:
-    """In how many partitions ``texts`` are trained: by their number alone, so the result is the same on every machine."""
-    return max(LEAST_TRAINING_PARTITIONS, -(-texts.count() // TEXTS_PER_PARTITION))
+def neighbour_links(texts: DataFrame, text: Column, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The words seen at least ``min_count`` times, and how strongly each goes with its neighbours.
 
-
-def train_vectors(texts: DataFrame, text: Column, dim: int = 32, min_count: int = 5, seed: int = 42,
-                  partitions: int | None = None, max_iter: int = 10) -> DataFrame:
-    """Learn word vectors with MLlib Word2Vec over letter-run tokens.
-
-    The result depends on ``partitions`` and ``max_iter``, so neither follows
-    the machine; by default the partitions grow with the number of texts.
-    The driver holds the vocabulary and two vectors per word.
-
-    Returns (word, vector array<float>) for every token seen at least
-    ``min_count`` times, usable as a word-vector table.
+    The links (``word``, ``near``, ``weight``) lie in both directions.
+    ``weight`` is the logarithm of how much more often the two are neighbours
+    than their frequencies alone would make them.
+    """
+    runs = texts.select(letter_runs(text).alias("runs"))
+    words = materialize(runs.select(F.explode("runs").alias("word")).groupBy("word").count().where(F.col("count") >= min_count).select("word"))
+
+    def apart(d: int) -> Column:
+        rest = F.greatest(F.size("runs") - d, F.lit(0))
+        both = F.arrays_zip(F.slice("runs", F.lit(1), rest).alias("a"), F.slice("runs", F.lit(1 + d), rest).alias("b"))
+        return F.transform(both, lambda p: F.struct(F.least(p["a"], p["b"]).alias("word"), F.greatest(p["a"], p["b"]).alias("near"), F.lit(1 / d).alias("n")))
+
+    pairs = F.concat(*map(apart, range(1, NEIGHBOUR_DISTANCE + 1)))
+    counts = runs.select(F.explode(pairs).alias("p")).groupBy("p.word", "p.near").agg(F.sum("p.n").alias("n"))
+    counts = counts.join(words, "word", "left_semi").join(words.select(F.col("word").alias("near")), "near", "left_semi")
+    counts = materialize(counts.select("word", "near", "n").union(counts.where("word != near").select("near", "word", "n")))
+    sums = materialize(counts.groupBy("word").agg(F.sum("n").alias("own")))
+    total = scalar(sums.agg(F.sum("own")), 0.0)
+    lift = F.log(F.col("n") * total / F.col("own") / F.col("other"))
+    return words, (counts.join(sums, "word").join(sums.select(F.col("word").alias("near"), F.col("own").alias("other")), "near")
+                   .select("word", "near", F.greatest(lift, F.lit(LEAST_LINK)).alias("weight")))
+
+
+def _products(vectors: DataFrame, dim: int) -> np.ndarray:
+    """The ``dim`` x ``dim`` matrix of products between the components, summed over all rows."""
+    def of_part(batches):
+        total = np.zeros((dim, dim))
+        for batch in batches:
+            if len(batch):
+                rows = np.vstack(batch["vector"])
+                total += rows.T @ rows
+        yield pd.DataFrame({"place": np.arange(dim * dim), "value": total.ravel()})
+
+    sums = vectors.select("vector").mapInPandas(of_part, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    out = np.zeros(dim * dim)
+    for row in sums.collect():
+        out[row["place"]] = row["value"]
+    return out.reshape(dim, dim)
+
+
+def _turned(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Every vector times a small matrix."""
+    def turn(batches):
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(vector=list(np.vstack(batch["vector"]) @ matrix))
+
+    return vectors.mapInPandas(turn, "word string, vector array<double>")
+
+
+def train_vectors(texts: DataFrame, text: Column, dim: int = 32, min_count: int = 5, seed: int = 42, rounds: int = 5) -> DataFrame:
+    """Learn word vectors from which words stand near each other.
+
+    The matrix of neighbour links is factorised by subspace iteration: each
+    round sums every word's neighbours' vectors, a join and an aggregation,
+    and straightens the result with a ``dim`` x ``dim`` matrix. That matrix is
+    all that reaches the driver, whatever the number of words and texts.
+
+    Returns (word, vector array<float>) for every run of letters or digits
+    seen at least ``min_count`` times, usable as a word-vector table. A word
+    that never has a neighbour gets a zero vector.
     """
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
-
-    docs = texts.select(letter_runs(text).alias("tokens"))
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens",
-                     numPartitions=partitions or training_partitions(texts), maxIter=max_iter).fit(docs)
-    return model.getVectors().select(
-        "word", F.transform(vector_to_array("vector"), lambda x: x.cast("float")).alias("vector"))
+    words, links = neighbour_links(texts, text, min_count)
+    links = materialize(links)
+    start = [(F.pmod(F.xxhash64("word", F.lit(seed), F.lit(k)), F.lit(1 << 20)) / float(1 << 19) - 1.0) for k in range(dim)]
+    vectors = words.select("word", F.array(*start).alias("vector"))
+    for step in range(rounds):
+        near = links.join(vectors.withColumnRenamed("word", "near"), "near")
+        summed = near.groupBy("word").agg(*V.weighted_vector_sum("vector", "weight", dim)).withColumn("one", F.lit(1.0))
+        summed = materialize(summed.select("word", V.assemble(dim, "one").alias("vector")))
+        strength, axes = np.linalg.eigh(_products(summed, dim))
+        real = strength > 1e-9 * max(strength.max(), 1e-300)  # fewer words than dimensions leave some empty
+        scale = np.where(real, np.where(real, strength, 1.0) ** (-0.25 if step == rounds - 1 else -0.5), 0.0)
+        vectors = _turned(summed, axes * scale)
+    return words.join(vectors, "word", "left").select(
+        "word", F.coalesce(F.transform("vector", lambda x: x.cast("float")), F.array_repeat(F.lit(0.0).cast("float"), dim)).alias("vector"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from newslean.functions import vectors as VF
 from newslean.functions.text import joined_text, strip_ws
 from newslean.operators import lexicon as lx
+from newslean.operators.articles import LABEL_CONS, LABEL_PROG
+from newslean.operators.counterparts import counterparts
 from newslean.plans import lexicon_reports as lr
 from newslean.operators import vectors as vx
 from newslean.operators.common import broadcast_if_small, gather_bounded, materialize, scalar
@@ -172,6 +174,22 @@ def similar_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
     return vx.similar_words(vocab, probes, k)
 
 
+def counterpart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each classified article the most similar one of the opposing side on the same keyword, saved as a table.
+
+    It lets a reader see how the other side tells the story.
+    """
+    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("content", F.lit("")))
+    articles = (read_table(spark, tables_dir, "news_articles").where(F.col("keyword").isNotNull() & F.col("bias").isin(LABEL_CONS, LABEL_PROG))
+                .select("id", "keyword", F.col("bias").alias("side"), "link", text.alias("text")))
+    vocab = _vocab(spark, tables_dir)
+    vectors = vx.article_vectors(vx.tokens(articles, ["id"], F.col("text"), vocab), ["id"], vocab)
+    found = counterparts(articles.drop("text").join(vectors, "id"), (LABEL_CONS, LABEL_PROG)).withColumnRenamed("side", "bias")
+    out = f"{new_run_dir(spark, 'counterparts')}/counterparts.parquet"
+    found.select("id", "keyword", "bias", "counterpart_id", "cosine").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def word_vector_training(spark: SparkSession, tables_dir: str, dim: int = 32, min_count: int = 5,
                          seed: int = 42) -> DataFrame:
     """Train word vectors on the stored articles and corpus rows; save them as a table."""

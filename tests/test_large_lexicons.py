@@ -72,17 +72,21 @@ def test_text_around_a_stray_bracket_stays_whole():
 
 def test_trained_vectors_bring_words_of_one_context_together(spark):
     rows = [(" ".join((("apple pear plum", "iron zinc lead")[i % 2] + " ").split() * 6),) for i in range(200)]
-    learned = {r.word: r.vector for r in vx.train_vectors(spark.createDataFrame(rows, "t string"), F.col("t"), dim=8, partitions=1).collect()}
+    learned = {r.word: r.vector for r in vx.train_vectors(spark.createDataFrame(rows, "t string"), F.col("t"), dim=8).collect()}
     assert set(learned) == {"apple", "pear", "plum", "iron", "zinc", "lead"}
     cosine = lambda a, b: sum(x * y for x, y in zip(learned[a], learned[b])) / (sum(x * x for x in learned[a]) * sum(y * y for y in learned[b])) ** 0.5
     assert cosine("apple", "pear") > cosine("apple", "zinc") + 0.2
 
 
-def test_training_spreads_as_the_texts_grow(spark, monkeypatch):
-    from pyspark.ml import feature
+def test_training_gathers_only_small_matrices_and_keeps_every_frequent_word(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
 
-    used, fit = [], feature.Word2Vec.fit
-    monkeypatch.setattr(feature.Word2Vec, "fit", lambda self, docs: used.append(self.getNumPartitions()) or fit(self, docs))
-    for rows in (10, 150_000):
-        vx.train_vectors(spark.range(rows).select(F.lit("apple pear").alias("t")), F.col("t"), dim=2, min_count=1, max_iter=1)
-    assert used == [4, 6]
+    gathered, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda self: gathered.append(collect(self)) or gathered[-1])
+    monkeypatch.setattr(DataFrame, "toPandas", None)
+    texts = [f"w{i % 300} w{(i + 1) % 300} rare{i}" for i in range(1500)] + ["alone"] * 5 + ["", None]
+    learned = vx.train_vectors(spark.createDataFrame([(t,) for t in texts], "t string"), F.col("t"), dim=4, min_count=5)
+    words = {r.word: r.vector for r in learned.toLocalIterator()}
+    assert set(words) == {f"w{i}" for i in range(300)} | {"alone"}
+    assert all(len(v) == 4 and all(x == x for x in v) for v in words.values())
+    assert gathered and max(map(len, gathered)) <= 16
