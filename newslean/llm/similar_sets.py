@@ -7,9 +7,9 @@ The blocks form an index whose lists are kept by position and set size: a
 document reads only the lists of its own blocks and skips all others.
 
 Documents that share a list take over the answers of a similar one that is
-already known: each is compared with one document of each of its lists, then
-with another one of the lists that still hold several groups. Only documents
-that this leaves in different groups are compared with each other.
+already known: each is compared with one document of each of its lists, and
+only documents that this leaves in different groups are compared with each
+other.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from newslean.operators.common import broadcast_if_small, materialize
 SMALL_BITS = 256
 #: One in so many documents is read to find the lists that are too long for one task; each of these is split into so many parts.
 SAMPLED, LIST_PARTS = 128, 256
-#: Documents of each list that the others are compared with, one after the other, before those still apart are compared with each other.
-LEADERS = 4
 #: Orders of its shingles in which a set is cut before single shingles are listed.
 CUTS = 6
 #: Document ids up to this number are broadcast as 8-byte keys.
@@ -246,22 +244,12 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
         F.slice("sketch", 1, half.cast("int")), F.slice("sketch", half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))).alias("folded")), "shingle-sketches")
     small = sketches.select("id", "n", "small")
 
-    def links_of(pairs: DataFrame) -> DataFrame:
-        near = (pairs.distinct().join(small.alias("l"), F.col("a") == F.col("l.id")).join(small.alias("r"), F.col("b") == F.col("r.id"))
-                .where(_may_link_by_small(percent)).select("a", "b"))
-        return materialize(_linked(_possible(near, sketches, percent), docs, id, text, words, percent))
-
-    links = links_of(lists.where("least != id").select(F.col("least").alias("a"), F.col("id").alias("b")))
-    open_lists = _open_lists(lists, components(links))
-    for turn in range(LEADERS - 1):
-        # Another document leads each list that still holds several groups, and the others are compared with it.
-        leads = materialize(open_lists.groupBy("key").agg(F.min_by(F.struct(F.col("id").alias("a"), F.col("group").alias("of")), F.xxhash64("id", F.lit(turn))).alias("lead")))
-        found = links_of(open_lists.join(broadcast_if_small(leads, BROADCAST_IDS), "key").where(F.col("lead.of") != F.col("group")).select("lead.a", F.col("id").alias("b")))
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        open_lists = _open_lists(lists, components(links))
-    open_lists = open_lists.join(small, "id")
+    # A document has few different first documents in all its lists, and most copies are similar to one of them.
+    first = (lists.where("least != id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+             .join(small.alias("l"), F.col("a") == F.col("l.id")).join(small.alias("r"), F.col("b") == F.col("r.id"))
+             .where(_may_link_by_small(percent)).select("a", "b"))
+    links = materialize(_linked(_possible(first, sketches, percent), docs, id, text, words, percent))
+    open_lists = _open_lists(lists, components(links)).join(small, "id")
     rest = (open_lists.alias("l").join(open_lists.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
                                        & (F.col("l.group") != F.col("r.group")) & _may_link_by_small(percent))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
