@@ -93,6 +93,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 KOREAN_CODE_PAGE = "MS949"
 
 
+# Stands for a missing field while a CSV file is read; no text holds it.
+NO_FIELD = "\u0001missing\u0001"
+
+
 def detect_encoding(spark: SparkSession, path: str, fallback: str = KOREAN_CODE_PAGE) -> str:
     """UTF-8 when every line of the file(s) is valid UTF-8, else ``fallback``.
 
@@ -143,11 +147,12 @@ def read_corpus_csv(spark: SparkSession, path: str, encoding: str = "auto") -> D
     """Read an exported corpus CSV: header, quoted fields, embedded newlines.
 
     The encoding is found as for :func:`read_lexicon_csv`.  A byte-order
-    mark at the start of the file is removed from the first column name.
+    mark at the start of the file is removed from the first column name.  A
+    quoted empty field is an empty text, a field with nothing in it is null.
     """
     encoding = _resolve_encoding(spark, path, encoding)
     df = (spark.read.option("header", True).option("multiLine", True)
-          .option("escape", '"').option("encoding", encoding)
+          .option("escape", '"').option("encoding", encoding).option("nullValue", NO_FIELD)
           .csv(path))
     renamed = df.toDF(*[c.lstrip("﻿") for c in df.columns])
     return renamed

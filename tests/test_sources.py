@@ -8,6 +8,7 @@ import pytest
 
 from newslean.sources import tables as tx
 from newslean.sources.sinks import write_corpus_csv
+from newslean.sources.tables import read_corpus_csv
 
 
 def test_word2vec_text_skips_the_header_and_keeps_every_value(spark, scratch_dir):
@@ -58,3 +59,10 @@ def test_corpus_round_trip_keeps_newlines_quotes_and_commas(spark, scratch_dir):
 def test_growing_tables_are_read_with_every_core_busy(spark, data_root, name):
     df = tx.read_table(spark, os.path.join(data_root, "sf0.001"), name)
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_empty_and_missing_fields_stay_apart_in_csv(spark, scratch_dir):
+    rows = [(1, "", None), (2, None, ""), (3, " ", "x"), (4, None, None), (5, "", "")]
+    write_corpus_csv(spark.createDataFrame(rows, "line_no int, category string, title string"), f"{scratch_dir}/csv")
+    got = read_corpus_csv(spark, f"{scratch_dir}/csv", "UTF-8").collect()
+    assert sorted((int(r.line_no), r.category, r.title) for r in got) == rows
