@@ -10,7 +10,7 @@ from newslean.functions.text import excerpt, joined_text, preview, strip_ws
 from newslean.operators import articles as ax
 from newslean.operators.common import scalar
 from newslean.session import new_run_dir
-from newslean.sources.tables import read_table
+from newslean.sources.tables import read_table, table_path
 
 
 def _articles(spark, tables_dir) -> DataFrame:
@@ -78,7 +78,6 @@ def article_append(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     the result reads both.
     """
     from newslean.sources.sinks import ArticleStore
-    from newslean.sources.tables import table_path
 
     out = new_run_dir(spark, "append")
     store = ArticleStore(spark, [table_path(tables_dir, "news_articles")], f"{out}/articles")
@@ -120,8 +119,8 @@ def dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def article_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The number of stored articles."""
-    return _articles(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"))
+    """The number of stored articles, counted where they are read, without an exchange of rows."""
+    return spark.read.parquet(table_path(tables_dir, "news_articles")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
