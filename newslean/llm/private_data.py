@@ -22,6 +22,8 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Matches of one text are placed in runs of so many.
+RUN_MATCHES = 64
 #: An entity and a word must meet in so many different texts before their frequency means anything.
 LEAST_TEXTS = 2
 #: Share of an entity's information that a word may disclose before it is generalised, and before it is removed.
@@ -50,16 +52,28 @@ def _is_real(kind: str, found: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str, real=None) -> Column:
-    """Start, end and content of every match, in characters; what lies between matches tells their places."""
+    """Start, end and content of every match, in characters; what lies between matches tells their places.
+
+    Appending to an array copies it, so matches are placed a run at a time and
+    the runs are put together at the end.
+    """
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found")),
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("at"),
-            F.array_append(done["spans"], F.struct((done["at"] + F.length(m["gap"])).alias("start"),
-                                                   (done["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("end"), m["found"].alias("found"))).alias("spans")))["spans"]
+
+    def place(done: Column, m: Column) -> Column:
+        start = done["at"] + F.length(m["gap"])
+        end = start + F.length(m["found"])
+        return F.struct(end.alias("at"), F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end"), m["found"].alias("found"))).alias("spans"))
+
+    # The outer transform has one element; it binds the matches to a name, so that they are searched for once.
+    matches = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
+    cut = F.transform(F.array(matches), lambda all: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all) - 1, F.lit(1)), F.lit(RUN_MATCHES)),
+        lambda i: F.slice(all, i, F.least(F.lit(RUN_MATCHES), F.size(all) - i))))[0]
+    placed = F.flatten(F.transform(F.aggregate(
+        cut, F.array(F.struct(F.lit(0).alias("at"), nothing.alias("spans"))),
+        lambda done, run: F.array_append(done, F.aggregate(run, F.struct(F.element_at(done, -1)["at"].alias("at"), nothing.alias("spans")), place))),
+        lambda run: run["spans"]))
     if real is not None:
         placed = F.filter(placed, lambda s: real(s["found"]))
     return F.when(text.rlike(pattern), placed).otherwise(nothing)
