@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslean.functions.text import strip_ws
+from newslean.sources.split_csv import read_records
 
 LEXICON_SCHEMA = T.StructType([
     T.StructField("row_no", T.IntegerType()),
@@ -149,13 +150,17 @@ def read_corpus_csv(spark: SparkSession, path: str, encoding: str = "auto") -> D
     The encoding is found as for :func:`read_lexicon_csv`.  A byte-order
     mark at the start of the file is removed from the first column name.  A
     quoted empty field is an empty text, a field with nothing in it is null.
+    A large file is read by many tasks (see :mod:`newslean.sources.split_csv`),
+    unless its encoding has no single-byte line feeds.
     """
     encoding = _resolve_encoding(spark, path, encoding)
-    df = (spark.read.option("header", True).option("multiLine", True)
-          .option("escape", '"').option("encoding", encoding).option("nullValue", NO_FIELD)
-          .csv(path))
-    renamed = df.toDF(*[c.lstrip("﻿") for c in df.columns])
-    return renamed
+    options = {"multiLine": "true", "escape": '"', "nullValue": NO_FIELD}
+    whole = spark.read.options(header=True, encoding=encoding, **options).csv(path)
+    names = [c.lstrip("\ufeff") for c in whole.columns]
+    if encoding.upper().startswith("UTF-16") or encoding.upper().startswith("UTF-32") or not names:
+        return whole.toDF(*names)
+    schema = ", ".join(f"c{i} string" for i in range(len(names)))
+    return read_records(spark, path, encoding).select(F.from_csv("record", schema, options).alias("r")).select("r.*").toDF(*names)
 
 
 def read_vectors_text(spark: SparkSession, path: str) -> DataFrame:

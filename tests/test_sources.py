@@ -66,3 +66,35 @@ def test_empty_and_missing_fields_stay_apart_in_csv(spark, scratch_dir):
     write_corpus_csv(spark.createDataFrame(rows, "line_no int, category string, title string"), f"{scratch_dir}/csv")
     got = read_corpus_csv(spark, f"{scratch_dir}/csv", "UTF-8").collect()
     assert sorted((int(r.line_no), r.category, r.title) for r in got) == rows
+
+
+@pytest.mark.parametrize("encoding,ending", [("utf-8-sig", "\n"), ("cp949", "\r\n")])
+def test_one_csv_file_is_cut_into_blocks_without_losing_a_record(spark, scratch_dir, encoding, ending):
+    # Made-up fields with everything that can mislead a reader that starts in the middle of a file.
+    fields = ["", None, "쉼표, 하나", 'say "yes"', "a\nb", "\n", '"', '",\n"', "x\n\n\ny" * 40, "한\n" * 300, " "]
+    rows = [(str(i), fields[i % len(fields)], fields[(i * 7 + i // 11) % len(fields)]) for i in range(400)]
+
+    def quoted(value):
+        return "" if value is None else '"' + value.replace('"', '""') + '"'
+
+    path = f"{scratch_dir}/corpus.csv"
+    with open(path, "w", encoding=encoding, newline="") as f:
+        f.write(ending.join(["no,title,text", *(",".join(map(quoted, r)) for r in rows), "", ""]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "6000", "2500"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = read_corpus_csv(spark, path)
+            assert got.columns == ["no", "title", "text"]
+            assert sorted(map(tuple, got.collect()), key=lambda r: int(r[0])) == rows
+            if size != before:
+                assert got.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_csv_file_with_only_a_header_has_no_rows(spark, scratch_dir):
+    with open(f"{scratch_dir}/corpus.csv", "w", encoding="utf-8") as f:
+        f.write("no,title\n")
+    got = read_corpus_csv(spark, f"{scratch_dir}/corpus.csv")
+    assert (got.columns, got.collect()) == (["no", "title"], [])
