@@ -10,6 +10,7 @@ from newslean.functions.text import excerpt, joined_text, preview, strip_ws
 from newslean.operators import articles as ax
 from newslean.operators.common import scalar
 from newslean.session import new_run_dir
+from newslean.sources.day_store import DayStore
 from newslean.sources.tables import read_table, table_path
 
 
@@ -338,3 +339,30 @@ l AS (SELECT r.keyword, (epoch_us(r.created_at) - epoch_us(f.first_at)) / 360000
 SELECT keyword, CAST(count(*) AS BIGINT) AS relinks, avg(lag) AS avg_lag_hours, max(lag) AS max_lag_hours
 FROM l GROUP BY keyword
 """
+
+
+def article_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn the article table into a store with one record per article, split by day of insertion.
+
+    Rows under the same link are one article: its first row gives id, link and
+    time, texts are the first known ones, and each method's scores are the
+    latest. Reports the rows read, articles written and rows united.
+    """
+    out = new_run_dir(spark, "article-store")
+    store = DayStore(spark, f"{out}/store")
+    counts = store.merge(_articles(spark, tables_dir))
+    spark.createDataFrame([counts], "rows_read long, articles_written long, rows_united long").write.parquet(f"{out}/report")
+    return store.read()
+
+
+ARTICLE_STORE_JOB_SQL = """
+WITH g AS (
+  SELECT min(id) AS id, arg_min(created_at, id) AS created_at, arg_min(link, id) AS link, count(*) AS copies,
+         arg_min(category, id) AS category, arg_min(keyword, id) AS keyword, arg_min(title, id) AS title,
+         arg_min(description, id) AS description, arg_min(content, id) AS content,
+         max(id) FILTER (WHERE vector_verdict IS NOT NULL) AS v, max(id) FILTER (WHERE bias IS NOT NULL) AS b
+  FROM news_articles GROUP BY nullif(link, ''), CASE WHEN coalesce(link, '') = '' THEN id END)
+SELECT g.id, g.category, g.keyword, g.title, g.link, g.description, g.content, g.created_at, x.sim_prog, x.sim_cons,
+       x.bias_level, x.vector_verdict, x.detected_keyword, y.bias, y.bias_score, g.copies
+FROM g LEFT JOIN news_articles x ON x.id = g.v LEFT JOIN news_articles y ON y.id = g.b
+"""

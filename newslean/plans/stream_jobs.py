@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newslean.plans.jobs import FEED_COLUMNS, VECTOR_FEED_JOB_SQL, FeedAnchors
 from newslean.plans.model_reports import load_model, save_model, train_stance_model
@@ -22,6 +21,10 @@ from newslean.sources.tables import read_table, table_path
 from newslean.streaming import feeds
 
 
+# Files of the article table whose links one batch takes in.
+LINK_FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """A stored Parquet table read as a stream of its files.
 
@@ -60,7 +63,7 @@ def new_links_stream(spark: SparkSession, tables_dir: str, pages_path: str | Non
     """Remember each new article link whose page body passes, once across batches and restarts."""
     out = run_dir or new_run_dir(spark, "links-stream")
     source = pages_path or table_path(tables_dir, "article_pages")
-    stored = read_table(spark, tables_dir, "news_articles").select("link").filter(F.col("link").isNotNull())
+    stored = table_stream(spark, table_path(tables_dir, "news_articles"), LINK_FILES_PER_BATCH).select("link")
     feeds.new_links_stream(table_stream(spark, source, files_per_batch), stored, f"{out}/links",
                            f"{out}/checkpoint")
     if not _exists(spark, f"{out}/links"):

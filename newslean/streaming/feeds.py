@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from newslean.operators import pages as px
 from newslean.operators.classifier import StanceModel
-from newslean.operators.common import broadcast_if_small, materialize_small
 from newslean.sources.sinks import ArticleStore
 
 # Body element of an article page and the shortest body worth keeping.
@@ -35,7 +34,7 @@ MIN_BODY_CHARS = 50
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None,
-                  every: str | None = None) -> StreamingQuery | None:
+                  every: str | None = None, mode: str = "append") -> StreamingQuery | None:
     """Run ``handler`` on each micro-batch of ``stream``.
 
     Without ``every``, everything available now is processed and the call
@@ -43,7 +42,7 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None
     query keeps running on a processing-time trigger and its handle is
     returned; the checkpoint makes a stopped query resume where it left off.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if every is not None:
@@ -82,45 +81,27 @@ def new_links_stream(pages: DataFrame, stored_links: DataFrame, sink: str, check
                      every: str | None = None) -> StreamingQuery | None:
     """Remember each passing, not yet stored url once across batches and restarts.
 
-    Per batch: pages whose body fails the length check are dropped first, so
-    a failed url can still pass in a later page; urls already in the article
-    table, or remembered by another batch with a smaller-or-equal page id,
-    are left out; the rest (smallest page id per url) go to the batch's own
-    folder.  ``remembered_links`` reads the final answer.
-
-    The batch's few candidates are broadcast after a size check and thin out
-    the stored links where they are read, so a batch never moves them all.
+    Pages whose body fails the length check are dropped first, so a failed
+    url can still pass in a later page.  ``stored_links`` is a stream too (its
+    column ``link``): links reach the query's keyed state once, whichever side
+    they come from, so a batch costs as much as what arrives in it, however
+    many links are known.  Each batch writes the urls that it changed to its
+    own folder; ``remembered_links`` reads the final answer.
     """
+    found = passing_bodies(pages).select("url", "page_id", F.lit(False).alias("stored"))
+    known = stored_links.where("link is not null").select(F.col("link").alias("url"), F.lit(None).cast("bigint").alias("page_id"), F.lit(True).alias("stored"))
+    state = found.union(known).groupBy("url").agg(F.min("page_id").alias("page_id"), F.max("stored").alias("stored"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        found, n = materialize_small(passing_bodies(batch).groupBy("url").agg(F.min("page_id").alias("page_id")))
-        wanted = broadcast_if_small(found.select("url"), rows=n)
-        known = stored_links.select(F.col("link").alias("url")).join(wanted, "url", "left_semi")
-        cands = found.join(known, "url", "left_anti")
-        earlier = _other_batches(session, sink, batch_id)
-        if earlier is not None:
-            e = earlier.join(wanted, "url", "left_semi").select(F.col("url").alias("_url"), F.col("page_id").alias("_pid"))
-            cands = cands.join(e, (F.col("url") == F.col("_url")) & (F.col("_pid") <= F.col("page_id")),
-                               "left_anti")
-        cands.write.mode("overwrite").parquet(f"{sink}/batch=b{batch_id}")
+        batch.where("page_id is not null").write.mode("overwrite").parquet(f"{sink}/batch=b{batch_id}")
 
-    return run_available(pages, handle, checkpoint, every=every)
+    return run_available(state, handle, checkpoint, every=every, mode="update")
 
 
 def remembered_links(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per remembered url with its smallest page id."""
-    stored = spark.read.parquet(sink)
-    return stored.groupBy("url").agg(F.min("page_id").alias("page_id"))
-
-
-def _other_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    stored = spark.read.parquet(sink)
-    return stored.filter(F.col("batch").cast("string") != F.lit(f"b{batch_id}"))
+    """One row per remembered url with its smallest page id, without urls found to be stored."""
+    return (spark.read.parquet(sink).groupBy("url").agg(F.min("page_id").alias("page_id"), F.max("stored").alias("stored"))
+            .where("not stored").drop("stored"))
 
 
 def classify_stream(result_pages: DataFrame, article_pages: DataFrame, store: ArticleStore,

@@ -67,12 +67,10 @@ def test_new_links_do_not_depend_on_batching(spark, tables, scratch_dir):
 
 
 def test_processing_time_trigger_gives_the_same_links(spark, tables, scratch_dir):
-    from pyspark.sql import functions as F
-
     from newslean.streaming import feeds
 
     landing = _landing(spark, tables, "article_pages", 3, f"{scratch_dir}/pages")
-    stored = spark.read.parquet(f"{tables}/news_articles.parquet").select("link").filter(F.col("link").isNotNull())
+    stored = stream_jobs.table_stream(spark, f"{tables}/news_articles.parquet")
     source = stream_jobs.table_stream(spark, landing, files_per_batch=1)
     query = feeds.new_links_stream(source, stored, f"{scratch_dir}/links", f"{scratch_dir}/ckpt", every="1 second")
     try:
@@ -97,3 +95,28 @@ def test_classify_stream_stores_what_the_batch_job_finds(spark, data_root, scrat
     assert sorted_rows(restarted.collect(), cols) == want
     ids = [r["id"] for r in restarted.collect()]
     assert len(set(ids)) == len(ids)
+
+
+def test_a_link_stored_later_is_no_longer_new_and_a_replayed_batch_changes_nothing(spark, scratch_dir):
+    from newslean.streaming import feeds
+
+    def arrive(pages, links):
+        # Made-up pages: a body of 60 characters passes, one of 3 does not.
+        rows = [(page_id, url, f'<div id="dic_area">{"x" * size}</div>') for page_id, url, size in pages]
+        spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/pages")
+        spark.createDataFrame([(x,) for x in links], "link string").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/stored")
+        return run()
+
+    def run():
+        feeds.new_links_stream(stream_jobs.table_stream(spark, f"{scratch_dir}/pages"), stream_jobs.table_stream(spark, f"{scratch_dir}/stored"),
+                               f"{scratch_dir}/links", f"{scratch_dir}/checkpoint")
+        return {r["url"]: r["page_id"] for r in feeds.remembered_links(spark, f"{scratch_dir}/links").collect()}
+
+    assert arrive([(5, "a", 60), (6, "b", 3), (7, "c", 60), (8, "old", 60)], ["old", None]) == {"a": 5, "c": 7}
+    assert arrive([(2, "a", 60), (9, "b", 60), (10, "c", 60)], ["c"]) == {"a": 2, "b": 9}
+    commits = f"{scratch_dir}/checkpoint/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    assert run() == {"a": 2, "b": 9}
