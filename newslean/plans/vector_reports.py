@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslean.functions import vectors as VF
-from newslean.functions.text import joined_text, strip_ws
+from newslean.functions.text import joined_text, letter_runs, strip_ws
 from newslean.operators import lexicon as lx
 from newslean.operators.articles import LABEL_CONS, LABEL_PROG
 from newslean.operators.counterparts import counterparts
 from newslean.plans import lexicon_reports as lr
 from newslean.operators import vectors as vx
+from newslean.operators.stems import word_stems
 from newslean.operators.common import broadcast_if_small, gather_bounded, materialize, scalar
 from newslean.session import new_run_dir
 from newslean.sources.tables import read_table
@@ -190,19 +191,37 @@ def counterpart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _all_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, description and content of every stored article and corpus row, as one ``text``."""
+    texts = (read_table(spark, tables_dir, "news_articles").select("title", "description", "content")
+             .unionByName(read_table(spark, tables_dir, "corpus_rows").select("title", "description", "content")))
+    return texts.select(F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")),
+                                    F.coalesce("content", F.lit(""))).alias("text"))
+
+
 def word_vector_training(spark: SparkSession, tables_dir: str, dim: int = 32, min_count: int = 5,
                          seed: int = 42) -> DataFrame:
     """Train word vectors on the stored articles and corpus rows; save them as a table."""
-    texts = (read_table(spark, tables_dir, "news_articles").select("title", "description", "content")
-             .unionByName(read_table(spark, tables_dir, "corpus_rows").select("title", "description", "content")))
-    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")),
-                       F.coalesce("content", F.lit("")))
-    learned = vx.train_vectors(texts, text, dim=dim, min_count=min_count, seed=seed)
+    learned = vx.train_vectors(_all_texts(spark, tables_dir), F.col("text"), dim=dim, min_count=min_count, seed=seed)
     out = f"{new_run_dir(spark, 'word-vectors')}/word_vectors.parquet"
     learned.write.parquet(out)
     return spark.read.parquet(out)
 
 
+def stem_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the stored texts with its stem, learned from the texts, and how often it occurs.
+
+    Saves the stems with the occurrences of all their forms as a table.
+    """
+    out = new_run_dir(spark, "stems")
+    words = _all_texts(spark, tables_dir).select(F.explode(letter_runs(F.col("text"))).alias("word"))
+    counted = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+    word_stems(counted).select("word", "stem", "occurrences").write.parquet(f"{out}/words")
+    found = spark.read.parquet(f"{out}/words")
+    found.groupBy("stem").agg(F.sum("occurrences").alias("occurrences")).write.parquet(f"{out}/stems")
+    return found
+
+
 # DuckDB statements of the same results, over views named like the tables.
 VECTOR_TABLE_LOAD_SQL = """
 WITH dims AS (
@@ -420,3 +439,20 @@ probes AS (
 SELECT probe, CASE WHEN k = 1 THEN 'keyword' ELSE 'antonym' END AS kind
 FROM probes WHERE probe NOT IN (SELECT word FROM vocab)
 """
+
+STEM_VOCABULARY_JOB_SQL = r"""
+WITH texts AS (
+  SELECT coalesce(title, '') || ' ' || coalesce(description, '') || ' ' || coalesce(content, '') AS text FROM news_articles
+  UNION ALL SELECT coalesce(title, '') || ' ' || coalesce(description, '') || ' ' || coalesce(content, '') FROM corpus_rows),
+words AS MATERIALIZED (
+  SELECT word, count(*) AS occurrences FROM (SELECT unnest(regexp_extract_all(text, '[\p{L}\p{N}]+')) AS word FROM texts) GROUP BY word),
+parted AS (
+  SELECT word, word[:n] AS stem, word[n + 1:] AS ending
+  FROM (SELECT word, unnest(generate_series(greatest(2, length(word) - 3), length(word))) AS n FROM words WHERE length(word) >= 2)),
+forms AS (SELECT *, count(*) OVER (PARTITION BY stem) AS forms FROM parted),
+endings AS (SELECT ending, count(*) AS stems FROM forms WHERE forms > 1 AND length(word) > 2 GROUP BY ending),
+best AS (
+  SELECT word, stem FROM forms LEFT JOIN endings USING (ending)
+  QUALIFY row_number() OVER (PARTITION BY word ORDER BY (forms - 0.9::DOUBLE) * sqrt(coalesce(stems, 1)) DESC, length(stem)) = 1)
+SELECT word, coalesce(stem, word) AS stem, occurrences FROM words LEFT JOIN best USING (word)
+"""
