@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from newslean.functions.text import strip_ws
 from newslean.operators import vectors as vx
+from newslean.session import new_run_dir
 
 # Token cuts of the model input: training and scoring.
 TRAIN_TOKENS = 128
@@ -89,9 +90,17 @@ class StanceModel:
         return cls(vx.Vocabulary(vectors, dim, max_len), regression)
 
 
-def _regression(label_col: str, max_iter: int, reg: float) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=max_iter, regParam=reg,
-                              family="binomial")
+def _fitted(data: DataFrame, label_col: str, max_iter: int, reg: float) -> LogisticRegressionModel:
+    """The regression fitted on ``data``, written to the shared folder and read back.
+
+    A freshly fitted model holds its training summary and through it the
+    session, which cannot be sent to tasks once any query of the session has
+    observed metrics.  A model that was read back holds neither.
+    """
+    path = f"{new_run_dir(data.sparkSession, 'regression')}/model"
+    LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=max_iter, regParam=reg,
+                       family="binomial").fit(data).write().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def train_classifier(rows: DataFrame, keys: list[str], vocab: vx.Vocabulary, text_col: str = "text",
@@ -100,7 +109,7 @@ def train_classifier(rows: DataFrame, keys: list[str], vocab: vx.Vocabulary, tex
     """Fit the stance model on (keys..., text, label) rows."""
     data = featurize(rows.withColumn(label_col, F.col(label_col).cast("double")), keys, F.col(text_col),
                      vocab, max_tokens)
-    return StanceModel(vocab, _regression(label_col, max_iter, reg).fit(data))
+    return StanceModel(vocab, _fitted(data, label_col, max_iter, reg))
 
 
 def batch_model_probabilities(df: DataFrame, text_col: str, make_predict_fn, batch_size: int = 64) -> DataFrame:
@@ -146,7 +155,7 @@ def step_metrics(rows: DataFrame, keys: list[str], vocab: vx.Vocabulary, out_pat
     try:
         parts = []
         for s in range(1, steps + 1):
-            lr = _regression(label_col, s, reg).fit(features)
+            lr = _fitted(features, label_col, s, reg)
             p1 = vector_to_array(F.col("probability"))[1]
             p_true = F.when(F.col(label_col) == 1.0, p1).otherwise(F.lit(1.0) - p1)
             correct = ((p1 > 0.5).cast("double") == F.col(label_col)).cast("double")

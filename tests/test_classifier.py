@@ -68,6 +68,16 @@ def test_saved_model_scores_identically(spark, vocab, scratch_dir):
         assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-12)
 
 
+def test_a_model_scores_texts_after_the_session_observed_metrics(spark, vocab):
+    from pyspark.sql import Observation
+
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    model = cx.train_classifier(_texts(spark, 40, 4), ["text_id"], vocab)
+    assert model.transform(_texts(spark, 20, 5), ["text_id"]).where("prediction = label").count() >= 19
+
+
 def test_label_goes_to_progressive_on_a_tie(spark):
     df = spark.createDataFrame([(0.5, 0.5), (0.2, 0.8), (0.6, 0.4)], "p_prog double, p_cons double")
     bias, score = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))
