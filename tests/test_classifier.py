@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newslean.operators import classifier as cx
 from newslean.operators import vectors as vx
+from newslean.plans import model_reports
 
 # Made-up vocabulary: words that lean conservative point along +x, progressive
 # ones along -x, and neutral words along y.
@@ -68,16 +69,28 @@ def test_saved_model_scores_identically(spark, vocab, scratch_dir):
         assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-12)
 
 
-def test_a_model_scores_texts_after_the_session_observed_metrics(spark, vocab):
+def _observe_metrics(spark):
     from pyspark.sql import Observation
 
     seen = Observation("rows")
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
     assert seen.get["n"] == 3
+
+
+def test_a_model_scores_texts_after_the_session_observed_metrics(spark, vocab):
+    _observe_metrics(spark)
     model = cx.train_classifier(_texts(spark, 40, 4), ["text_id"], vocab)
     assert model.transform(_texts(spark, 20, 5), ["text_id"]).where("prediction = label").count() >= 19
 
 
+def test_round_trip_after_the_session_observed_metrics(spark, vocab, scratch_dir):
+    _observe_metrics(spark)
+    _texts(spark, 40, 4).write.parquet(f"{scratch_dir}/labelled_texts.parquet")
+    vocab.vectors.write.parquet(f"{scratch_dir}/word_vectors.parquet")
+    rows = model_reports.model_roundtrip(spark, scratch_dir).collect()
+    assert sorted(r["text_id"] for r in rows) == list(range(40)) and all(r["same"] for r in rows)
+
+
 def test_label_goes_to_progressive_on_a_tie(spark):
     df = spark.createDataFrame([(0.5, 0.5), (0.2, 0.8), (0.6, 0.4)], "p_prog double, p_cons double")
     bias, score = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))
