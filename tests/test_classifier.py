@@ -91,6 +91,12 @@ def test_round_trip_after_the_session_observed_metrics(spark, vocab, scratch_dir
     assert sorted(r["text_id"] for r in rows) == list(range(40)) and all(r["same"] for r in rows)
 
 
+def test_held_out_texts_are_measured_after_the_session_observed_metrics(spark, vocab):
+    _observe_metrics(spark)
+    row = model_reports.evaluate_holdout(_texts(spark, 40, 4), ["text_id"], _texts(spark, 20, 5), ["text_id"], vocab).first()
+    assert (row["n_train"], row["n_test"], row["majority"]) == (40, 20, 50.0) and row["accuracy"] >= 95
+
+
 def test_label_goes_to_progressive_on_a_tie(spark):
     df = spark.createDataFrame([(0.5, 0.5), (0.2, 0.8), (0.6, 0.4)], "p_prog double, p_cons double")
     bias, score = cx.label_confidence(F.col("p_prog"), F.col("p_cons"))
