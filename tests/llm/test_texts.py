@@ -150,6 +150,20 @@ def test_toxicity_is_learned_and_holds_on_unseen_texts(spark):
     assert all(0 <= r.toxicity <= 1 and not r.toxic for r in toxicity.toxicity_scores(odd, network).collect())
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    # Made-up insults: one in the first half of the ids as training orders them, the other in the rest.
+    order = [r.id for r in spark.range(6000).orderBy(F.xxhash64("id")).collect()]
+    rng = np.random.default_rng(2)
+    plain = lambda: [f"w{k}" for k in rng.integers(0, 300, 12)]
+    rows = [(i, " ".join([*plain(), "nasty" if k < 3000 else "vile"]), "en", 1) for k, i in enumerate(order)]
+    rows += [(i, " ".join(plain()), "en", 0) for i in range(6000, 9000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    network = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    unseen = spark.createDataFrame([(i, " ".join([*plain(), word]), "en") for i, word in enumerate(["nasty", "vile", "w7"] * 20)],
+                                   "doc_id long, text string, lang string")
+    assert sum(r.toxic == (r.doc_id % 3 < 2) for r in toxicity.toxicity_scores(unseen, network).collect()) >= 57
+
+
 def test_token_counts_equal_the_library(docs):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
