@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from newslean.llm import decontamination, mixing, private_data, sharding, similar_sets, token_counts, toxicity, words
 
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -150,7 +151,8 @@ def test_toxicity_is_learned_and_holds_on_unseen_texts(spark):
     assert all(0 <= r.toxicity <= 1 and not r.toxic for r in toxicity.toxicity_scores(odd, network).collect())
 
 
-def test_toxicity_is_learned_from_all_labelled_texts(spark):
+def insulted(spark):
+    """9,000 labelled texts, and 60 others; those whose id leaves 2 when divided by 3 hold no insult."""
     # Made-up insults: one in the first half of the ids as training orders them, the other in the rest.
     order = [r.id for r in spark.range(6000).orderBy(F.xxhash64("id")).collect()]
     rng = np.random.default_rng(2)
@@ -158,12 +160,24 @@ def test_toxicity_is_learned_from_all_labelled_texts(spark):
     rows = [(i, " ".join([*plain(), "nasty" if k < 3000 else "vile"]), "en", 1) for k, i in enumerate(order)]
     rows += [(i, " ".join(plain()), "en", 0) for i in range(6000, 9000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    return table, spark.createDataFrame([(i, " ".join([*plain(), word]), "en") for i, word in enumerate(["nasty", "vile", "w7"] * 20)],
+                                        "doc_id long, text string, lang string")
+
+
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    table, unseen = insulted(spark)
     network = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
-    unseen = spark.createDataFrame([(i, " ".join([*plain(), word]), "en") for i, word in enumerate(["nasty", "vile", "w7"] * 20)],
-                                   "doc_id long, text string, lang string")
     assert sum(r.toxic == (r.doc_id % 3 < 2) for r in toxicity.toxicity_scores(unseen, network).collect()) >= 57
 
 
+def test_the_pipeline_drops_what_any_labelled_text_shows_to_be_toxic(spark, tmp_path):
+    table, unseen = insulted(spark)
+    table.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    table.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [r.doc_id % 3 for r in corpus_pipeline.drop_toxic(spark, unseen, str(tmp_path)).collect()]
+    assert kept.count(2) >= 18 and kept.count(0) + kept.count(1) <= 2
+
+
 def test_token_counts_equal_the_library(docs):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
