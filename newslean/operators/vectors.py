@@ -20,18 +20,22 @@ Scale notes:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslean.functions import vectors as V
 from newslean.functions.text import letter_runs, split_list, strip_ws
-from newslean.operators.common import (BROADCAST_BYTE_LIMIT, broadcast_if_small, materialize,
-                                       materialize_small, scalar)
+from newslean.operators.common import (BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, broadcast_if_small, materialize,
+                                       materialize_small, scalar, with_ordinals)
+from newslean.session import new_run_dir
 
 CONS_LABEL = "CONS"
 PROG_LABEL = "PROG"
@@ -372,34 +376,115 @@ def probe_keywords(lexicon: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 # Words that stand at most so far apart count as neighbours, the nearer the more.
 NEIGHBOUR_DISTANCE = 5
+# Two words at distance d add 1 / d, counted in whole multiples of 1 / NEAR_UNIT.
+NEAR_UNIT = math.lcm(*range(1, NEIGHBOUR_DISTANCE + 1))
 # How strongly any two neighbours go together at least, so that no word is left without a vector.
 LEAST_LINK = 0.01
+# Pairs of neighbours that one task counts.
+TASK_PAIRS = 4_000_000
 
 
-def neighbour_links(texts: DataFrame, text: Column, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """The words seen at least ``min_count`` times, and how strongly each goes with its neighbours.
+def neighbour_links(texts: DataFrame, text: Column, min_count: int) -> tuple[DataFrame, DataFrame, int]:
+    """The words seen at least ``min_count`` times, how strongly each goes with its neighbours, and the number of words.
 
-    The links (``word``, ``near``, ``weight``) lie in both directions.
-    ``weight`` is the logarithm of how much more often the two are neighbours
-    than their frequencies alone would make them.
+    Words are numbered (``word``, ``id``), and links (``a``, ``b``,
+    ``weight``) hold the numbers, each pair once with ``a`` <= ``b``: there
+    are far more pairs than words in the texts.  ``weight`` is the logarithm
+    of how much more often the two are neighbours than their frequencies
+    alone would make them.
     """
-    runs = texts.select(letter_runs(text).alias("runs"))
-    words = materialize(runs.select(F.explode("runs").alias("word")).groupBy("word").count().where(F.col("count") >= min_count).select("word"))
-
-    def apart(d: int) -> Column:
-        rest = F.greatest(F.size("runs") - d, F.lit(0))
-        both = F.arrays_zip(F.slice("runs", F.lit(1), rest).alias("a"), F.slice("runs", F.lit(1 + d), rest).alias("b"))
-        return F.transform(both, lambda p: F.struct(F.least(p["a"], p["b"]).alias("word"), F.greatest(p["a"], p["b"]).alias("near"), F.lit(1 / d).alias("n")))
-
-    pairs = F.concat(*map(apart, range(1, NEIGHBOUR_DISTANCE + 1)))
-    counts = runs.select(F.explode(pairs).alias("p")).groupBy("p.word", "p.near").agg(F.sum("p.n").alias("n"))
-    counts = counts.join(words, "word", "left_semi").join(words.select(F.col("word").alias("near")), "near", "left_semi")
-    counts = materialize(counts.select("word", "near", "n").union(counts.where("word != near").select("near", "word", "n")))
-    sums = materialize(counts.groupBy("word").agg(F.sum("n").alias("own")))
+    spark = texts.sparkSession
+    runs = (texts.select(F.monotonically_increasing_id().alias("row"), letter_runs(text).alias("runs"))
+            .select("row", F.posexplode("runs").alias("at", "word")))
+    seen = materialize(runs.groupBy("word").count().where(F.col("count") >= min_count))
+    words, n_words = materialize_small(with_ordinals(seen, [], "id", start=0, written=True).withColumn("id", F.col("id").cast("int")))
+    parts = max(scalar(words.agg(F.sum("count")), 0) * NEIGHBOUR_DISTANCE // TASK_PAIRS, spark.sparkContext.defaultParallelism)
+
+    # Rarer words are left out, but still keep their neighbours apart.
+    numbered = runs.join(broadcast_if_small(words.select("word", "id"), rows=n_words), "word").select("row", "at", "id")
+    pairs = numbered.repartition(parts, "row").sortWithinPartitions("row", "at").mapInArrow(_near_pairs, "pair bigint, n bigint")
+    # Most pairs are rare, so they are not counted before they are shuffled.
+    counts = pairs.repartition(parts, "pair").groupBy("pair").agg(F.sum("n").alias("n"))
+    path = f"{new_run_dir(spark, 'neighbours')}/counts"
+    counts.select(F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("b"),
+                  (F.col("n") / NEAR_UNIT).alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    ends = counts.select(F.col("a").alias("word"), "n").union(counts.where("a != b").select("b", "n"))
+    sums = materialize(ends.groupBy("word").agg(F.sum("n").alias("own")))
     total = scalar(sums.agg(F.sum("own")), 0.0)
-    lift = F.log(F.col("n") * total / F.col("own") / F.col("other"))
-    return words, (counts.join(sums, "word").join(sums.select(F.col("word").alias("near"), F.col("own").alias("other")), "near")
-                   .select("word", "near", F.greatest(lift, F.lit(LEAST_LINK)).alias("weight")))
+    for end in ("a", "b"):
+        counts = counts.join(broadcast_if_small(sums.select(F.col("word").alias(end), F.col("own").alias(f"own_{end}")), rows=n_words), end)
+    links = counts.select("a", "b", F.greatest(F.log(F.col("n") * total / F.col("own_a") / F.col("own_b")), F.lit(LEAST_LINK)).alias("weight"))
+    if n_words > BROADCAST_ROW_LIMIT:  # else the weights are worked out from the counts whenever they are read
+        links.write.parquet(path := f"{new_run_dir(spark, 'neighbours')}/links")
+        links = spark.read.parquet(path)
+    return words, links, n_words
+
+
+def _near_pairs(batches):
+    """The pairs of words near each other among sorted rows of (text, place, word), with their nearness in units."""
+    kept = [np.zeros(0, np.int64)] * 3
+    for columns in _long_columns(batches):
+        old = len(kept[0])  # the last words come again, beside their new neighbours
+        rows, at, ids = columns = [np.concatenate(both) for both in zip(kept, columns)]
+        pairs, units = [], []
+        for k in range(1, NEIGHBOUR_DISTANCE + 1):
+            i = np.arange(max(0, old - k), len(rows) - k)
+            i = i[(rows[i] == rows[i + k]) & (at[i + k] - at[i] <= NEIGHBOUR_DISTANCE)]
+            pairs.append(np.minimum(ids[i], ids[i + k]) << 32 | np.maximum(ids[i], ids[i + k]))
+            units.append(NEAR_UNIT // (at[i + k] - at[i]))
+        found, where = np.unique(np.concatenate(pairs), return_inverse=True)
+        sums = np.bincount(where, np.concatenate(units), len(found)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums)], names=["pair", "n"])
+        kept = [column[-NEIGHBOUR_DISTANCE:] for column in columns]
+
+
+def _neighbour_sums(links: DataFrame, vectors: DataFrame, n_words: int, dim: int) -> DataFrame:
+    """Each word's weighted sum of its neighbours' vectors.
+
+    The vectors travel to the links in blocks of bounded size, so the links
+    are never shuffled and no task holds more than a block of sums.  More
+    blocks mean further passes over the links.
+    """
+    blocks = n_words * 8 * dim // BROADCAST_BYTE_LIMIT + 1
+    size = n_words // blocks + 1
+    parts = []
+    for block in range(blocks):
+        rows = vectors.where(F.col("id") % blocks == block).toArrow()
+        near = np.zeros((dim, size))
+        near[:, rows["id"].to_numpy() // blocks] = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim).T
+        shared = vectors.sparkSession.sparkContext.broadcast(near)
+        for own in range(blocks):
+            def add(batches, shared=shared, own=own):
+                total = np.zeros((dim, size))
+                for a, b, weights in _long_columns(batches):
+                    back = a != b  # a link holds in both directions
+                    words, others, weights = np.append(a, b[back]), np.append(b, a[back]), np.append(weights, weights[back])
+                    if blocks > 1:
+                        here = (words % blocks == own) & (others % blocks == block)
+                        words, others, weights = words[here] // blocks, others[here] // blocks, weights[here]
+                    for k, values in enumerate(shared.value):
+                        total[k] += np.bincount(words, weights * values[others], size)
+                found = np.flatnonzero(total.any(0))
+                for at in range(0, len(found), 10_000):
+                    some = found[at:at + 10_000]
+                    yield pa.RecordBatch.from_arrays([pa.array((some * blocks + own).astype(np.int32)), pa.array(list(total[:, some].T))], names=["id", "vector"])
+
+            parts.append(links.mapInArrow(add, "id int, vector array<double>"))
+    summed = reduce(DataFrame.union, parts).withColumn("one", F.lit(1.0)).groupBy("id").agg(*V.weighted_vector_sum("vector", "one", dim))
+    return summed.withColumn("one", F.lit(1.0)).select("id", V.assemble(dim, "one").alias("vector"))
+
+
+def _long_columns(batches, rows: int = 500_000):
+    """The columns of record batches as arrays of about ``rows`` values."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+            held = []
+    if held:
+        yield [column.to_numpy() for column in pa.Table.from_batches(held).columns]
 
 
 def _products(vectors: DataFrame, dim: int) -> np.ndarray:
@@ -426,32 +511,29 @@ def _turned(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
             if len(batch):
                 yield batch.assign(vector=list(np.vstack(batch["vector"]) @ matrix))
 
-    return vectors.mapInPandas(turn, "word string, vector array<double>")
+    return vectors.mapInPandas(turn, "id int, vector array<double>")
 
 
 def train_vectors(texts: DataFrame, text: Column, dim: int = 32, min_count: int = 5, seed: int = 42, rounds: int = 5) -> DataFrame:
     """Learn word vectors from which words stand near each other.
 
     The matrix of neighbour links is factorised by subspace iteration: each
-    round sums every word's neighbours' vectors, a join and an aggregation,
-    and straightens the result with a ``dim`` x ``dim`` matrix. That matrix is
-    all that reaches the driver, whatever the number of words and texts.
+    round sums every word's neighbours' vectors and straightens the result
+    with a ``dim`` x ``dim`` matrix. Besides that matrix only the vectors pass
+    the driver, in blocks of bounded size, whatever the number of texts.
 
     Returns (word, vector array<float>) for every run of letters or digits
     seen at least ``min_count`` times, usable as a word-vector table. A word
     that never has a neighbour gets a zero vector.
     """
-    words, links = neighbour_links(texts, text, min_count)
-    links = materialize(links)
+    words, links, n_words = neighbour_links(texts, text, min_count)
     start = [(F.pmod(F.xxhash64("word", F.lit(seed), F.lit(k)), F.lit(1 << 20)) / float(1 << 19) - 1.0) for k in range(dim)]
-    vectors = words.select("word", F.array(*start).alias("vector"))
+    vectors = words.select("id", F.array(*start).alias("vector"))
     for step in range(rounds):
-        near = links.join(vectors.withColumnRenamed("word", "near"), "near")
-        summed = near.groupBy("word").agg(*V.weighted_vector_sum("vector", "weight", dim)).withColumn("one", F.lit(1.0))
-        summed = materialize(summed.select("word", V.assemble(dim, "one").alias("vector")))
+        summed = materialize(_neighbour_sums(links, vectors, n_words, dim))
         strength, axes = np.linalg.eigh(_products(summed, dim))
         real = strength > 1e-9 * max(strength.max(), 1e-300)  # fewer words than dimensions leave some empty
         scale = np.where(real, np.where(real, strength, 1.0) ** (-0.25 if step == rounds - 1 else -0.5), 0.0)
         vectors = _turned(summed, axes * scale)
-    return words.join(vectors, "word", "left").select(
+    return words.join(vectors, "id", "left").select(
         "word", F.coalesce(F.transform("vector", lambda x: x.cast("float")), F.array_repeat(F.lit(0.0).cast("float"), dim)).alias("vector"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newslean.operators import vectors as vx
 from newslean.plans.vector_reports import bias_levels_for
+from newslean.session import work_root
 from tests.test_lexicon import LEXICON_COLUMNS, LEXICON_ROWS
 
 VECTORS = {"nuclear": (1, 0), "solar": (0, 1), "wind": (0, 2), "farm": (2, 0), "tax": (1, 0), "cut": (1, 2),
@@ -155,3 +158,40 @@ def test_article_vectors_match_brute_force(spark, data_root):
     for k, v in want.items():
         assert np.allclose(got[k], v, atol=1e-9), k
     assert not math.isnan(sum(len(v) for v in got.values()))
+
+
+def _made_up_texts(n_texts: int, n_words: int, seed: int) -> list[str]:
+    rng = np.random.default_rng(seed)
+    return [" ".join(f"w{k}" for k in rng.integers(0, n_words, 300)) for _ in range(n_texts)]
+
+
+def test_neighbour_links_equal_a_count_of_all_pairs(spark):
+    texts = ["a b rare c a", "a b c d e f g a a", "", "b c d", *_made_up_texts(3, 40, 1)]
+    words, links, n = vx.neighbour_links(spark.createDataFrame([(t,) for t in texts], "t string"), F.col("t"), 2)
+    names = {r["id"]: r["word"] for r in words.collect()}
+    split = [t.split() for t in texts]
+    seen = Counter(w for ws in split for w in ws)
+    near = Counter()
+    for ws in split:
+        for i, x in enumerate(ws):
+            for d, y in enumerate(ws[i + 1:i + 6], 1):
+                if min(seen[x], seen[y]) >= 2:
+                    near[tuple(sorted((x, y)))] += 1 / d
+    own = Counter()
+    for (x, y), count in near.items():
+        for word in {x, y}:
+            own[word] += count
+    total = sum(own.values())
+    got = {tuple(sorted((names[r["a"]], names[r["b"]]))): r["weight"] for r in links.collect()}
+    assert n == len(names) == sum(count >= 2 for count in seen.values())
+    assert got == {pair: pytest.approx(max(math.log(count * total / own[pair[0]] / own[pair[1]]), 0.01)) for pair, count in near.items()}
+
+
+def test_training_stores_few_bytes_for_each_pair_of_neighbours(spark):
+    def stored() -> int:
+        return sum(f.stat().st_size for f in Path(work_root(spark)).rglob("*") if f.is_file())
+
+    before = stored()
+    texts = spark.createDataFrame([(t,) for t in _made_up_texts(200, 2000, 2)], "t string")
+    assert vx.train_vectors(texts, F.col("t"), dim=4, rounds=1).count() == 2000
+    assert stored() - before < 20 * 200 * 300 * vx.NEIGHBOUR_DISTANCE
