@@ -108,8 +108,21 @@ def vocabulary(vectors: DataFrame, path: str | None = None) -> Vocabulary:
 
 # -------------------------------------------------------------- tokenization
 
+# Bytes of text whose matches one task holds.
+TASK_TEXT_BYTES = 16 << 20
+
+
+def text_parts(df: DataFrame, text: Column) -> int | None:
+    """How many tasks should share the matches of large texts; None leaves it to the planner.
+
+    Reads the texts once, so ``df`` should be a stored table or a projection of one.
+    """
+    parts = scalar(df.agg(F.sum(F.octet_length(text))), 0) // TASK_TEXT_BYTES + 1
+    return parts if parts > df.sparkSession.sparkContext.defaultParallelism else None
+
+
 def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
-           prepartitioned: bool = False, max_runs: int | None = None) -> DataFrame:
+           prepartitioned: bool = False, max_runs: int | None = None, parts: int | None = None) -> DataFrame:
     """Known tokens per row: (keys..., token, count).
 
     Runs of letters or digits are tokens when they are vocabulary words;
@@ -120,6 +133,8 @@ def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
     Matches are hash-partitioned on ``keys`` once; pass ``prepartitioned``
     when ``df`` is already partitioned on them (for instance because the
     caller joins the results back to ``df``), and no shuffle is added here.
+    ``parts`` (see ``text_parts``) is the number of partitions, so that what a
+    task holds does not grow with the table.
     """
     token_schema = [*keys, "token", "count"]
     if vocab.max_len < 2:
@@ -137,7 +152,7 @@ def tokens(df: DataFrame, keys: list[str], text: Column, vocab: Vocabulary,
     words = vocab.shipped(vocab.words())
     hits = cands.join(words, "word")
     if not prepartitioned:
-        hits = hits.repartition(*keys)
+        hits = hits.repartition(parts, *keys) if parts else hits.repartition(*keys)
     longest = hits.groupBy(*keys, "_run_no").agg(F.max_by("word", "n").alias("token"))
     return longest.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("count")).select(*token_schema)
 

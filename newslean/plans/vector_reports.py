@@ -50,11 +50,16 @@ def _article_text(spark, tables_dir) -> DataFrame:
         "id", joined_text(F.col("title"), F.col("description")).alias("text"))
 
 
+def stored_tokens(rows: DataFrame, vocab: vx.Vocabulary) -> DataFrame:
+    """Known tokens of stored (id, text) rows, shared by more tasks the more text there is."""
+    return vx.tokens(rows, ["id"], F.col("text"), vocab, parts=vx.text_parts(rows, F.col("text")))
+
+
 def article_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known vocabulary tokens of each stored article with their counts (longest known prefix for words
     with particles).
     """
-    return vx.tokens(_article_text(spark, tables_dir), ["id"], F.col("text"), _vocab(spark, tables_dir))
+    return stored_tokens(_article_text(spark, tables_dir), _vocab(spark, tables_dir))
 
 
 def vocabulary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def article_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored article's mean word vector over its known tokens, repeats counted."""
     vocab = _vocab(spark, tables_dir)
-    tok = vx.tokens(_article_text(spark, tables_dir), ["id"], F.col("text"), vocab)
+    tok = stored_tokens(_article_text(spark, tables_dir), vocab)
     return vx.article_vectors(tok, ["id"], vocab)
 
 
@@ -110,7 +115,7 @@ def article_vector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .filter(F.col("keyword").isNotNull())
                 .select("id", strip_ws(F.col("keyword")).alias("kw"),
                         joined_text(F.col("title"), F.col("description")).alias("text")))
-    tok = vx.tokens(articles, ["id"], F.col("text"), vocab)
+    tok = stored_tokens(articles, vocab)
     vecs = vx.article_vectors(tok, ["id"], vocab)
     rows = articles.select("id", "kw").join(vecs, "id", "left")
     scored = vx.dual_similarity(rows, "kw", "vector", vx.keyword_anchors(lexicon, vocab, fallback=True),
@@ -147,7 +152,7 @@ def bias_levels_for(articles: DataFrame, vocab: vx.Vocabulary, lexicon: DataFram
     anchor; 0 for an article with no token or a zero vector.  The verdict is
     CONS above 0 and PROG otherwise.
     """
-    tok = vx.tokens(articles, ["id"], F.col("text"), vocab)
+    tok = stored_tokens(articles, vocab)
     vecs = vx.article_vectors(tok, ["id"], vocab)
     base = articles.select("id").join(vecs, "id", "left")
     own = gather_bounded(vocab.vectors.filter(F.col("word") == F.lit(keyword)).select("vector"), 1)
@@ -184,7 +189,7 @@ def counterpart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     articles = (read_table(spark, tables_dir, "news_articles").where(F.col("keyword").isNotNull() & F.col("bias").isin(LABEL_CONS, LABEL_PROG))
                 .select("id", "keyword", F.col("bias").alias("side"), "link", text.alias("text")))
     vocab = _vocab(spark, tables_dir)
-    vectors = vx.article_vectors(vx.tokens(articles, ["id"], F.col("text"), vocab), ["id"], vocab)
+    vectors = vx.article_vectors(stored_tokens(articles, vocab), ["id"], vocab)
     found = counterparts(articles.drop("text").join(vectors, "id"), (LABEL_CONS, LABEL_PROG)).withColumnRenamed("side", "bias")
     out = f"{new_run_dir(spark, 'counterparts')}/counterparts.parquet"
     found.select("id", "keyword", "bias", "counterpart_id", "cosine").write.parquet(out)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslean.operators import vectors as vx
-from newslean.plans.vector_reports import bias_levels_for
+from newslean.plans.vector_reports import bias_levels_for, stored_tokens
 from newslean.session import work_root
 from tests.test_lexicon import LEXICON_COLUMNS, LEXICON_ROWS
 
@@ -195,3 +195,11 @@ def test_training_stores_few_bytes_for_each_pair_of_neighbours(spark):
     texts = spark.createDataFrame([(t,) for t in _made_up_texts(200, 2000, 2)], "t string")
     assert vx.train_vectors(texts, F.col("t"), dim=4, rounds=1).count() == 2000
     assert stored() - before < 20 * 200 * 300 * vx.NEIGHBOUR_DISTANCE
+
+
+def test_more_text_is_shared_by_more_tasks(spark, vocab, monkeypatch):
+    rows = spark.createDataFrame([(i, "nuclear solar solar") for i in range(100)], "id long, text string")
+    monkeypatch.setattr(vx, "TASK_TEXT_BYTES", 100)
+    found = stored_tokens(rows, vocab)
+    assert found.rdd.getNumPartitions() == 20
+    assert {(r["token"], r["count"]) for r in found.collect()} == {("nuclear", 1), ("solar", 2)} and found.count() == 200
