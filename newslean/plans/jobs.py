@@ -181,7 +181,7 @@ def rescore_articles(articles: DataFrame, lexicon: DataFrame, vectors: DataFrame
     vocab = vx.vocabulary(vectors)
     found = lx.first_keyword(articles, lexicon, F.col("title"), F.col("description"), out="found")
     text = found.select("id", joined_text(F.col("title"), F.col("description")).alias("text"))
-    tok = vx.tokens(text, ["id"], F.col("text"), vocab)
+    tok = vr.stored_tokens(text, vocab)
     vecs = vx.article_vectors(tok, ["id"], vocab)
     # The stored scores step aside while the new ones are computed, then
     # the merge picks per row between the two.
