@@ -269,6 +269,10 @@ def _extract_one(html: str, body_ids, coverage_id, want_cards: bool, portal_host
     return out
 
 
+# Fields are handed on after about this many characters of pages, however many rows a batch has.
+HELD_CHARS = 2_000_000
+
+
 def extract_pages(pages: DataFrame, body_ids=BODY_IDS, coverage_id: str = "dic_area",
                   cards: bool = False, portal_host: str = PORTAL_HOST, keep: tuple[str, ...] = (),
                   whole_page: bool = False) -> DataFrame:
@@ -287,14 +291,19 @@ def extract_pages(pages: DataFrame, body_ids=BODY_IDS, coverage_id: str = "dic_a
 
     def run(batches):
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for i, (pid, html) in enumerate(zip(pdf["page_id"], pdf["html"])):
                 d = _extract_one(html, body_ids, coverage_id, cards, portal_host, whole_page)
                 d["page_id"] = int(pid)
                 for c in keep:
                     d[c] = pdf[c].iloc[i]
                 rows.append(d)
-            yield pd.DataFrame(rows, columns=names)
+                held += len(html or "")
+                if held >= HELD_CHARS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
 
     return pages.select("page_id", "html", *keep).mapInPandas(run, schema)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from newslean.operators import pages as px
 from newslean.plans import page_reports
 
@@ -131,3 +133,11 @@ def test_press_profiles_count_verdicts_by_host(spark):
                                       ("https://unlisted.example/", "CONS", 1.0)], "link string, vector_verdict string, bias_level double")
     got = {r["host"]: tuple(r)[1:] for r in page_reports.press_profiles(spark.createDataFrame(pages, PAGES), rules, articles).collect()}
     assert got == {"one.example": ("Daily One", 1, 2, 1, 1, 0, 0.5), "two.example": ("Weekly Two", None, 0, 0, 0, 0, None)}
+
+
+def test_fields_of_many_pages_are_handed_on_in_parts(spark, monkeypatch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda self, run, schema: run)
+    batch = pd.DataFrame({"page_id": range(50), "html": ["<title>t</title>" + "x" * 100_000] * 50})
+    parts = list(px.extract_pages(pages)(iter([batch])))
+    assert max(map(len, parts)) <= 20 and [i for part in parts for i in part["page_id"]] == list(range(50))
