@@ -265,3 +265,16 @@ def test_empty_tables_give_empty_results(docs, spark):
                    private_data.private_spans(none), private_data.sanitised(none), decontamination.benchmark_hits(none, benchmark)):
         assert result.count() == 0
     assert decontamination.without_benchmark(docs, benchmark).count() == docs.count()
+
+
+def test_benchmark_scan_cuts_large_batches(spark, monkeypatch):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    scan = decontamination.benchmark_hits(docs, items)
+    empty = pa.nulls(40)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(["word " * 20_000 + "one two three"] * 40), empty, empty, empty],
+                                       names=["doc_id", "text", "benchmark_words", "benchmark_spans", "benchmark_items"])
+    parts = list(scan(iter([batch])))
+    assert max(map(len, parts)) <= 10 and sum(map(len, parts)) == 40
+    assert all(items == ["1"] for part in parts for items in part.column("benchmark_items").to_pylist())
