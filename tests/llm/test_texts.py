@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -151,6 +152,17 @@ def test_toxicity_is_learned_and_holds_on_unseen_texts(spark):
     assert all(0 <= r.toxicity <= 1 and not r.toxic for r in toxicity.toxicity_scores(odd, network).collect())
 
 
+def test_words_are_counted_in_little_memory_on_the_driver(spark):
+    words = np.arange(1, 200_001, dtype=np.int32)
+    rows = spark.createDataFrame([(0, bytearray(words.tobytes())), (1, bytearray(words[::2].tobytes()))], "mark int, words binary")
+    tracemalloc.start()
+    texts, toxic = toxicity._word_counts(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts[:5].tolist() == [0, 2, 1, 2, 1] and toxic[:5].tolist() == [0, 1, 0, 1, 0]
+    assert peak < 100 * len(words)  # bytes; a row of Python objects takes several times that
+
+
 def insulted(spark):
     """9,000 labelled texts, and 60 others; those whose id leaves 2 when divided by 3 hold no insult."""
     # Made-up insults: one in the first half of the ids as training orders them, the other in the rest.
