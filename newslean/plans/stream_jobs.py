@@ -1,9 +1,10 @@
 """Streaming jobs over a folder of stored tables.
 
 Each job reads one stored table as a stream (every Parquet file under the
-table's folder is a unit of arrival; ``files_per_batch`` sets how many a
-micro-batch takes), processes all that is available, stops, and returns the
-final table.  Checkpoints and sinks live in a run folder under the shared
+table's folder is a unit of arrival), processes all that is available, stops,
+and returns the final table.  A micro-batch takes files up to ``BATCH_BYTES``,
+or ``files_per_batch`` of them where that is given: each batch has costs of
+its own, so their number must follow the data and not how many files hold it.  Checkpoints and sinks live in a run folder under the shared
 work root; passing the same ``run_dir`` again resumes from the checkpoint.
 """
 
@@ -21,18 +22,21 @@ from newslean.sources.tables import read_table, table_path
 from newslean.streaming import feeds
 
 
+# Bytes of files that one batch takes in; a larger file is a batch alone.
+BATCH_BYTES = 256 << 20
 # Files of the article table whose links one batch takes in.
 LINK_FILES_PER_BATCH = 1000
 
 
-def table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stored Parquet table read as a stream of its files.
 
     A table stored as a single file is streamed from its folder with a file
     name filter, since a file stream source watches folders.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     p, fs = _fs(spark, path)
     if fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -59,7 +63,7 @@ def vector_feed_stream(spark: SparkSession, tables_dir: str, responses_path: str
 
 
 def new_links_stream(spark: SparkSession, tables_dir: str, pages_path: str | None = None,
-                     run_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                     run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Remember each new article link whose page body passes, once across batches and restarts."""
     out = run_dir or new_run_dir(spark, "links-stream")
     source = pages_path or table_path(tables_dir, "article_pages")

@@ -26,7 +26,7 @@ def _landing(spark, tables, name, files, folder):
 def test_feed_stream_equals_batch_job_and_survives_restart_and_replay(spark, tables, scratch_dir):
     landing = _landing(spark, tables, "search_responses", 3, f"{scratch_dir}/landing")
     run = f"{scratch_dir}/run"
-    streamed = stream_jobs.vector_feed_stream(spark, tables, responses_path=landing, run_dir=run)
+    streamed = stream_jobs.vector_feed_stream(spark, tables, responses_path=landing, run_dir=run, files_per_batch=1)
     batch = jobs.vector_feed_job(spark, tables)
     cols = streamed.columns
     assert cols == batch.columns
@@ -34,7 +34,7 @@ def test_feed_stream_equals_batch_job_and_survives_restart_and_replay(spark, tab
     assert sorted_rows(streamed.collect(), cols) == want
 
     # A restart from the checkpoint reads no file twice.
-    again = stream_jobs.vector_feed_stream(spark, tables, responses_path=landing, run_dir=run)
+    again = stream_jobs.vector_feed_stream(spark, tables, responses_path=landing, run_dir=run, files_per_batch=1)
     assert sorted_rows(again.collect(), cols) == want
 
     # Forget the last commit: the restarted query replays that batch, which
@@ -45,7 +45,7 @@ def test_feed_stream_equals_batch_job_and_survives_restart_and_replay(spark, tab
     checksum = os.path.join(commits, f".{last}.crc")
     if os.path.exists(checksum):
         os.remove(checksum)
-    replayed = stream_jobs.vector_feed_stream(spark, tables, responses_path=landing, run_dir=run)
+    replayed = stream_jobs.vector_feed_stream(spark, tables, responses_path=landing, run_dir=run, files_per_batch=1)
     assert sorted_rows(replayed.collect(), cols) == want
 
 
@@ -90,8 +90,8 @@ def test_classify_stream_stores_what_the_batch_job_finds(spark, data_root, scrat
     cols = ["link", "title", "content", "bias", "bias_score"]
     want = sorted_rows(model_reports.classify_job(spark, tables).collect(), cols)
     assert len(want) > 1
-    assert sorted_rows(stream_jobs.classify_stream(spark, tables, pages_path=landing, run_dir=run).collect(), cols) == want
-    restarted = stream_jobs.classify_stream(spark, tables, pages_path=landing, run_dir=run)
+    assert sorted_rows(stream_jobs.classify_stream(spark, tables, pages_path=landing, run_dir=run, files_per_batch=1).collect(), cols) == want
+    restarted = stream_jobs.classify_stream(spark, tables, pages_path=landing, run_dir=run, files_per_batch=1)
     assert sorted_rows(restarted.collect(), cols) == want
     ids = [r["id"] for r in restarted.collect()]
     assert len(set(ids)) == len(ids)
@@ -120,3 +120,24 @@ def test_a_link_stored_later_is_no_longer_new_and_a_replayed_batch_changes_nothi
         if os.path.exists(f"{commits}/{name}"):
             os.remove(f"{commits}/{name}")
     assert run() == {"a": 2, "b": 9}
+
+
+def _batches(run):
+    return sum(name.isdigit() for name in os.listdir(f"{run}/checkpoint/commits"))
+
+
+@pytest.mark.parametrize("job, table", [("new_links_stream", "article_pages")])
+def test_small_files_share_a_batch(spark, tables, scratch_dir, job, table):
+    landing = _landing(spark, tables, table, 3, f"{scratch_dir}/landing")
+    getattr(stream_jobs, job)(spark, tables, landing, f"{scratch_dir}/run")
+    assert _batches(f"{scratch_dir}/run") == 1
+
+
+def test_large_files_come_in_several_batches(spark, scratch_dir, monkeypatch):
+    from newslean.streaming import feeds
+
+    spark.range(300).repartition(3).write.parquet(f"{scratch_dir}/rows")
+    monkeypatch.setattr(stream_jobs, "BATCH_BYTES", 1)
+    seen = []
+    feeds.run_available(stream_jobs.table_stream(spark, f"{scratch_dir}/rows"), lambda batch, _: seen.append(batch.count()), f"{scratch_dir}/checkpoint")
+    assert len(seen) == 3 and sum(seen) == 300
