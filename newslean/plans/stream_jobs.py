@@ -76,7 +76,7 @@ def new_links_stream(spark: SparkSession, tables_dir: str, pages_path: str | Non
 
 
 def classify_stream(spark: SparkSession, tables_dir: str, pages_path: str | None = None,
-                    run_dir: str | None = None, files_per_batch: int = 1,
+                    run_dir: str | None = None, files_per_batch: int | None = None,
                     now: dt.datetime | None = None) -> DataFrame:
     """Classify unseen linked articles of result pages as they arrive, storing each link once."""
     out = run_dir or new_run_dir(spark, "classify-stream")
