@@ -133,7 +133,7 @@ def score_feed_items(responses: DataFrame, anchors: FeedAnchors, threshold: floa
     keys = ["response_id", "pos"]
     # Parsed once: the token branch and the item rows both read the written items.
     items = materialize(items)
-    tok = vx.tokens(items.select(*keys, "text"), keys, F.col("text"), vocab)
+    tok = vx.tokens(items.select(*keys, "text"), keys, F.col("text"), vocab, parts=vx.text_parts(items, F.col("text")))
     vecs = vx.article_vectors(tok, keys, vocab)
     joined = items.join(vecs.select(*keys, "vector"), keys, "left")
     scored = vx.dual_similarity(joined, "keyword", "vector", anchors.keyword_anchors, anchors.antonym_anchors,

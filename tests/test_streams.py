@@ -126,7 +126,7 @@ def _batches(run):
     return sum(name.isdigit() for name in os.listdir(f"{run}/checkpoint/commits"))
 
 
-@pytest.mark.parametrize("job, table", [("new_links_stream", "article_pages"), ("classify_stream", "result_pages")])
+@pytest.mark.parametrize("job, table", [("new_links_stream", "article_pages"), ("classify_stream", "result_pages"), ("vector_feed_stream", "search_responses")])
 def test_small_files_share_a_batch(spark, tables, scratch_dir, job, table):
     landing = _landing(spark, tables, table, 3, f"{scratch_dir}/landing")
     getattr(stream_jobs, job)(spark, tables, landing, f"{scratch_dir}/run")
