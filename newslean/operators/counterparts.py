@@ -25,10 +25,24 @@ CELL_ARTICLES, MOST_CELLS = 2_000, 4_096
 PROBES = 12
 #: Articles that one task assigns to cells, or compares with as many others, at a time.
 BLOCK_ARTICLES = 20_000
+#: Articles of a block whose similarities are held at once.
+SLICE_ARTICLES = 250
 
 _INDEX = ["keyword", "side"]
 
 
+def _nearest_cells(vectors: np.ndarray, around: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the nearest row of ``around``, and the ``probes`` nearest ones in any order."""
+    count = min(probes, len(around))
+    nearest, several = np.zeros(len(vectors), np.int64), np.zeros((len(vectors), count), np.int64)
+    for at in range(0, len(vectors), SLICE_ARTICLES):
+        some = slice(at, at + SLICE_ARTICLES)
+        near = vectors[some] @ around.T
+        nearest[some] = near.argmax(1)
+        several[some] = np.argpartition(-near, count - 1, axis=1)[:, :count]
+    return nearest, several
+
+
 def _assigned(rows: DataFrame, centers: DataFrame, probes: int) -> DataFrame:
     """Add the ``cell`` of each indexed article (``asks`` false), and the nearest ones of each that searches.
 
@@ -36,20 +50,15 @@ def _assigned(rows: DataFrame, centers: DataFrame, probes: int) -> DataFrame:
     """
     def assign(articles: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
         if not len(articles) or not len(around):
-            return articles.assign(cell=np.zeros(len(articles), np.int64))
-        around = around.sort_values("id")
-        near = np.vstack(articles["vector"]) @ np.vstack(around["vector"]).T
-        asks = articles["asks"].to_numpy()
-        found = [articles[~asks].assign(cell=near[~asks].argmax(1))]
-        if asks.any():
-            count = min(probes, near.shape[1])
-            best = np.argpartition(-near[asks], count - 1, axis=1)[:, :count]
-            found.append(articles[asks].loc[lambda a: a.index.repeat(count)].assign(cell=best.ravel()))
-        return pd.concat(found)
+            return articles.assign(cells=[[0]] * len(articles))
+        nearest, others = _nearest_cells(np.vstack(articles["vector"]), np.vstack(around.sort_values("id")["vector"]), probes)
+        return articles.assign(cells=[several if asks else [one] for asks, one, several in zip(articles["asks"], nearest, others)])
 
     keys = [*_INDEX, "part"]
-    return rows.groupBy(*keys).cogroup(centers.groupBy(*keys)).applyInPandas(
-        assign, "keyword string, side string, part int, asks boolean, id bigint, link string, vector array<float>, cell bigint")
+    found = rows.groupBy(*keys).cogroup(centers.groupBy(*keys)).applyInPandas(
+        assign, "keyword string, side string, part int, asks boolean, id bigint, link string, vector array<float>, cells array<bigint>")
+    # Python hands back each article once; it is repeated for its cells only here.
+    return found.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _best(assigned: DataFrame) -> DataFrame:
@@ -71,8 +80,8 @@ def _best(assigned: DataFrame) -> DataFrame:
         if len(asking) and len(members):
             links, _ = pd.factorize(part["link"].where(part["link"] != ""))  # missing links get -1
             vectors, others = np.vstack(members["vector"]), links[~asks]
-            for at in range(0, len(asking), 1_000):
-                some = slice(at, at + 1_000)
+            for at in range(0, len(asking), SLICE_ARTICLES):
+                some = slice(at, at + SLICE_ARTICLES)
                 near = np.vstack(asking["vector"].iloc[some]) @ vectors.T
                 link = links[asks][some]
                 near[(link[:, None] == others) & (link[:, None] >= 0)] = -np.inf
