@@ -108,8 +108,8 @@ def vocabulary(vectors: DataFrame, path: str | None = None) -> Vocabulary:
 
 # -------------------------------------------------------------- tokenization
 
-# Bytes of text whose matches one task holds.
-TASK_TEXT_BYTES = 16 << 20
+# Bytes of text whose matches one task holds; they take about fifty times as much memory.
+TASK_TEXT_BYTES = 4 << 20
 
 
 def text_parts(df: DataFrame, text: Column) -> int | None:

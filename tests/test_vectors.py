@@ -203,3 +203,8 @@ def test_more_text_is_shared_by_more_tasks(spark, vocab, monkeypatch):
     found = stored_tokens(rows, vocab)
     assert found.rdd.getNumPartitions() == 20
     assert {(r["token"], r["count"]) for r in found.collect()} == {("nuclear", 1), ("solar", 2)} and found.count() == 200
+
+
+def test_a_task_holds_the_matches_of_few_megabytes_of_text(spark):
+    rows = spark.range(200).select("id", F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    assert vx.text_parts(rows, F.col("text")) >= 50
