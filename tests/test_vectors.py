@@ -208,3 +208,12 @@ def test_more_text_is_shared_by_more_tasks(spark, vocab, monkeypatch):
 def test_a_task_holds_the_matches_of_few_megabytes_of_text(spark):
     rows = spark.range(200).select("id", F.repeat(F.lit("x"), 1 << 20).alias("text"))
     assert vx.text_parts(rows, F.col("text")) >= 50
+
+
+def test_bias_levels_of_more_articles_take_more_tasks(spark, vocab, monkeypatch):
+    rows = spark.createDataFrame([(i, "nuclear solar solar") for i in range(100)], "id long, text string")
+    lexicon = spark.createDataFrame([(1, "nuclear", "solar")], "row_no int, keyword string, antonym string")
+    monkeypatch.setattr(vx, "TASK_TEXT_BYTES", 100)
+    levels = bias_levels_for(rows, vocab, lexicon, "nuclear")
+    assert "hashpartitioning(id" in (plan := levels._jdf.queryExecution().toString()) and ", 20)" in plan
+    assert levels.count() == 100
