@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 import hashlib
 import itertools
 import os
+import random
 import re
 import tracemalloc
 from collections import defaultdict
@@ -86,6 +87,43 @@ def test_texts_of_any_length_meet_their_copies_with_one_word_changed(spark):
         assert got == groups_by_all_pairs(rows, size, percent)
 
 
+@pytest.fixture(scope="module")
+def versions(spark):
+    """Made-up versions of one text, most of them just too different to be linked."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(f"new{i}x{k}" if draw.random() < 0.004 * (i % 8) else f"word{k}" for k in range(300))) for i in range(1, 61)]
+    return rows, spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def joined_rows(plan):
+    """The rows that all joins of an executed plan made."""
+    made, name = plan.metrics().get("numOutputRows"), plan.nodeName()
+    below = [plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if "QueryStage" in name else [plan.children().apply(i) for i in range(plan.children().size())]
+    return ("Join" in name and made.isDefined() and made.get().value()) + sum(map(joined_rows, below))
+
+
+def test_versions_of_a_text_do_not_meet_in_each_list_they_share(versions, monkeypatch):
+    made, linked = [], similar_sets._linked
+
+    def watched(pairs, *rest):
+        pairs.collect()
+        made.append(joined_rows(pairs._jdf.queryExecution().executedPlan()))
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(similar_sets, "_linked", watched)
+    rows, table = versions
+    assert len({r.component_id for r in similar_sets.similar_groups(table).collect()}) > 10
+    assert 0 < made[-1] < len(rows) * (len(rows) - 1) / 2
+
+
+def test_versions_of_a_text_are_grouped_alike_when_compared_in_parts(versions, monkeypatch):
+    monkeypatch.setattr(similar_sets, "PART_DOCUMENTS", 7)
+    rows, table = versions
+    for size, percent in ((3, 90), (5, 80)):
+        got = sorted((str(r[0]), r[1], str(r[2])) for r in similar_sets.similar_groups(table, words=size, percent=percent).collect())
+        assert got == groups_by_all_pairs(rows, size, percent)
+
+
 def test_mix_meets_its_targets_and_the_texts_follow_the_counts(docs):
     rows = mixing.mix_counts(docs).collect()
     assert sorted((str(r.doc_id), r["size"]) for r in rows) == sorted((str(i), len(spaced(t))) for i, t, _ in ROWS)
