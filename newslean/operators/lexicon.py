@@ -187,8 +187,11 @@ def term_impact(df: DataFrame, terms: DataFrame, text: Column) -> DataFrame:
     """
     matched = (match_terms(df, terms, text, "_matched").select("_matched")
                .withColumn("_prog", side_sum(F.col("_matched"), PROG)).withColumn("_cons", side_sum(F.col("_matched"), CONS)))
-    hit = matched.select("_prog", "_cons", F.explode("_matched").alias("_hit"))
-    without = {side: F.col(total) - F.when(F.col("_hit.tendency") == side, F.coalesce("_hit.weight", F.lit(0))).otherwise(0)
+    # Exploding the plain column would make the planner search every text twice:
+    # once to drop rows without matches, once for the matches themselves.
+    own = F.transform("_matched", lambda t: F.struct(t["term"], t["tendency"], F.coalesce(t["weight"], F.lit(0)).alias("weight")))
+    hit = matched.select("_prog", "_cons", F.explode(own).alias("_hit"))
+    without = {side: F.col(total) - F.when(F.col("_hit.tendency") == side, F.col("_hit.weight")).otherwise(0)
                for side, total in ((PROG, "_prog"), (CONS, "_cons"))}
     changed = verdict(F.col("_prog"), F.col("_cons")) != verdict(without[PROG], without[CONS])
     counts = hit.select(F.col("_hit.term").alias("term"), changed.alias("_changed")).groupBy("term").agg(

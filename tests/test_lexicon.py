@@ -103,3 +103,15 @@ def test_scoring_plan_has_no_python_and_no_shuffle(lexicon, articles):
     scored = lx.score_articles(articles, lexicon, joined_text(F.col("title"), F.col("description")))
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_term_impact_searches_each_text_once(spark):
+    terms = spark.createDataFrame([("alpha", 1, "진보", 2), ("beta", 2, "보수", 2), ("gamma", 3, "보수", None), ("delta", 4, "진보", 1)],
+                                  "term string, position int, tendency string, weight long")
+    df = spark.createDataFrame([("alpha", "beta"), ("alpha", "beta"), ("beta gamma", None), ("alpha alphabeta delta", ""), (None, None)],
+                               "title string, description string")
+    impact = lx.term_impact(df, terms, joined_text(F.col("title"), F.col("description")))
+    assert sorted(map(tuple, impact.collect())) == [
+        ("alpha", "진보", 3, 3), ("beta", "보수", 4, 3), ("delta", "진보", 1, 1), ("gamma", "보수", 1, 0)]
+    plan = impact._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("instr(" in line for line in plan.splitlines()) == 1
