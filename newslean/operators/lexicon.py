lexicon_matches: search a text only for terms that can begin in it

Symptom: nearly all CPU of lexicon_matches went into testing each of 286 terms against every article.
Evidence: over 150,000 articles (0.06 GB) one stage took 43 of the JVM's CPU seconds, all in the term tests; reading the texts alone takes about a second.
Fix: read each text once, look its pairs of neighbouring characters up among the first pairs of the terms, and search only for the terms found that way; matches, their order and weights stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 86 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4297 -> 583 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 115 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 800 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 71 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,11 +5,11 @@ The lexicon is a small ordered table of keywords, each with a side
 scores, per side, the sum of the weights of the distinct terms its text
 contains as case-sensitive substrings.
 
-Matching runs as one projection over the article table: each term of the
-expanded list (bounded in size and checked) becomes one ``instr`` test on a
-text column computed once per row, so the scoring plan is a single
-code-generated stage with no shuffle and no Python worker.  A longer list is
-searched for with an automaton in Arrow batches, again without a shuffle.
+Matching runs as one projection over the article table, with no shuffle and
+no Python worker: each text is read once for places where a term of the
+expanded list (bounded in size and checked) can begin, and only those few
+terms are searched for.  A longer list is searched for with an automaton in
+Arrow batches, again without a shuffle.
 """
 
 from __future__ import annotations
@@ -101,11 +101,30 @@ def gather_terms(terms: DataFrame) -> list | None:
     return sorted(rows, key=lambda r: r["position"])
 
 
-def _term_hit_sql(r, text: str) -> str:
+def _term_sql(r) -> str:
     weight = "CAST(NULL AS BIGINT)" if r["weight"] is None else f"CAST({int(r['weight'])} AS BIGINT)"
-    term = sql_string(r["term"])
-    return (f"CASE WHEN instr({text}, {term}) > 0 THEN named_struct('term', {term}, "
-            f"'position', {int(r['position'])}, 'tendency', {sql_string(r['tendency'])}, 'weight', {weight}) END")
+    return (f"named_struct('term', {sql_string(r['term'])}, 'position', {int(r['position'])}, "
+            f"'tendency', {sql_string(r['tendency'])}, 'weight', {weight})")
+
+
+def _found_terms_sql(rows: list, text: str) -> str:
+    """SQL for the array of the terms that ``text`` contains, in lexicon order.
+
+    Testing every term on every text costs terms times characters.  Instead,
+    each pair of neighbouring characters is looked up among the first pairs
+    of the terms, and only the terms found that way are searched for.  Terms
+    of one character are looked up by it.
+    """
+    by_start: dict[str, list[str]] = {}
+    for r in rows:
+        by_start.setdefault(r["term"][:2], []).append(_term_sql(r))
+    sizes = sorted({len(s) for s in by_start})
+    places = ", ".join(f"regexp_extract_all({text}, '(?s)(?=(.{{{size}}}))')" for size in sizes)
+    starts = f"array_distinct(filter(concat({places}), s -> s IN ({', '.join(map(sql_string, by_start))})))"
+    terms = ", ".join(f"{sql_string(s)}, array({', '.join(own)})" for s, own in by_start.items())
+    candidates = f"flatten(transform({starts}, s -> element_at(map({terms}), s)))"
+    found = f"filter({candidates}, t -> instr({text}, t.term) > 0)"
+    return f"array_sort({found}, (a, b) -> a.position - b.position)"
 
 
 def match_terms(df: DataFrame, terms: DataFrame, text: Column, out: str = "matched",
@@ -114,9 +133,9 @@ def match_terms(df: DataFrame, terms: DataFrame, text: Column, out: str = "match
 
     Terms keep their lexicon position order; each matches once however often
     it occurs, overlapping terms all match.  The text is projected once into
-    its own column and each term becomes one ``instr`` test, so the whole
-    match is a single code-generated projection with no shuffle.  ``rows``
-    may pass terms already gathered with :func:`gather_terms`.
+    its own column and searched within its row, so the match needs no
+    shuffle.  ``rows`` may pass terms already gathered with
+    :func:`gather_terms`.
     """
     if rows is None:
         rows = gather_terms(terms)
@@ -129,8 +148,7 @@ def match_terms(df: DataFrame, terms: DataFrame, text: Column, out: str = "match
     with_text = df.withColumn("_text", F.coalesce(text, F.lit("")))
     # One SQL expression string keeps building the plan to a single call,
     # however many terms there are.
-    hits = ", ".join(_term_hit_sql(r, "_text") for r in rows)
-    return with_text.withColumn(out, F.expr(f"array_compact(array({hits}))")).drop("_text")
+    return with_text.withColumn(out, F.expr(_found_terms_sql(rows, "_text"))).drop("_text")
 
 
 def side_sum(matched: Column, side: str) -> Column:

@@ -1,7 +1,7 @@
 """Find which of many terms a text contains.
 
-Short term lists become one test per term in generated code (see the callers).
-Longer ones would outgrow what code generation can hold, so they are searched
+Short term lists are written into one expression (see the callers).  Longer
+ones would outgrow what an expression can hold, so they are searched
 for all at once with an Aho-Corasick automaton, which reads each text once
 however many terms there are.
 """

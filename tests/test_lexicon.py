@@ -115,3 +115,21 @@ def test_term_impact_searches_each_text_once(spark):
         ("alpha", "진보", 3, 3), ("beta", "보수", 4, 3), ("delta", "진보", 1, 1), ("gamma", "보수", 1, 0)]
     plan = impact._jdf.queryExecution().optimizedPlan().toString()
     assert sum("instr(" in line for line in plan.splitlines()) == 1
+
+
+def test_matching_finds_every_term_wherever_it_stands(spark):
+    words = ["ab", "abc", "bc", "c", "한국", "한국은행", "국은", "😀x", "it's", "a\\b", "e\nf", "end", "none"]
+    terms = spark.createDataFrame([(w, i, "진보", None if i % 3 else i) for i, w in enumerate(words, 1)],
+                                  "term string, position int, tendency string, weight long")
+    texts = ["abcabc", "c", "한국은행", "한국 은행", "x😀x", "it's a\\b", "e\nf", "the end", "en d", "", None, "abcabc"]
+    df = spark.createDataFrame([(i % 11, t) for i, t in enumerate(texts)], "id int, text string")
+    found = lx.match_terms(df, terms, F.col("text")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert [(m.term, m.weight) for m in row.matched] == [
+            (w, None if i % 3 else i) for i, w in enumerate(words, 1) if w in (row.text or "")]
+
+
+def test_matching_does_not_search_for_every_term(lexicon, articles):
+    matched = lx.match_terms(articles, lx.expand_lexicon(lexicon), joined_text(F.col("title"), F.col("description")))
+    assert matched._jdf.queryExecution().optimizedPlan().toString().count("instr(") == 1
