@@ -133,3 +133,13 @@ def test_matching_finds_every_term_wherever_it_stands(spark):
 def test_matching_does_not_search_for_every_term(lexicon, articles):
     matched = lx.match_terms(articles, lx.expand_lexicon(lexicon), joined_text(F.col("title"), F.col("description")))
     assert matched._jdf.queryExecution().optimizedPlan().toString().count("instr(") == 1
+
+
+def test_scores_of_odd_rows_take_one_search(spark, lexicon):
+    rows = [(1, "union", None), (1, "union", None), (None, None, "nuclear"), (2, None, None), (3, "", "reformation")]
+    df = spark.createDataFrame(rows, "id long, title string, description string")
+    scored = lx.score_articles(df, lexicon, joined_text(F.col("title"), F.col("description"))).select(
+        "id", "prog_score", "cons_score", "lexicon_verdict")
+    assert sorted(map(tuple, scored.collect()), key=str) == [
+        (1, 2, 0, "진보 우세"), (1, 2, 0, "진보 우세"), (2, 0, 0, "판단 불가"), (3, 1, 0, "진보 우세"), (None, 0, 3, "보수 우세")]
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("instr(") == 1
